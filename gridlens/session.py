@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "gridlens",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Return a session with the settings every job in this package assumes.
 
     Times are epoch milliseconds, so the session zone is pinned to UTC for the
@@ -27,6 +28,8 @@ def build_session(master: str | None = None, app_name: str = "gridlens",
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
 
 
@@ -37,7 +40,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     It must be set on the session (``spark.checkpoint.dir``) or on the
     context; there is deliberately no local fallback.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
