@@ -167,12 +167,14 @@ def filter_names(df: DataFrame, col: str, include: Sequence[str] = (),
 def _tag_rules(tags: str, rules: Sequence[str]) -> Column:
     if not rules:
         return F.lit(False)
+    def rule_match(name, rx):
+        return F.exists(F.col(tags), lambda t: (t["name"] == F.lit(name))
+                        & t["value"].isNotNull() & t["value"].rlike(rx))
+
     cond = None
     for rule in rules:
         name, _, pattern = rule.partition(":")
-        rx = glob_to_regex(pattern)
-        m = F.exists(F.col(tags), lambda t, n=name, r=rx: (t["name"] == F.lit(n))
-                     & t["value"].isNotNull() & t["value"].rlike(r))
+        m = rule_match(name, glob_to_regex(pattern))
         cond = m if cond is None else (cond | m)
     return F.coalesce(cond, F.lit(False))
 
