@@ -220,12 +220,6 @@ def metric_name_filter(spark: SparkSession, tables_dir: str,
     return M.filter_names(_points(spark, tables_dir), "metric", list(include), list(exclude))
 
 
-def metric_retention(spark: SparkSession, tables_dir: str, now_ms: int = 1772582400000,
-                     ttl_ms: int = 86_400_000) -> DataFrame:
-    """Stored rows kept by a tier's time to live, judged by receive time."""
-    return _points(spark, tables_dir).filter(F.col("ingest_ms") >= F.lit(now_ms - ttl_ms))
-
-
 # ----------------------------------------------------------------- statistics
 
 def series_sample_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
