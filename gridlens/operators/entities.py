@@ -48,6 +48,7 @@ class EntityStore:
     relations: DataFrame     # entity_type, entity_id, rel_type, rel_id
     rejects: DataFrame       # seq, entity_type, entity_id, error
     valid_puts: DataFrame    # the put log restricted to valid puts
+    owner_updates: DataFrame | None = None  # entity_type, entity_id, owner for earlier placeholders
 
 
 def _put_meta(puts: DataFrame) -> DataFrame:
@@ -74,14 +75,27 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def resolve_valid_seqs(spark: SparkSession, meta: DataFrame, edges: DataFrame,
-                       max_rounds: int = 1000) -> DataFrame:
-    """Seqs of valid puts: the least fixed point of the store rules."""
+                       existing: DataFrame | None = None, max_rounds: int = 1000) -> DataFrame:
+    """Seqs of valid puts: the least fixed point of the store rules.
+
+    ``existing`` holds keys of entities stored before every put in ``meta``.
+    """
     ensure_checkpoint_dir(spark)
     valid = _cut(meta.filter("self_ok").select("seq", *ENTITY))
-    pending = _cut(meta.filter(~F.col("self_ok")).select("seq", *ENTITY))
+    pending = meta.filter(~F.col("self_ok")).select("seq", *ENTITY)
+    before = None
+    if existing is not None:
+        before = existing.select(*ENTITY, F.lit(-1).cast("bigint").alias("seq"))
+        pre = pending.join(existing.select(*ENTITY), ENTITY, "left_semi")
+        valid = _cut(valid.unionByName(pre))
+        pending = pending.join(existing.select(*ENTITY), ENTITY, "left_anti")
+    pending = _cut(pending)
     for _ in range(max_rounds):
         named = edges.join(valid.select("seq"), "seq", "left_semi").select(*ENTITY, "seq")
-        exist = (valid.unionByName(named).groupBy(*ENTITY)
+        known = valid.unionByName(named)
+        if before is not None:
+            known = known.unionByName(before)
+        exist = (known.groupBy(*ENTITY)
                  .agg(F.min("seq").alias("first_seq")))
         newly = (pending.join(exist, ENTITY, "inner")
                  .filter(F.col("first_seq") < F.col("seq")).select("seq", *ENTITY))
@@ -93,8 +107,13 @@ def resolve_valid_seqs(spark: SparkSession, meta: DataFrame, edges: DataFrame,
     return valid
 
 
-def _resolve_starts(spark: SparkSession, creation: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Give placeholders the start time of the entity whose put created them, along chains."""
+def _resolve_starts(spark: SparkSession, creation: DataFrame, known: DataFrame | None = None,
+                    max_rounds: int = 1000) -> DataFrame:
+    """Give placeholders the start time of the entity whose put created them, along chains.
+
+    ``known`` holds start times of entities stored earlier, which may name
+    new placeholders.
+    """
     resolved = _cut(creation.filter(F.col("source") != "relation")
                     .select(*ENTITY, "start_ms", "insert_ms", "source"))
     pending = _cut(creation.filter(F.col("source") == "relation")
@@ -104,6 +123,9 @@ def _resolve_starts(spark: SparkSession, creation: DataFrame, max_rounds: int =
             break
         src = resolved.select(F.col("entity_type").alias("namer_type"),
                               F.col("entity_id").alias("namer_id"), "start_ms")
+        if known is not None:
+            src = src.unionByName(known.select(F.col("entity_type").alias("namer_type"),
+                                               F.col("entity_id").alias("namer_id"), "start_ms"))
         newly = _cut(pending.join(src, ["namer_type", "namer_id"], "inner")
                      .select(*ENTITY, "start_ms", "insert_ms", "source"))
         if newly.isEmpty():
@@ -150,11 +172,16 @@ def merge_tags(valid_puts: DataFrame) -> DataFrame:
     return prim.unionByName(other)
 
 
-def build_store(spark: SparkSession, puts: DataFrame) -> EntityStore:
-    """Fold a put log into the entity store."""
+def build_store(spark: SparkSession, puts: DataFrame, existing: DataFrame | None = None) -> EntityStore:
+    """Fold a put log into the entity store.
+
+    With ``existing`` (the entities table of an earlier fold over puts that
+    all precede these), only the changes are returned: new entities, owners
+    for earlier placeholders, and the events, tags and edges of these puts.
+    """
     meta = _cut(_put_meta(puts))
     edges = _edges(puts)
-    valid = resolve_valid_seqs(spark, meta, edges)
+    valid = resolve_valid_seqs(spark, meta, edges, existing)
     valid_seqs = valid.select("seq")
     valid_meta = meta.join(valid_seqs, "seq", "left_semi")
     valid_edges = edges.join(valid_seqs, "seq", "left_semi")
@@ -165,6 +192,12 @@ def build_store(spark: SparkSession, puts: DataFrame) -> EntityStore:
     named = (valid_edges.groupBy(*ENTITY)
              .agg(F.min_by(F.struct("seq", "insert_ms", "namer_type", "namer_id"), F.col("seq"))
                   .alias("_n")))
+    owner_updates = None
+    if existing is not None:
+        owner_updates = (own.join(existing.filter(F.col("owner").isNull()).select(*ENTITY), ENTITY,
+                                  "left_semi").select(*ENTITY, "owner"))
+        own = own.join(existing.select(*ENTITY), ENTITY, "left_anti")
+        named = named.join(existing.select(*ENTITY), ENTITY, "left_anti")
     both = own.join(named, ENTITY, "full_outer")
     by_own = F.col("_n").isNull() | (F.col("_o").isNotNull() & (F.col("_o.seq") <= F.col("_n.seq")))
     creation = both.select(
@@ -177,7 +210,8 @@ def build_store(spark: SparkSession, puts: DataFrame) -> EntityStore:
         F.when(~by_own, F.col("_n.namer_type")).alias("namer_type"),
         F.when(~by_own, F.col("_n.namer_id")).alias("namer_id"))
     creation = _cut(creation)
-    starts = _resolve_starts(spark, creation)
+    starts = _resolve_starts(spark, creation,
+                             None if existing is None else existing.select(*ENTITY, "start_ms"))
     entities = (starts.join(creation.select(*ENTITY, "owner"), ENTITY, "left")
                 .select(*ENTITY, "start_ms", "insert_ms", "owner", "source"))
 
@@ -187,7 +221,8 @@ def build_store(spark: SparkSession, puts: DataFrame) -> EntityStore:
     rejects = (meta.join(valid_seqs, "seq", "left_anti")
                .select("seq", *ENTITY, F.lit("NO_START_TIME").alias("error")))
     return EntityStore(entities=entities, events=merge_events(valid_puts), tags=merge_tags(valid_puts),
-                       relations=relations, rejects=rejects, valid_puts=valid_puts)
+                       relations=relations, rejects=rejects, valid_puts=valid_puts,
+                       owner_updates=owner_updates)
 
 
 # ----------------------------------------------------------------- reads

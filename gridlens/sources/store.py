@@ -21,8 +21,8 @@ DAY_MS = 86_400_000
 
 
 def with_day(df: DataFrame, ts_col: str, day_col: str = "day") -> DataFrame:
-    """Add the UTC day (as ``yyyy-MM-dd``) of a millisecond time, for partitioning."""
-    return df.withColumn(day_col, F.date_format(F.timestamp_millis(F.col(ts_col)), "yyyy-MM-dd"))
+    """Add the UTC date of a millisecond time, for partitioning (read back as a date)."""
+    return df.withColumn(day_col, F.to_date(F.timestamp_millis(F.col(ts_col))))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -83,7 +83,7 @@ def expire_by_day(spark: SparkSession, path: str, ts_col: str, now_ms: int, ttl_
     filter (they are never read); the boundary day is filtered row by row.
     """
     cutoff = now_ms - ttl_ms
-    first_day = F.date_format(F.timestamp_millis(F.lit(cutoff)), "yyyy-MM-dd")
+    first_day = F.to_date(F.timestamp_millis(F.lit(cutoff)))
     df = spark.read.parquet(path).filter(F.col(day_col) >= first_day)
     retain(df, ts_col, now_ms, ttl_ms).write.mode("errorifexists").partitionBy(day_col).parquet(dst)
 
