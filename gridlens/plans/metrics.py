@@ -266,3 +266,220 @@ def rack_metric_rollup(spark: SparkSession, tables_dir: str, metric: str = "cpu_
     return df.groupBy("rack", "hour_ms").agg(
         F.avg("value").alias("avg"), F.countDistinct("host").alias("hosts"),
         F.count(F.lit(1)).alias("n"))
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored tables (registered as views by table name)
+# that state what the jobs above return; the test suite compares the two.
+
+_POINTS_SQL = """
+WITH norm AS (
+  SELECT trim(metric) AS metric, host, lower(app_id) AS app_id, nullif(instance_id, '') AS instance_id,
+         ts_ms, value, ingest_ms, seq
+  FROM metric_points),
+pts AS (
+  SELECT metric, host, app_id, instance_id, ts_ms, arg_max(value, seq) AS value,
+         arg_max(ingest_ms, seq) AS ingest_ms, max(seq) AS seq
+  FROM norm GROUP BY metric, host, app_id, instance_id, ts_ms)
+"""
+
+CLUSTER_SLICE_ROLLUP_SQL = _POINTS_SQL + """,
+hv AS (
+  SELECT metric, host, app_id, instance_id,
+         ts_ms - (((ts_ms % 15000) + 15000) % 15000) AS slice_ms, avg(value) AS value
+  FROM pts GROUP BY ALL)
+SELECT metric, app_id, instance_id, slice_ms, sum(value) AS sum, count(*) AS hosts,
+       max(value) AS max, min(value) AS min, sum(value) / count(*) AS value
+FROM hv GROUP BY metric, app_id, instance_id, slice_ms
+"""
+
+CLUSTER_SLICE_ROLLUP_HALVING_SQL = _POINTS_SQL + """,
+hv AS (
+  SELECT metric, host, app_id, instance_id,
+         ts_ms - (((ts_ms % 15000) + 15000) % 15000) AS slice_ms,
+         list_reduce(list(value ORDER BY ts_ms), lambda acc, x: (acc + x) / 2) AS value
+  FROM pts GROUP BY ALL)
+SELECT metric, app_id, instance_id, slice_ms, sum(value) AS sum, count(*) AS hosts,
+       max(value) AS max, min(value) AS min, sum(value) / count(*) AS value
+FROM hv GROUP BY metric, app_id, instance_id, slice_ms
+"""
+
+HOST_SLICE_VALUES_SQL = _POINTS_SQL + """
+SELECT metric, host, app_id, instance_id, ts_ms - (((ts_ms % 15000) + 15000) % 15000) AS slice_ms,
+       avg(value) AS value, count(*) AS n
+FROM pts GROUP BY ALL
+"""
+
+MINUTE_STATS_SQL = _POINTS_SQL + """
+SELECT metric, host, app_id, instance_id, ts_ms - (((ts_ms % 60000) + 60000) % 60000) AS minute_ms,
+       avg(value) AS avg, max(value) AS max, min(value) AS min, count(*) AS n
+FROM pts GROUP BY ALL
+"""
+
+HOST_HOURLY_ROLLUP_SQL = _POINTS_SQL + """,
+m AS (
+  SELECT metric, host, app_id, instance_id, ts_ms - (((ts_ms % 60000) + 60000) % 60000) AS minute_ms,
+         avg(value) AS avg, max(value) AS max, min(value) AS min, count(*) AS n
+  FROM pts GROUP BY ALL)
+SELECT metric, host, app_id, instance_id,
+       minute_ms - (((minute_ms % 3600000) + 3600000) % 3600000) AS hour_ms,
+       avg(avg) AS avg, max(max) AS max, min(min) AS min, sum(n) AS n,
+       list({'minute_ms': minute_ms, 'avg': avg, 'max': max, 'min': min, 'n': n} ORDER BY minute_ms) AS minutes
+FROM m GROUP BY metric, host, app_id, instance_id, hour_ms
+"""
+
+CLUSTER_HOURLY_ROLLUP_SQL = _POINTS_SQL + """,
+hv AS (
+  SELECT metric, host, app_id, instance_id,
+         ts_ms - (((ts_ms % 15000) + 15000) % 15000) AS slice_ms, avg(value) AS value
+  FROM pts GROUP BY ALL),
+sl AS (
+  SELECT metric, app_id, instance_id, slice_ms, sum(value) / count(*) AS value,
+         max(value) AS max, min(value) AS min
+  FROM hv GROUP BY ALL)
+SELECT metric, app_id, instance_id, slice_ms - (((slice_ms % 3600000) + 3600000) % 3600000) AS hour_ms,
+       avg(value) AS avg, max(max) AS max, min(min) AS min, count(*) AS n,
+       map(list(slice_ms ORDER BY slice_ms), list(value ORDER BY slice_ms)) AS points
+FROM sl GROUP BY metric, app_id, instance_id, hour_ms
+"""
+
+LATE_SAMPLES_SQL = _POINTS_SQL + """,
+s AS (SELECT *, ts_ms - (((ts_ms % 15000) + 15000) % 15000) AS slice_ms FROM pts)
+SELECT metric, host, app_id, instance_id, ts_ms, ingest_ms, seq, slice_ms,
+       ingest_ms - (slice_ms + 15000) AS lateness_ms
+FROM s WHERE ingest_ms >= slice_ms + 15000 + 120000
+"""
+
+SLICE_BACKFILL_SQL = """
+SELECT r.* FROM (""" + CLUSTER_SLICE_ROLLUP_SQL + """) r
+WHERE EXISTS (SELECT 1 FROM (""" + LATE_SAMPLES_SQL + """) l
+              WHERE l.metric = r.metric AND l.app_id = r.app_id
+                AND l.instance_id IS NOT DISTINCT FROM r.instance_id AND l.slice_ms = r.slice_ms)
+"""
+
+SMALL_CHANGE_SUPPRESSION_SQL = _POINTS_SQL + """,
+th AS (SELECT * FROM (VALUES ('cpu_user', 1.0), ('mem_free', 100000.0), ('load_one', 0.5)) t(metric, threshold)),
+w AS (
+  SELECT p.*, lag(value) OVER (PARTITION BY metric, host, app_id, instance_id ORDER BY ts_ms) AS prev
+  FROM pts p)
+SELECT w.metric, host, app_id, instance_id, ts_ms, value
+FROM w LEFT JOIN th ON th.metric = w.metric
+WHERE th.threshold IS NULL OR prev IS NULL OR abs(value - prev) >= th.threshold
+"""
+
+SERIES_MERGE_SQL = _POINTS_SQL + """,
+first_ingest AS (SELECT metric, host, app_id, instance_id, min(ingest_ms) AS ingest_ms FROM norm GROUP BY ALL)
+SELECT p.metric, p.host, p.app_id, p.instance_id, min(ts_ms) AS start_ms, any_value(f.ingest_ms) AS ingest_ms,
+       count(*) AS n, map(list(ts_ms ORDER BY ts_ms), list(value ORDER BY ts_ms)) AS points
+FROM pts p JOIN first_ingest f ON f.metric = p.metric AND f.host = p.host AND f.app_id = p.app_id
+  AND f.instance_id IS NOT DISTINCT FROM p.instance_id
+GROUP BY p.metric, p.host, p.app_id, p.instance_id
+"""
+
+SERIES_SAMPLE_STATS_SQL = _POINTS_SQL + """
+SELECT metric, host, app_id, instance_id, count(*) AS n, avg(value) AS mean,
+       coalesce(var_samp(value), 0) AS variance, sqrt(coalesce(var_samp(value), 0)) AS stddev,
+       min(value) AS min, max(value) AS max
+FROM pts GROUP BY ALL
+"""
+
+INTERVAL_STATS_SQL = _POINTS_SQL + """,
+per AS (
+  SELECT metric, host, app_id, instance_id, ts_ms - (((ts_ms % 3600000) + 3600000) % 3600000) AS interval_ms,
+         count(*) AS n, avg(value) AS mean, coalesce(stddev_samp(value), 0) AS stddev,
+         min(value) AS min, max(value) AS max
+  FROM pts GROUP BY ALL),
+grid AS (
+  SELECT metric, host, app_id, instance_id, unnest(range(lo, hi + 1, 3600000)) AS interval_ms
+  FROM (SELECT metric, host, app_id, instance_id, min(interval_ms) AS lo, max(interval_ms) AS hi
+        FROM per GROUP BY metric, host, app_id, instance_id)),
+full_ AS (
+  SELECT g.metric, g.host, g.app_id, g.instance_id, g.interval_ms, coalesce(p.n, 0) AS n,
+         p.mean, p.stddev, p.min, p.max
+  FROM grid g LEFT JOIN per p ON p.metric = g.metric AND p.host = g.host AND p.app_id = g.app_id
+    AND p.instance_id IS NOT DISTINCT FROM g.instance_id AND p.interval_ms = g.interval_ms)
+SELECT metric, host, app_id, instance_id, interval_ms, n,
+  last_value(mean IGNORE NULLS) OVER w AS mean, last_value(stddev IGNORE NULLS) OVER w AS stddev,
+  last_value(min IGNORE NULLS) OVER w AS min, last_value(max IGNORE NULLS) OVER w AS max,
+  sum(n) OVER w AS total_n, min(min) OVER w AS all_min, max(max) OVER w AS all_max
+FROM full_
+WINDOW w AS (PARTITION BY metric, host, app_id, instance_id ORDER BY interval_ms
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+INTERVAL_QUANTILES_EXACT_SQL = _POINTS_SQL + """,
+per AS (
+  SELECT metric, ts_ms - (((ts_ms % 3600000) + 3600000) % 3600000) AS interval_ms,
+         count(*) AS n, list_sort(list(value)) AS v
+  FROM pts GROUP BY ALL),
+grid AS (
+  SELECT metric, unnest(range(lo, hi + 1, 3600000)) AS interval_ms
+  FROM (SELECT metric, min(interval_ms) AS lo, max(interval_ms) AS hi FROM per GROUP BY metric))
+SELECT g.metric, g.interval_ms, coalesce(p.n, 0) AS n,
+  coalesce(p.v[ceil(0.5 * p.n)::BIGINT], 0) AS p50, coalesce(p.v[ceil(0.75 * p.n)::BIGINT], 0) AS p75,
+  coalesce(p.v[ceil(0.9 * p.n)::BIGINT], 0) AS p90, coalesce(p.v[ceil(0.95 * p.n)::BIGINT], 0) AS p95,
+  coalesce(p.v[ceil(0.99 * p.n)::BIGINT], 0) AS p99
+FROM grid g LEFT JOIN per p ON p.metric = g.metric AND p.interval_ms = g.interval_ms
+"""
+
+_NORM_SQL = """
+WITH norm AS (
+  SELECT trim(metric) AS metric, host, lower(app_id) AS app_id, nullif(instance_id, '') AS instance_id,
+         ts_ms, value, ingest_ms, seq
+  FROM metric_points)
+"""
+
+HOST_METRIC_READ_SQL = _NORM_SQL + """,
+kept AS (
+  SELECT * FROM norm WHERE metric IN ('cpu_user', 'mem_free') AND host = 'gw00.grid.example'
+  ORDER BY metric, ts_ms, host, app_id, instance_id NULLS FIRST, seq LIMIT 5760),
+w AS (SELECT metric, host, app_id, instance_id, ts_ms, arg_max(value, seq) AS value, min(ingest_ms) AS ingest_ms
+      FROM kept GROUP BY ALL)
+SELECT metric, host, app_id, instance_id, min(ts_ms) AS start_ms, min(ingest_ms) AS ingest_ms,
+       map(list(ts_ms ORDER BY ts_ms), list(value ORDER BY ts_ms)) AS points
+FROM w GROUP BY metric, host, app_id, instance_id
+"""
+
+CLUSTER_METRIC_READ_SQL = """
+WITH sl AS (""" + CLUSTER_SLICE_ROLLUP_SQL + """),
+kept AS (SELECT * FROM sl WHERE metric IN ('cpu_user', 'load_one')
+         ORDER BY metric, slice_ms, app_id, instance_id NULLS FIRST LIMIT 5760)
+SELECT metric, NULL::VARCHAR AS host, app_id, instance_id, min(slice_ms) AS start_ms,
+       map(list(slice_ms ORDER BY slice_ms), list(value ORDER BY slice_ms)) AS points
+FROM kept GROUP BY metric, app_id, instance_id
+"""
+
+METRIC_READ_ROUTED_SQL = """
+WITH sl AS (""" + CLUSTER_SLICE_ROLLUP_SQL + """),
+kept AS (SELECT * FROM sl WHERE metric IN ('cpu_user')
+         ORDER BY metric, slice_ms, app_id, instance_id NULLS FIRST LIMIT 5760)
+SELECT metric, NULL::VARCHAR AS host, app_id, instance_id, min(slice_ms) AS start_ms, NULL::BIGINT AS ingest_ms,
+       map(list(slice_ms ORDER BY slice_ms), list(value ORDER BY slice_ms)) AS points
+FROM kept GROUP BY metric, app_id, instance_id
+"""
+
+SINGLE_METRIC_READ_SQL = _NORM_SQL + """,
+rows_ AS (SELECT * FROM norm WHERE metric = 'cpu_user'),
+lab AS (SELECT host, app_id, instance_id FROM rows_ ORDER BY host NULLS FIRST, app_id NULLS FIRST,
+        instance_id NULLS FIRST LIMIT 1),
+per AS (SELECT ts_ms, arg_max(value, seq) AS value FROM rows_ GROUP BY ts_ms)
+SELECT 'cpu_user' AS metric, (SELECT host FROM lab) AS host, (SELECT app_id FROM lab) AS app_id,
+       (SELECT instance_id FROM lab) AS instance_id, min(ts_ms) AS start_ms,
+       map(list(ts_ms ORDER BY ts_ms), list(value ORDER BY ts_ms)) AS points
+FROM per HAVING count(*) > 0
+"""
+
+METRIC_NAME_FILTER_SQL = """
+SELECT * FROM metric_points
+WHERE (metric GLOB 'cpu_*' OR metric GLOB 'jvm.*')
+   OR NOT (metric GLOB 'cpu_idle' OR metric GLOB 'jvm.JvmMetrics.Gc*')
+"""
+
+RACK_METRIC_ROLLUP_SQL = _POINTS_SQL + """,
+racks AS (SELECT host, arg_max(rack, ts_ms) AS rack FROM node_heartbeats GROUP BY host)
+SELECT coalesce(r.rack, '/default-rack') AS rack, ts_ms - (((ts_ms % 3600000) + 3600000) % 3600000) AS hour_ms,
+       avg(value) AS avg, count(DISTINCT p.host) AS hosts, count(*) AS n
+FROM pts p LEFT JOIN racks r ON r.host = p.host
+WHERE p.metric = 'cpu_user'
+GROUP BY ALL
+"""
