@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridlens.functions import app_number
 from gridlens.operators import cluster as C
 from gridlens.operators import history as H
-from gridlens.plans.history import apps, containers
+from gridlens.plans.history import APPS_CTE_SQL, CONTAINERS_CTE_SQL, apps, containers
 from gridlens.sources import read_table
 
 MID_SPAN_MS = 1772496000000   # default report time: the middle of the stored span
@@ -275,3 +275,168 @@ def cluster_summary(spark: SparkSession, tables_dir: str, now_ms: int = MID_SPAN
                       (F.col("allocated_mb") + F.col("available_mb")).alias("total_mb"),
                       "containers", "active_nodes", "unhealthy_nodes", "lost_nodes",
                       "decommissioned_nodes", "rebooted_nodes")
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored tables that state what the jobs return.
+
+_LATEST_SQL = """
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY ts_ms DESC) AS rn
+                 FROM node_heartbeats WHERE ts_ms <= 1772496000000) WHERE rn = 1)
+"""
+
+NODE_SEARCH_SQL = "WITH " + _LATEST_SQL + """
+SELECT node_id, host, rack, state,
+       CASE WHEN state IN ('LOST', 'DECOMMISSIONED', 'REBOOTED') THEN '' ELSE http_address END AS http_address,
+       ts_ms AS last_report_ms, mem_used_mb, mem_total_mb - mem_used_mb AS mem_avail_mb, num_containers, health_report
+FROM latest
+"""
+
+ADMITTED_NODES_SQL = """
+SELECT DISTINCT node_id, host, ip FROM node_heartbeats
+WHERE NOT (lower(trim(host)) IN ('w000000.grid.example', '10.0.0.2') OR ip IN ('w000000.grid.example', '10.0.0.2'))
+"""
+
+HEARTBEAT_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT node_id, ts_ms FROM node_heartbeats WHERE ts_ms <= 1772582400000),
+n AS (SELECT node_id, ts_ms, lead(ts_ms) OVER (PARTITION BY node_id ORDER BY ts_ms) AS nxt FROM t)
+SELECT node_id, ts_ms AS silent_from_ms, nxt AS silent_until_ms, coalesce(nxt, 1772582400000) - ts_ms AS gap_ms
+FROM n WHERE coalesce(nxt, 1772582400000) - ts_ms > 600000
+"""
+
+NODE_STATE_INTERVALS_SQL = """
+WITH t AS (SELECT node_id, ts_ms, any_value(state) AS state FROM node_heartbeats GROUP BY node_id, ts_ms),
+f AS (SELECT *, CASE WHEN lag(state) OVER (PARTITION BY node_id ORDER BY ts_ms) IS DISTINCT FROM state
+                     THEN 1 ELSE 0 END AS brk FROM t),
+g AS (SELECT *, sum(brk) OVER (PARTITION BY node_id ORDER BY ts_ms) AS run FROM f),
+r AS (SELECT node_id, run, any_value(state) AS state, min(ts_ms) AS from_ms, count(*) AS reports
+      FROM g GROUP BY node_id, run)
+SELECT node_id, state, from_ms, lead(from_ms) OVER (PARTITION BY node_id ORDER BY from_ms) AS to_ms, reports FROM r
+"""
+
+NODE_USAGE_SQL = "WITH " + CONTAINERS_CTE_SQL + "," + _LATEST_SQL + """,
+run AS (SELECT node_id, count(*) AS containers, sum(coalesce(memory_mb, 0)) AS used_mb FROM containers
+        WHERE start_ms <= 1772496000000 AND (finish_ms IS NULL OR finish_ms > 1772496000000) GROUP BY node_id)
+SELECT l.node_id, coalesce(r.containers, 0) AS containers, coalesce(r.used_mb, 0) AS used_mb,
+       l.mem_total_mb - coalesce(r.used_mb, 0) AS available_mb
+FROM latest l LEFT JOIN run r ON r.node_id = l.node_id
+"""
+
+_PREFIXES = """
+list_transform(range(1, len(string_split(queue, '.')) + 1),
+               lambda i: array_to_string(string_split(queue, '.')[1:i], '.'))
+"""
+
+_COUNTS = """
+    count(*) FILTER (WHERE submit_ms <= 1772496000000) AS submitted,
+    count(*) FILTER (WHERE submit_ms <= 1772496000000 AND (start_ms IS NULL OR start_ms > 1772496000000)) AS pending,
+    count(*) FILTER (WHERE start_ms <= 1772496000000 AND (finish_ms IS NULL OR finish_ms > 1772496000000)) AS running,
+    count(*) FILTER (WHERE finish_ms <= 1772496000000 AND final_status = 'SUCCEEDED') AS completed,
+    count(*) FILTER (WHERE finish_ms <= 1772496000000 AND final_status = 'FAILED') AS failed,
+    count(*) FILTER (WHERE finish_ms <= 1772496000000 AND final_status = 'KILLED') AS killed
+"""
+
+QUEUE_APP_COUNTS_SQL = APPS_CTE_SQL + f""",
+x AS (SELECT *, unnest({_PREFIXES}) AS q FROM apps WHERE queue IS NOT NULL),
+tot AS (SELECT q, {_COUNTS} FROM x GROUP BY q),
+usr AS (SELECT q, user_name, {_COUNTS} FROM x WHERE user_name IS NOT NULL GROUP BY q, user_name),
+queues AS (SELECT queue_path AS q FROM queue_config UNION SELECT DISTINCT q FROM x)
+SELECT queues.q AS queue, NULL::VARCHAR AS user_name, coalesce(submitted, 0) AS submitted,
+       coalesce(pending, 0) AS pending, coalesce(running, 0) AS running, coalesce(completed, 0) AS completed,
+       coalesce(failed, 0) AS failed, coalesce(killed, 0) AS killed
+FROM queues LEFT JOIN tot ON tot.q = queues.q
+UNION ALL
+SELECT q, user_name, submitted, pending, running, completed, failed, killed FROM usr WHERE submitted > 0
+"""
+
+_RUNNING_CONTAINERS = """
+rc AS (SELECT c.memory_mb, c.vcores, a.queue, a.user_name FROM containers c JOIN apps a ON a.app_id = c.app_id
+       WHERE a.queue IS NOT NULL AND c.start_ms <= 1772496000000
+         AND (c.finish_ms IS NULL OR c.finish_ms > 1772496000000))
+"""
+
+QUEUE_RESOURCES_SQL = APPS_CTE_SQL + "," + CONTAINERS_CTE_SQL + "," + _RUNNING_CONTAINERS + f""",
+x AS (SELECT *, unnest({_PREFIXES}) AS q FROM rc),
+per AS (SELECT q, count(*) AS n, sum(coalesce(memory_mb, 0)) AS mb, sum(coalesce(vcores, 0)) AS vc
+        FROM x GROUP BY q),
+queues AS (SELECT queue_path AS q FROM queue_config UNION SELECT DISTINCT q FROM x)
+SELECT queues.q AS queue, coalesce(n, 0) AS allocated_containers, coalesce(mb, 0) AS allocated_mb,
+       coalesce(vc, 0) AS allocated_vcores
+FROM queues LEFT JOIN per ON per.q = queues.q
+"""
+
+RUNNING_AGE_HISTOGRAM_SQL = APPS_CTE_SQL + f""",
+running AS (SELECT *, (1772496000000 - start_ms) / 60000.0 AS age FROM apps
+      WHERE queue IS NOT NULL AND start_ms <= 1772496000000
+        AND (finish_ms IS NULL OR finish_ms > 1772496000000)),
+x AS (SELECT unnest({_PREFIXES}) AS q,
+             CASE WHEN age < 60 THEN '0-60' WHEN age < 300 THEN '60-300' WHEN age < 1440 THEN '300-1440'
+                  ELSE '1440+' END AS bucket FROM running),
+per AS (SELECT q, bucket, count(*) AS apps FROM x GROUP BY ALL),
+queues AS (SELECT queue_path AS q FROM queue_config UNION SELECT DISTINCT q FROM x),
+grid AS (SELECT q, bucket FROM queues, (VALUES ('0-60'), ('60-300'), ('300-1440'), ('1440+')) b(bucket))
+SELECT g.q AS queue, g.bucket, coalesce(per.apps, 0) AS apps
+FROM grid g LEFT JOIN per ON per.q = g.q AND per.bucket = g.bucket
+"""
+
+QUEUE_UTILIZATION_SQL = APPS_CTE_SQL + "," + CONTAINERS_CTE_SQL + "," + _RUNNING_CONTAINERS + "," + _LATEST_SQL + f""",
+x AS (SELECT *, unnest({_PREFIXES}) AS q FROM rc),
+used AS (SELECT q, sum(coalesce(memory_mb, 0)) AS mb FROM x GROUP BY q),
+cm AS (SELECT coalesce(sum(mem_total_mb), 0)::DOUBLE AS mb FROM latest WHERE state = 'RUNNING'),
+anc AS (SELECT c.queue_path, product(a.capacity_pct / 100.0) AS abs_capacity,
+               product(a.max_capacity_pct / 100.0) AS abs_max_capacity
+        FROM queue_config c JOIN queue_config a
+          ON c.queue_path = a.queue_path OR starts_with(c.queue_path, a.queue_path || '.')
+        GROUP BY c.queue_path)
+SELECT anc.queue_path AS queue, coalesce(used.mb, 0) AS used_mb, abs_capacity, abs_max_capacity,
+       CASE WHEN cm.mb = 0 THEN 0.0 ELSE coalesce(used.mb, 0) / cm.mb END AS cluster_share,
+       CASE WHEN abs_capacity * cm.mb = 0 THEN 0.0 ELSE coalesce(used.mb, 0) / (abs_capacity * cm.mb) END AS queue_share,
+       greatest(0.0, abs_max_capacity * cm.mb - coalesce(used.mb, 0)) AS available_mb
+FROM anc CROSS JOIN cm LEFT JOIN used ON used.q = anc.queue_path
+"""
+
+DOMINANT_SHARES_SQL = APPS_CTE_SQL + "," + CONTAINERS_CTE_SQL + "," + _RUNNING_CONTAINERS + "," + _LATEST_SQL + """,
+tot AS (SELECT sum(mem_total_mb)::DOUBLE AS mb, sum(vcores_total)::DOUBLE AS vc FROM latest WHERE state = 'RUNNING'),
+per AS (SELECT user_name, sum(coalesce(memory_mb, 0)) AS used_mb, sum(coalesce(vcores, 0)) AS used_vcores
+        FROM rc WHERE user_name IS NOT NULL GROUP BY user_name),
+s AS (SELECT per.*, used_mb / tot.mb AS mem_share, used_vcores / tot.vc AS core_share FROM per, tot)
+SELECT user_name, used_mb, used_vcores, mem_share, core_share, greatest(mem_share, core_share) AS dominant_share,
+       rank() OVER (ORDER BY greatest(mem_share, core_share) DESC, least(mem_share, core_share) DESC) AS rank
+FROM s
+"""
+
+QUEUE_REPORT_SQL = APPS_CTE_SQL + """,
+live AS (SELECT queue, list(app_id ORDER BY TRY_CAST(regexp_extract(app_id, '_([0-9]+)$', 1) AS BIGINT)) AS apps
+         FROM apps WHERE submit_ms <= 1772496000000 AND (finish_ms IS NULL OR finish_ms > 1772496000000)
+         GROUP BY queue)
+SELECT c.queue_path, c.capacity_pct, c.max_capacity_pct, c.state, coalesce(live.apps, []) AS apps
+FROM queue_config c LEFT JOIN live ON live.queue = c.queue_path
+WHERE c.queue_path = 'root.eng' OR starts_with(c.queue_path, 'root.eng.')
+"""
+
+QUEUE_DAILY_REPORT_SQL = APPS_CTE_SQL + """
+SELECT queue, CAST(epoch_ms(submit_ms) AS DATE) AS day, count(*) AS submitted,
+       count(*) FILTER (WHERE has_finish AND final_status = 'SUCCEEDED') AS succeeded,
+       count(*) FILTER (WHERE has_finish AND final_status = 'FAILED') AS failed,
+       count(*) FILTER (WHERE has_finish AND final_status = 'KILLED') AS killed,
+       avg(finish_ms - start_ms) AS mean_elapsed_ms
+FROM apps WHERE queue IS NOT NULL AND submit_ms IS NOT NULL GROUP BY ALL
+"""
+
+CLUSTER_SUMMARY_SQL = APPS_CTE_SQL + "," + _LATEST_SQL + f""",
+a AS (SELECT {_COUNTS} FROM apps WHERE queue IS NOT NULL),
+n AS (SELECT coalesce(sum(mem_used_mb) FILTER (WHERE state = 'RUNNING'), 0) AS allocated_mb,
+             coalesce(sum(mem_total_mb - mem_used_mb) FILTER (WHERE state = 'RUNNING'), 0) AS available_mb,
+             coalesce(sum(num_containers) FILTER (WHERE state = 'RUNNING'), 0) AS containers,
+             count(*) FILTER (WHERE state = 'RUNNING') AS active_nodes,
+             count(*) FILTER (WHERE state = 'UNHEALTHY') AS unhealthy_nodes,
+             count(*) FILTER (WHERE state = 'LOST') AS lost_nodes,
+             count(*) FILTER (WHERE state = 'DECOMMISSIONED') AS decommissioned_nodes,
+             count(*) FILTER (WHERE state = 'REBOOTED') AS rebooted_nodes
+      FROM latest)
+SELECT submitted AS apps_submitted, pending AS apps_pending, running AS apps_running, completed AS apps_completed,
+       failed AS apps_failed, killed AS apps_killed, allocated_mb, available_mb, allocated_mb + available_mb AS total_mb,
+       containers, active_nodes, unhealthy_nodes, lost_nodes, decommissioned_nodes, rebooted_nodes
+FROM a, n
+"""

@@ -206,3 +206,127 @@ def failed_attempt_diagnostics(spark: SparkSession, tables_dir: str) -> DataFram
     return (at.join(c, at["master_container_id"] == c["_cid"], "left")
             .select("app_attempt_id", "app_id", "attempt_no", "diagnostics", "master_container_id",
                     "master_exit_status", "master_diagnostics", "node_id"))
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored tables that state what the jobs return.
+
+APPS_CTE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM app_records),
+apps AS (
+  SELECT a.app_id, s.name, s.app_type, s.queue, s.user_name, s.submit_ms, s.start_ms, f.finish_ms,
+         f.diagnostics, CASE WHEN f.app_id IS NULL THEN 'UNDEFINED' ELSE f.final_status END AS final_status,
+         f.state, s.tags, s.app_id IS NOT NULL AS has_start, f.app_id IS NOT NULL AS has_finish
+  FROM (SELECT DISTINCT app_id FROM app_records) a
+  LEFT JOIN (SELECT * FROM r WHERE record = 'start') s ON s.app_id = a.app_id
+  LEFT JOIN (SELECT * FROM r WHERE record = 'finish') f ON f.app_id = a.app_id)
+"""
+
+ATTEMPTS_CTE_SQL = """
+attempts AS (
+  SELECT a.app_attempt_id, coalesce(s.app_id, f.app_id) AS app_id, coalesce(s.attempt_no, f.attempt_no) AS attempt_no,
+         s.host, s.rpc_port, s.master_container_id, f.diagnostics, f.tracking_url,
+         CASE WHEN f.app_attempt_id IS NULL THEN 'UNDEFINED' ELSE f.final_status END AS final_status, f.state
+  FROM (SELECT DISTINCT app_attempt_id FROM attempt_records) a
+  LEFT JOIN (SELECT DISTINCT * FROM attempt_records WHERE record = 'start') s ON s.app_attempt_id = a.app_attempt_id
+  LEFT JOIN (SELECT DISTINCT * FROM attempt_records WHERE record = 'finish') f ON f.app_attempt_id = a.app_attempt_id)
+"""
+
+_LINEAGE = "'^container_([0-9]+)_([0-9]+)_([0-9]+)_([0-9]+)$'"
+
+CONTAINERS_CTE_SQL = f"""
+lin AS (
+  SELECT container_id,
+         CASE WHEN regexp_matches(container_id, {_LINEAGE}) THEN regexp_extract(container_id, {_LINEAGE}, 1) END AS p1,
+         CASE WHEN regexp_matches(container_id, {_LINEAGE}) THEN regexp_extract(container_id, {_LINEAGE}, 2) END AS p2,
+         CASE WHEN regexp_matches(container_id, {_LINEAGE}) THEN regexp_extract(container_id, {_LINEAGE}, 3) END AS p3,
+         CASE WHEN regexp_matches(container_id, {_LINEAGE}) THEN regexp_extract(container_id, {_LINEAGE}, 4) END AS p4
+  FROM (SELECT DISTINCT container_id FROM container_records)),
+lineage AS (
+  SELECT container_id, TRY_CAST(p1 AS BIGINT) AS cluster_ts,
+         'application_' || p1 || '_' || CASE WHEN length(p2) >= 4 THEN p2 ELSE lpad(p2, 4, '0') END AS app_id,
+         'appattempt_' || p1 || '_' || CASE WHEN length(p2) >= 4 THEN p2 ELSE lpad(p2, 4, '0') END || '_'
+           || CASE WHEN length(p3) >= 6 THEN p3 ELSE lpad(p3, 6, '0') END AS app_attempt_id,
+         TRY_CAST(p3 AS INTEGER) AS attempt_no, TRY_CAST(p4 AS BIGINT) AS container_no
+  FROM lin),
+containers AS (
+  SELECT l.container_id, l.app_attempt_id, l.app_id, s.memory_mb, s.vcores, s.node_id, s.priority, s.start_ms,
+         f.finish_ms, f.diagnostics, f.exit_status, f.state
+  FROM lineage l
+  LEFT JOIN (SELECT DISTINCT * FROM container_records WHERE record = 'start') s ON s.container_id = l.container_id
+  LEFT JOIN (SELECT DISTINCT * FROM container_records WHERE record = 'finish') f ON f.container_id = l.container_id)
+"""
+
+HISTORY_BUILD_SQL = APPS_CTE_SQL + """
+SELECT app_id, name, app_type, queue, user_name, submit_ms, start_ms, finish_ms, diagnostics, final_status,
+       state, tags FROM apps
+"""
+
+ATTEMPT_HISTORY_SQL = "WITH " + ATTEMPTS_CTE_SQL + " SELECT * FROM attempts"
+
+CONTAINER_HISTORY_SQL = "WITH " + CONTAINERS_CTE_SQL + " SELECT * FROM containers"
+
+CONTAINER_LINEAGE_SQL = "WITH " + CONTAINERS_CTE_SQL + """
+SELECT container_id, cluster_ts, app_id, app_attempt_id, attempt_no, container_no FROM lineage
+"""
+
+APP_REPORTS_SQL = APPS_CTE_SQL + "," + ATTEMPTS_CTE_SQL + """,
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY attempt_no DESC) AS rn
+                       FROM attempts) WHERE rn = 1)
+SELECT a.app_id, a.user_name, a.queue, a.final_status, coalesce(c.app_attempt_id, 'N/A') AS current_attempt_id,
+       CASE WHEN c.app_id IS NULL THEN 'N/A' ELSE c.host END AS host,
+       CASE WHEN c.app_id IS NULL THEN -1 ELSE c.rpc_port END AS rpc_port, c.tracking_url,
+       CASE WHEN a.start_ms IS NULL THEN NULL WHEN a.finish_ms IS NOT NULL THEN a.finish_ms - a.start_ms
+            ELSE 1772582400000 - a.start_ms END AS elapsed_ms
+FROM apps a LEFT JOIN cur c ON c.app_id = a.app_id
+"""
+
+MASTERCONTAINERS_CTE_SQL = "WITH " + ATTEMPTS_CTE_SQL + "," + CONTAINERS_CTE_SQL + """
+SELECT a.app_attempt_id, c.container_id, c.node_id, c.memory_mb, c.start_ms, c.finish_ms, c.exit_status
+FROM attempts a JOIN containers c ON c.container_id = a.master_container_id
+"""
+
+CONTAINER_REPORTS_SQL = APPS_CTE_SQL + "," + CONTAINERS_CTE_SQL + """
+SELECT c.container_id, c.app_id, a.user_name, c.node_id, c.state, c.exit_status,
+       CASE WHEN c.node_id IS NOT NULL AND a.user_name IS NOT NULL THEN
+         '/applicationhistory/logs/' || c.node_id || '/' || c.container_id || '/' || c.container_id || '/'
+         || a.user_name END AS log_url
+FROM containers c LEFT JOIN apps a ON a.app_id = c.app_id
+"""
+
+APP_SEARCH_SQL = APPS_CTE_SQL + """,
+e AS (SELECT *, CASE WHEN has_start AND NOT has_finish THEN 'RUNNING' ELSE upper(state) END AS est FROM apps)
+SELECT app_id, app_type, est AS state, final_status, start_ms, finish_ms FROM e
+WHERE est IN ('FINISHED', 'FAILED') AND lower(app_type) IN ('batch', 'spark')
+  AND start_ms BETWEEN 1772409600000 AND 1772582400000
+ORDER BY TRY_CAST(regexp_extract(app_id, '_([0-9]+)$', 1) AS BIGINT), app_id LIMIT 100
+"""
+
+APP_STATE_COUNTS_SQL = APPS_CTE_SQL + """,
+e AS (SELECT *, CASE WHEN has_start AND NOT has_finish THEN 'RUNNING' ELSE upper(state) END AS est FROM apps),
+s AS (SELECT * FROM (VALUES ('NEW'), ('NEW_SAVING'), ('SUBMITTED'), ('ACCEPTED'), ('RUNNING'), ('FINISHED'),
+                            ('FAILED'), ('KILLED')) t(state))
+SELECT s.state, '*' AS app_type, (SELECT count(*) FROM e WHERE e.est = s.state) AS count FROM s
+"""
+
+RECENT_APP_RETENTION_SQL = APPS_CTE_SQL + """
+(SELECT app_id, finish_ms FROM apps WHERE finish_ms IS NOT NULL
+ ORDER BY finish_ms DESC, TRY_CAST(regexp_extract(app_id, '_([0-9]+)$', 1) AS BIGINT) DESC, app_id DESC LIMIT 1000)
+UNION ALL
+SELECT app_id, finish_ms FROM apps WHERE finish_ms IS NULL
+"""
+
+APP_RESOURCE_SECONDS_SQL = APPS_CTE_SQL + "," + CONTAINERS_CTE_SQL + """,
+c AS (SELECT app_id, memory_mb, vcores, coalesce(finish_ms, 1772582400000) - start_ms AS d
+      FROM containers WHERE start_ms IS NOT NULL AND memory_mb IS NOT NULL)
+SELECT c.app_id, any_value(a.user_name) AS user_name, any_value(a.queue) AS queue, count(*) AS containers,
+       sum(floor(memory_mb * d / 1000))::BIGINT AS mb_seconds, sum(floor(vcores * d / 1000))::BIGINT AS vcore_seconds
+FROM c LEFT JOIN apps a ON a.app_id = c.app_id GROUP BY c.app_id
+"""
+
+FAILED_ATTEMPT_DIAGNOSTICS_SQL = "WITH " + ATTEMPTS_CTE_SQL + "," + CONTAINERS_CTE_SQL + """
+SELECT a.app_attempt_id, a.app_id, a.attempt_no, a.diagnostics, a.master_container_id,
+       c.exit_status AS master_exit_status, c.diagnostics AS master_diagnostics, c.node_id
+FROM attempts a LEFT JOIN containers c ON c.container_id = a.master_container_id
+WHERE a.final_status = 'FAILED'
+"""
