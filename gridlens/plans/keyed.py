@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import keyed as KV
 from gridlens.operators import sketches as SK
-from gridlens.plans.history import containers
+from gridlens.plans.history import CONTAINERS_CTE_SQL, containers
 from gridlens.session import ensure_checkpoint_dir
 from gridlens.sources import read_table
 
@@ -102,3 +102,42 @@ def approx_series_frequency(spark: SparkSession, tables_dir: str, counters_per_k
     n = rows.dropDuplicates(keys).count()
     m = max(counters_per_key * n, 64)
     return SK.counting_estimates(rows, keys, m, k, cap)
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored tables that state what the jobs return.
+
+SORT_BY_KEY_SQL = """
+SELECT *, row_number() OVER (ORDER BY container_id, written_ms, record) - 1 AS pos FROM container_records
+"""
+
+MERGE_SORTED_HISTORY_SQL = """
+WITH u AS (SELECT written_ms, 'app' AS source, app_id AS id, record FROM app_records
+           UNION ALL SELECT written_ms, 'attempt', app_attempt_id, record FROM attempt_records
+           UNION ALL SELECT written_ms, 'container', container_id, record FROM container_records)
+SELECT row_number() OVER (ORDER BY written_ms, source, id, record) - 1 AS pos, written_ms, source, id, record FROM u
+"""
+
+KEYED_LOOKUP_SQL = "WITH " + CONTAINERS_CTE_SQL + """
+SELECT l.path, l.container_id, c.container_id IS NOT NULL AS found, c.memory_mb, c.node_id, c.exit_status
+FROM log_files l LEFT JOIN containers c ON c.container_id = l.container_id
+WHERE l.container_id IS NOT NULL
+"""
+
+CLOSEST_HEARTBEAT_SQL = """
+WITH hb AS (SELECT node_id, ts_ms, any_value(state) AS state FROM node_heartbeats GROUP BY node_id, ts_ms)
+SELECT l.path, l.node_id, l.mtime_ms, hb.ts_ms AS match_ts_ms, hb.state
+FROM log_files l ASOF LEFT JOIN hb ON l.node_id = hb.node_id AND hb.ts_ms >= l.mtime_ms
+"""
+
+KEY_BOUNDS_SQL = """
+WITH k AS (SELECT DISTINCT container_id FROM container_records),
+r AS (SELECT container_id, row_number() OVER (ORDER BY container_id) AS rn, count(*) OVER () AS n FROM k)
+SELECT min(container_id) AS first_key, max(container_id) FILTER (WHERE rn = ceil(n / 2.0)) AS middle_key,
+       max(container_id) AS last_key, any_value(n) AS n FROM r
+"""
+
+KEY_RANGE_SCAN_SQL = """
+SELECT * FROM container_records
+WHERE container_id >= 'container_1772380812345_0010' AND container_id < 'container_1772380812345_0020'
+"""

@@ -91,3 +91,79 @@ def metric_lines_import(lines: DataFrame, tagged: DataFrame) -> DataFrame:
     return parsed.join(counts.select("record_id", "bad"), "record_id", "left").select(
         "record_id", "position", "kind", "name", "text_value", "value",
         F.coalesce("bad", F.lit(False)).alias("bad"))
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored tables that state what the jobs return.
+
+_ENTRIES_CTE = """
+e AS (SELECT hostname, context, record, tags, record_id, ts_ms, pos, m.name AS metric, m.kind AS kind,
+             m.value AS value
+      FROM (SELECT *, unnest(metrics) AS m, generate_subscripts(metrics, 1) AS pos FROM tagged_records))
+"""
+
+TAGGED_LATEST_SQL = "WITH " + _ENTRIES_CTE + """
+SELECT hostname, context, record, tags, metric, arg_max(ts_ms, [ts_ms, record_id, pos]) AS ts_ms,
+       arg_max(value, [ts_ms, record_id, pos]) AS value
+FROM e GROUP BY hostname, context, record, tags, metric
+"""
+
+TAGGED_CHANGED_ONLY_SQL = "WITH " + _ENTRIES_CTE + """
+SELECT hostname, context, record, tags, ts_ms - (((ts_ms % 60000) + 60000) % 60000) AS interval_ms, metric,
+       arg_max(value, [ts_ms, record_id, pos]) AS value
+FROM e GROUP BY ALL
+"""
+
+TAGGED_INTERVAL_TOTALS_SQL = "WITH " + _ENTRIES_CTE + """
+SELECT hostname, context, record, tags, ts_ms - (((ts_ms % 60000) + 60000) % 60000) AS interval_ms, metric,
+       sum(value) AS total, count(*) AS n
+FROM e WHERE kind = 'counter' GROUP BY ALL
+"""
+
+TAGGED_RUNNING_VALUES_SQL = "WITH " + _ENTRIES_CTE + """,
+s AS (SELECT *, sum(CASE WHEN kind = 'gauge' THEN 1 ELSE 0 END) OVER (
+        PARTITION BY hostname, context, record, tags, metric ORDER BY ts_ms, record_id, pos
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seg FROM e)
+SELECT record_id, metric, kind, sum(value) OVER (
+        PARTITION BY hostname, context, record, tags, metric, seg ORDER BY ts_ms, record_id, pos
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_value
+FROM s
+"""
+
+TAGGED_DENSIFY_SQL = "WITH " + _ENTRIES_CTE + """,
+firsts AS (SELECT hostname, context, record, tags, metric, min([ts_ms, record_id]) AS f FROM e GROUP BY ALL),
+recs AS (SELECT hostname, context, record, tags, record_id, ts_ms FROM tagged_records),
+grid AS (SELECT r.record_id, r.ts_ms, r.hostname, r.context, r.record, r.tags, f.metric
+         FROM recs r JOIN firsts f ON r.hostname IS NOT DISTINCT FROM f.hostname AND r.context = f.context
+           AND r.record = f.record AND r.tags = f.tags AND [r.ts_ms, r.record_id] >= f.f),
+own AS (SELECT record_id, metric, arg_max(value, pos) AS v FROM e GROUP BY ALL)
+SELECT g.record_id, g.metric, last_value(o.v IGNORE NULLS) OVER (
+         PARTITION BY g.hostname, g.context, g.record, g.tags, g.metric ORDER BY g.ts_ms, g.record_id
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value,
+       o.record_id IS NULL AS carried
+FROM grid g LEFT JOIN own o ON o.record_id = g.record_id AND o.metric = g.metric
+"""
+
+TAGGED_DROP_SERIES_SQL = """
+SELECT record_id, ts_ms, context, record FROM tagged_records
+WHERE NOT (len(list_filter(tags, lambda t: t.name = 'Context' AND t.value IS NOT DISTINCT FROM 'cluster')) > 0
+       AND len(list_filter(tags, lambda t: t.name = 'Queue' AND t.value IS NOT DISTINCT FROM 'root')) > 0)
+"""
+
+TAGGED_FLATTEN_SQL = """
+WITH r AS (
+  SELECT record_id, hostname, ts_ms,
+         context || '.' || record || array_to_string(list_transform(list_filter(tags, lambda t:
+           (context = 'rpc' OR (context = 'cluster' AND t.name = 'Queue'))
+           AND t.name NOT IN ('Context', 'Hostname') AND t.value IS NOT NULL),
+           lambda t: '.' || t.name || '=' || t.value), '') AS prefix,
+         unnest(metrics) AS m
+  FROM tagged_records)
+SELECT record_id, prefix || '.' || m.name AS metric, hostname AS host, ts_ms, m.value AS value FROM r
+"""
+
+TAG_FILTER_SQL = """
+SELECT record_id, ts_ms, context, record FROM tagged_records
+WHERE len(list_filter(tags, lambda t: t.name = 'Queue' AND t.value IS NOT NULL AND t.value GLOB 'root.eng*')) > 0
+   OR NOT len(list_filter(tags, lambda t: t.name = 'User' AND t.value IS NOT NULL AND t.value GLOB 'svc_*')) > 0
+"""
