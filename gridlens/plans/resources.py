@@ -193,3 +193,18 @@ PROCESS_STATE_COUNTS_SQL = """
 SELECT host, ts_ms, state, count(DISTINCT pid) AS processes
 FROM (SELECT DISTINCT ON (host, ts_ms, pid) * FROM proc_snapshots) GROUP BY ALL
 """
+
+CONTAINER_LIMIT_BREACHES_SQL = "WITH " + _USAGE_CTE + """,
+c AS (SELECT container_id, any_value(memory_mb) FILTER (WHERE record = 'start') AS memory_mb
+      FROM container_records GROUP BY container_id),
+l AS (SELECT container_id, memory_mb * 1048576 AS pmem, floor(2.1 * memory_mb * 1048576)::BIGINT AS vmem
+      FROM c WHERE memory_mb IS NOT NULL),
+b AS (SELECT u.*, l.pmem, l.vmem,
+             CASE WHEN u.vmem_bytes > 2 * l.vmem OR u.old_vmem_bytes > l.vmem THEN 'virtual'
+                  WHEN u.rss_bytes > 2 * l.pmem OR u.old_rss_bytes > l.pmem THEN 'physical' END AS kind
+      FROM usage u JOIN l ON l.container_id = u.container_id)
+SELECT container_id, arg_min(host, [ts_ms]) AS host, min(ts_ms) AS ts_ms, arg_min(kind, ts_ms) AS kind,
+       arg_min(CASE WHEN kind = 'virtual' THEN vmem_bytes ELSE rss_bytes END, ts_ms) AS usage_bytes,
+       arg_min(CASE WHEN kind = 'virtual' THEN vmem ELSE pmem END, ts_ms) AS limit_bytes
+FROM b WHERE kind IS NOT NULL GROUP BY container_id
+"""

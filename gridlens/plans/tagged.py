@@ -167,3 +167,14 @@ SELECT record_id, ts_ms, context, record FROM tagged_records
 WHERE len(list_filter(tags, lambda t: t.name = 'Queue' AND t.value IS NOT NULL AND t.value GLOB 'root.eng*')) > 0
    OR NOT len(list_filter(tags, lambda t: t.name = 'User' AND t.value IS NOT NULL AND t.value GLOB 'svc_*')) > 0
 """
+
+METRIC_LINES_EXPORT_SQL = """
+WITH items AS (
+  SELECT record_id, ts_ms, context, record,
+         list_transform(tags, lambda t: t.name || '=' || coalesce(t.value, 'null'))
+         || list_transform(metrics, lambda m: m.name || '=' || CAST(m.value AS VARCHAR)) AS it
+  FROM tagged_records)
+SELECT record_id, CAST(ts_ms AS VARCHAR) || ' ' || context || '.' || record
+       || CASE WHEN len(it) = 0 THEN '' ELSE ': ' || array_to_string(it, ', ') END AS line
+FROM items
+"""
