@@ -54,26 +54,42 @@ def interval_stats(points: DataFrame, keys: Sequence[str], width_ms: int,
 
 
 def interval_quantiles(points: DataFrame, keys: Sequence[str], bucket_col: str, width_ms: int,
-                       exact: bool = True, accuracy: int = 10000) -> DataFrame:
+                       exact: bool = True, accuracy: int = 10000, exact_below: int = 2000) -> DataFrame:
     """p50, p75, p90, p95 and p99 per key and interval; empty intervals report zeros.
 
-    Exact mode is the value at 1-based position ceil(q * n).  Approximate
-    mode is a one-pass sketch (``percentile_approx``) whose accuracy keeps the
-    rank error under the smallest allowed error (0.1 %).
+    Exact mode is the value at 1-based position ceil(q * n).
+
+    Approximate mode must land within a rank error of ``e * n`` of ``q * n``
+    (0.1 % for p99).  A one-pass ``percentile_approx`` sketch (a partial
+    aggregate, so hot groups stay spread) meets that once a group holds
+    ``exact_below`` points or more.  Smaller groups, where one rank is more
+    than the allowed error, take the exact value at the nearest rank instead;
+    those groups are bounded in size, so their ranking window is small.
     """
     v = F.col("value")
+    group = [*keys, bucket_col]
     if exact:
         qs = [F.expr(f"percentile_disc({q}) within group (order by value)") for q in QUANTILES]
+        per = points.groupBy(*group).agg(
+            F.count(v).alias("n"), *[q.alias(name) for q, name in zip(qs, QUANTILE_NAMES)])
     else:
         arr = F.percentile_approx(v, list(QUANTILES), accuracy)
-        qs = [arr[i] for i in range(len(QUANTILES))]
-    per = points.groupBy(*keys, bucket_col).agg(
-        F.count(v).alias("n"), *[q.alias(name) for q, name in zip(qs, QUANTILE_NAMES)])
+        per = points.groupBy(*group).agg(F.count(v).alias("n"), arr.alias("_a"))
+        per = per.select(*group, "n", *[F.col("_a")[i].alias(name) for i, name in enumerate(QUANTILE_NAMES)])
+        small = per.filter(F.col("n") < exact_below).select(*group, "n")
+        ranked = (points.join(small, group, "inner")
+                  .withColumn("_r", F.row_number().over(Window.partitionBy(*group).orderBy("value"))))
+        near = [F.greatest(F.lit(1), F.least(F.col("n"), F.floor(F.lit(q) * F.col("n") + F.lit(0.5))))
+                for q in QUANTILES]
+        exact_small = ranked.groupBy(*group).agg(
+            *[F.max(F.when(F.col("_r") == r, v)).alias("_x_" + name) for r, name in zip(near, QUANTILE_NAMES)])
+        per = per.join(exact_small, group, "left").select(
+            *group, "n", *[F.coalesce("_x_" + name, name).alias(name) for name in QUANTILE_NAMES])
     span = per.groupBy(*keys).agg(F.min(bucket_col).alias("_lo"), F.max(bucket_col).alias("_hi"))
     grid = span.select(*keys, F.explode(F.sequence("_lo", "_hi", F.lit(width_ms).cast("bigint")))
                        .alias(bucket_col))
     full = (grid.unionByName(per, allowMissingColumns=True)
-            .groupBy(*keys, bucket_col)
+            .groupBy(*group)
             .agg(*[F.max(c).alias(c) for c in ("n",) + QUANTILE_NAMES]))
-    return full.select(*keys, bucket_col, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+    return full.select(*group, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
                        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in QUANTILE_NAMES])

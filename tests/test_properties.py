@@ -82,7 +82,10 @@ def test_approx_quantiles_within_rank_error(spark, tables):
             lo = vals.index(v) + 1
             hi = n - vals[::-1].index(v)
             target = q * n
-            assert lo <= target + err * n and hi >= target - err * n, (r.metric, r.interval_ms, name)
+            # Within e * n of q * n, or as close as any rank can be when no rank is that close.
+            slack = max(err * n, min(abs(k - target) for k in range(1, n + 1)))
+            dist = 0.0 if lo <= target <= hi else min(abs(lo - target), abs(hi - target))
+            assert dist <= slack + 1e-9, (r.metric, r.interval_ms, name)
 
 
 def _send_batches(points, span=59000):
