@@ -31,9 +31,16 @@ def normalize_points(samples: DataFrame) -> DataFrame:
 
 
 def latest_points(samples: DataFrame, cluster_by: Sequence[str] | None = None,
-                  keep: Sequence[str] = ("value", "ingest_ms", "seq")) -> DataFrame:
+                  keep: Sequence[str] = ("value", "ingest_ms", "seq"),
+                  first_ingest: bool = False) -> DataFrame:
     """One row per (series, ts_ms): the write with the largest ``seq`` wins.
 
+    ``keep`` names the columns to carry from the winning write; each is its
+    own fixed-width ``max_by`` so Spark can hash-aggregate (a struct payload
+    would force a sort-based aggregate) and the scan reads only what is
+    kept.  ``first_ingest`` adds ``first_ingest_ms``, the earliest receive
+    time over every write of the point.
+
     ``cluster_by`` names extra columns (usually a time bucket) to hash
     partition on together with the series key before deduplicating.  A later
     aggregation grouped by series and that bucket then needs no second
@@ -46,10 +53,10 @@ def latest_points(samples: DataFrame, cluster_by: Sequence[str] | None = None,
     if cluster_by:
         df = df.repartition(*SERIES, *cluster_by)
         keys += list(cluster_by)
-    payload = F.struct(*[F.col(c) for c in keep])
-    return (df.groupBy(*keys)
-            .agg(F.max_by(payload, F.col("seq")).alias("_w"))
-            .select(*keys, *[F.col("_w." + c).alias(c) for c in keep]))
+    aggs = [(F.max("seq") if c == "seq" else F.max_by(c, "seq")).alias(c) for c in keep]
+    if first_ingest:
+        aggs.append(F.min("ingest_ms").alias("first_ingest_ms"))
+    return df.groupBy(*keys).agg(*aggs)
 
 
 def clean_points(samples: DataFrame, cluster_by: Sequence[str] | None = None) -> DataFrame:
@@ -107,27 +114,19 @@ def points_map(ts: str = "ts_ms", value: str = "value") -> Column:
     return F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col(ts), F.col(value)))))
 
 
-def merge_series(points: DataFrame, keys: Sequence[str] = SERIES,
-                 ingest_from: DataFrame | None = None) -> DataFrame:
+def merge_series(points: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One record per series: the point map, first point time and earliest receive time.
 
-    ``points`` must already hold one row per (series, ts_ms).  When
-    ``ingest_from`` is given, the earliest receive time is taken over those
-    rows instead (for example every stored write, not only the winners).
+    ``points`` must already hold one row per (series, ts_ms).  The earliest
+    receive time is taken from ``first_ingest_ms`` when present (every write
+    of the point), else from the winning writes' ``ingest_ms``.
     """
-    agg = points.groupBy(*keys).agg(
+    ingest = "first_ingest_ms" if "first_ingest_ms" in points.columns else "ingest_ms"
+    return points.groupBy(*keys).agg(
         F.min("ts_ms").alias("start_ms"),
-        F.min("ingest_ms").alias("ingest_ms"),
+        F.min(ingest).alias("ingest_ms"),
         F.count(F.lit(1)).alias("n"),
         points_map().alias("points"))
-    if ingest_from is not None:
-        first_ingest = ingest_from.groupBy(*keys).agg(F.min("ingest_ms").alias("_first_ingest"))
-        cond = [agg[k].eqNullSafe(first_ingest[k]) for k in keys]
-        agg = (agg.join(first_ingest, cond, "left")
-               .select(*[agg[k] for k in keys], agg["start_ms"],
-                       F.coalesce(first_ingest["_first_ingest"], agg["ingest_ms"]).alias("ingest_ms"),
-                       agg["n"], agg["points"]))
-    return agg
 
 
 def unpack_series(records: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

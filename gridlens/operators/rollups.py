@@ -28,11 +28,11 @@ DEFAULT_DELAY_MS = 120_000
 
 
 def sliced_points(samples: DataFrame, width_ms: int = SLICE_MS, origin_ms: int = 0,
-                  normalized: bool = False) -> DataFrame:
+                  normalized: bool = False, keep=("value",)) -> DataFrame:
     """Clean points with their ``slice_ms``, clustered by (series, slice)."""
     df = samples if normalized else normalize_points(samples)
     df = df.withColumn("slice_ms", bucket_start("ts_ms", width_ms, origin_ms))
-    return latest_points(df, cluster_by=["slice_ms"])
+    return latest_points(df, cluster_by=["slice_ms"], keep=keep)
 
 
 def host_slice_values(points: DataFrame, mean: str = "true") -> DataFrame:
@@ -87,7 +87,7 @@ def host_hourly(samples: DataFrame, normalized: bool = False) -> DataFrame:
     """Per series and hour: mean of minute means, max, min, point count and minute detail."""
     df = samples if normalized else normalize_points(samples)
     df = df.withColumn("hour_ms", bucket_start("ts_ms", HOUR_MS))
-    pts = latest_points(df, cluster_by=["hour_ms"])
+    pts = latest_points(df, cluster_by=["hour_ms"], keep=("value",))
     minutes = minute_stats(pts, extra_keys=["hour_ms"])
     detail = F.struct("minute_ms", "avg", "max", "min", "n")
     return (minutes.groupBy(*SERIES, "hour_ms")

@@ -55,7 +55,7 @@ def minute_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series and minute: avg, max, min and number of points."""
     df = M.normalize_points(_points(spark, tables_dir)).withColumn(
         "minute_ms", bucket_start("ts_ms", R.MINUTE_MS))
-    pts = M.latest_points(df, cluster_by=["minute_ms"])
+    pts = M.latest_points(df, cluster_by=["minute_ms"], keep=("value",))
     return (pts.groupBy(*M.SERIES, "minute_ms")
             .agg(F.avg("value").alias("avg"), F.max("value").alias("max"),
                  F.min("value").alias("min"), F.count(F.lit(1)).alias("n")))
@@ -82,7 +82,7 @@ def late_samples(spark: SparkSession, tables_dir: str, width_ms: int = R.SLICE_M
 def slice_backfill(spark: SparkSession, tables_dir: str, width_ms: int = R.SLICE_MS,
                    origin_ms: int = 0, delay_ms: int = R.DEFAULT_DELAY_MS) -> DataFrame:
     """Slices touched by late points, recomputed from all points (late ones included)."""
-    pts = R.sliced_points(_points(spark, tables_dir), width_ms, origin_ms)
+    pts = R.sliced_points(_points(spark, tables_dir), width_ms, origin_ms, keep=("value", "ingest_ms"))
     close = F.col("slice_ms") + F.lit(width_ms + delay_ms)
     affected = (pts.filter(F.col("ingest_ms") >= close)
                 .select(*M.CLUSTER_SERIES, "slice_ms").distinct())
@@ -112,10 +112,9 @@ def sender_buffer_batches(spark: SparkSession, tables_dir: str, span_ms: int = 5
 
 def series_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per series: point map, first point time and earliest receive time."""
-    raw = M.normalize_points(_points(spark, tables_dir))
-    pts = M.latest_points(raw)
-    return M.merge_series(pts, ingest_from=raw).select(
-        *M.SERIES, "start_ms", "ingest_ms", "n", "points")
+    pts = M.latest_points(M.normalize_points(_points(spark, tables_dir)), keep=("value",),
+                          first_ingest=True)
+    return M.merge_series(pts).select(*M.SERIES, "start_ms", "ingest_ms", "n", "points")
 
 
 def host_metric_read(spark: SparkSession, tables_dir: str,
@@ -224,14 +223,15 @@ def metric_name_filter(spark: SparkSession, tables_dir: str,
 
 def series_sample_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series: count, mean, sample variance, stddev, min and max of point values."""
-    return S.sample_stats(_clean(spark, tables_dir), M.SERIES)
+    pts = M.latest_points(M.normalize_points(_points(spark, tables_dir)), keep=("value",))
+    return S.sample_stats(pts, M.SERIES)
 
 
 def interval_stats(spark: SparkSession, tables_dir: str, width_ms: int = 3_600_000) -> DataFrame:
     """Per series and interval statistics with running totals; idle intervals repeat."""
     df = M.normalize_points(_points(spark, tables_dir)).withColumn(
         "interval_ms", bucket_start("ts_ms", width_ms))
-    pts = M.latest_points(df, cluster_by=["interval_ms"])
+    pts = M.latest_points(df, cluster_by=["interval_ms"], keep=("value",))
     return S.interval_stats(pts, M.SERIES, width_ms).select(
         *M.SERIES, "interval_ms", "n", "mean", "stddev", "min", "max", "total_n", "all_min", "all_max")
 
@@ -239,7 +239,7 @@ def interval_stats(spark: SparkSession, tables_dir: str, width_ms: int = 3_600_0
 def _quantile_points(spark, tables_dir, width_ms):
     df = M.normalize_points(_points(spark, tables_dir)).withColumn(
         "interval_ms", bucket_start("ts_ms", width_ms))
-    return M.latest_points(df, cluster_by=["interval_ms"])
+    return M.latest_points(df, cluster_by=["interval_ms"], keep=("value",))
 
 
 def interval_quantiles_exact(spark: SparkSession, tables_dir: str,

@@ -116,7 +116,7 @@ def cluster_slices_stream(spark: SparkSession, source_dir: str, store_dir: str,
         touched = pts.select(*keys).distinct()
         days = ST.with_day(touched, "slice_ms").select("day").distinct()
         stored = R.restrict_to(_stored_for(spark, points_path, days), touched, keys).drop("day")
-        clean = M.latest_points(stored, cluster_by=["slice_ms"])
+        clean = M.latest_points(stored, cluster_by=["slice_ms"], keep=("value",))
         slices = R.cluster_slices(R.host_slice_values(clean)).select(
             *M.CLUSTER_SERIES, "slice_ms", "sum", "hosts", "max", "min", "value")
         ST.upsert_by_day(spark, slices, slices_path, keys, "slice_ms")
@@ -176,7 +176,7 @@ def interval_stats_stream(spark: SparkSession, source_dir: str, store_dir: str,
         touched = pts.select(*keys).distinct()
         days = ST.with_day(touched, "interval_ms").select("day").distinct()
         stored = _stored_for(spark, points_path, days).join(touched, keys, "left_semi").drop("day")
-        clean = M.latest_points(stored, cluster_by=["interval_ms"])
+        clean = M.latest_points(stored, cluster_by=["interval_ms"], keep=("value",))
         stats = interval_moments(clean)
         ST.upsert_by_day(spark, stats, f"{store_dir}/stats", keys, "interval_ms")
         pts.unpersist()
