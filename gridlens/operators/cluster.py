@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.operators.history import queue_prefixes
-from gridlens.operators.ordered import with_neighbour
+from gridlens.operators.ordered import carry_last, with_neighbour
 
 NODE_STATES = ["RUNNING", "UNHEALTHY", "LOST", "DECOMMISSIONED", "REBOOTED"]
 DEFAULT_RACK = "/default-rack"
@@ -76,18 +76,20 @@ def silences(heartbeats: DataFrame, now_ms: int | None, expiry_ms: int) -> DataF
 def state_intervals(heartbeats: DataFrame) -> DataFrame:
     """Runs of consecutive reports in the same state per node (gaps and islands).
 
-    Reports per node are bounded by the reporting interval, so the per-node
-    ranking windows stay small.
+    A report starts a run when its state differs from the node's previous
+    report; every report is tagged with the start of its run by a carried
+    scan; runs are then a plain aggregate.  The lookups are bucketed by day,
+    so a node with a very long history is not sorted in one task.
     """
     df = heartbeats.select("node_id", "ts_ms", "state").dropDuplicates(["node_id", "ts_ms"])
-    w = Window.partitionBy("node_id").orderBy("ts_ms")
-    ws = Window.partitionBy("node_id", "state").orderBy("ts_ms")
-    runs = df.withColumn("_run", F.row_number().over(w) - F.row_number().over(ws))
-    per = runs.groupBy("node_id", "state", "_run").agg(
-        F.min("ts_ms").alias("from_ms"), F.count(F.lit(1)).alias("reports"))
-    wn = Window.partitionBy("node_id").orderBy("from_ms")
-    return per.withColumn("to_ms", F.lead("from_ms").over(wn)).select(
-        "node_id", "state", "from_ms", "to_ms", "reports")
+    df = with_neighbour(df, ["node_id"], ["ts_ms"], ["state"], "ts_ms")
+    starts = F.col("prev_state").isNull() | (F.col("prev_state") != F.col("state"))
+    df = df.withColumn("_start", F.when(starts, F.col("ts_ms")))
+    df = carry_last(df, ["node_id"], ["ts_ms"], "_start", "from_ms", "ts_ms")
+    runs = df.groupBy("node_id", "from_ms").agg(F.first("state").alias("state"),
+                                                 F.count(F.lit(1)).alias("reports"))
+    nxt = with_neighbour(runs, ["node_id"], ["from_ms"], ["from_ms"], "from_ms", direction="next")
+    return nxt.select("node_id", "state", "from_ms", F.col("next_from_ms").alias("to_ms"), "reports")
 
 
 def explode_queues(df: DataFrame, queue_col: str = "queue") -> DataFrame:

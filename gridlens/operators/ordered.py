@@ -48,3 +48,54 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for c in cols:
         u = u.withColumn(prefix + c, fn(F.col(c)).over(w))
     return u.filter(F.col("_real")).drop("_b", "_real")
+
+
+def _bucketed(df: DataFrame, ts_col: str, bucket_ms: int) -> DataFrame:
+    return df.withColumn("_b", bucket_start(ts_col, bucket_ms)).withColumn("_real", F.lit(True))
+
+
+def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], value_col: str,
+               out_col: str, ts_col: str, bucket_ms: int = DAY_MS) -> DataFrame:
+    """``out_col`` = the last non-null ``value_col`` at or before each row of its key.
+
+    Rows are windowed per (key, time bucket).  Each bucket's last non-null
+    value goes into a small per-(key, bucket) table; a window over that
+    table gives each bucket the value carried in from earlier buckets, which
+    enters the bucket as a marker row ahead of its real rows.
+    """
+    assert order[0] == ts_col
+    base = _bucketed(df, ts_col, bucket_ms)
+    ordering = F.when(F.col(value_col).isNotNull(), F.struct(*[F.col(c) for c in order]))
+    per = base.groupBy(*keys, "_b").agg(F.max_by(value_col, ordering).alias("_last"))
+    wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    markers = (per.withColumn("_carry", F.last("_last", ignorenulls=True).over(wb))
+               .filter(F.col("_carry").isNotNull())
+               .select(*keys, "_b", F.col("_carry").alias(value_col),
+                       (F.col("_b") - 1).alias(ts_col), F.lit(False).alias("_real")))
+    u = base.unionByName(markers, allowMissingColumns=True)
+    w = (Window.partitionBy(*keys, "_b").orderBy(*[F.col(c) for c in order])
+         .rowsBetween(Window.unboundedPreceding, 0))
+    u = u.withColumn(out_col, F.last(value_col, ignorenulls=True).over(w))
+    return u.filter(F.col("_real")).drop("_b", "_real")
+
+
+def carry_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value_col: str,
+              out_col: str, ts_col: str, bucket_ms: int = DAY_MS) -> DataFrame:
+    """``out_col`` = running sum of ``value_col`` (nulls as 0) up to and including each row.
+
+    As ``carry_last``: per-bucket totals form a small table whose prefix
+    sums enter each bucket as a marker row, so no key is summed in one task.
+    """
+    assert order[0] == ts_col
+    base = _bucketed(df, ts_col, bucket_ms)
+    per = base.groupBy(*keys, "_b").agg(F.sum(F.coalesce(F.col(value_col), F.lit(0.0))).alias("_tot"))
+    wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    markers = (per.withColumn("_carry", F.sum("_tot").over(wb))
+               .filter(F.col("_carry").isNotNull())
+               .select(*keys, "_b", F.col("_carry").alias(value_col),
+                       (F.col("_b") - 1).alias(ts_col), F.lit(False).alias("_real")))
+    u = base.unionByName(markers, allowMissingColumns=True)
+    w = (Window.partitionBy(*keys, "_b").orderBy(*[F.col(c) for c in order])
+         .rowsBetween(Window.unboundedPreceding, 0))
+    u = u.withColumn(out_col, F.sum(F.coalesce(F.col(value_col), F.lit(0.0))).over(w))
+    return u.filter(F.col("_real")).drop("_b", "_real")

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions import bucket_start
+from gridlens.operators.ordered import carry_last, carry_sum
 
 SOURCE = ["hostname", "context", "record", "tags"]
 
@@ -33,17 +34,22 @@ def _order():
 def running_values(tagged: DataFrame) -> DataFrame:
     """Running value per (source, metric): counters add, gauges set (and restart the sum).
 
-    A running count of gauge entries splits each metric's history into
-    segments; within a segment the value is the running sum of the entries
-    (a segment starts with its gauge).  Before the first gauge it starts at 0.
+    With C the running sum of counter increments, the value after an entry
+    is ``g - C(g) + C(entry)`` for the latest gauge ``g`` at or before it
+    (0 before any gauge).  Both the running sum and the carried gauge offset
+    are bucketed scans, so a hot source is not sorted in one task.
     """
     e = entries(tagged)
     key = SOURCE + ["metric"]
-    w = Window.partitionBy(*key).orderBy(*_order()).rowsBetween(Window.unboundedPreceding, 0)
-    e = e.withColumn("_seg", F.sum(F.when(F.col("kind") == "gauge", 1).otherwise(0)).over(w))
-    ws = Window.partitionBy(*key, "_seg").orderBy(*_order()).rowsBetween(Window.unboundedPreceding, 0)
-    return e.withColumn("running_value", F.sum("value").over(ws)).select(
-        "record_id", "metric", "kind", "running_value")
+    order = ["ts_ms", "record_id", "pos"]
+    is_gauge = F.col("kind") == "gauge"
+    e = e.withColumn("_inc", F.when(is_gauge, F.lit(0.0)).otherwise(F.col("value")))
+    e = carry_sum(e, key, order, "_inc", "_c", "ts_ms")
+    e = e.withColumn("_offset", F.when(is_gauge, F.col("value") - F.col("_c")))
+    e = carry_last(e, key, order, "_offset", "_last_offset", "ts_ms")
+    running = F.when(is_gauge, F.col("value")).otherwise(
+        F.coalesce(F.col("_last_offset"), F.lit(0.0)) + F.col("_c"))
+    return e.select("record_id", "metric", "kind", running.alias("running_value"))
 
 
 def changed_only(tagged: DataFrame, width_ms: int) -> DataFrame:
@@ -89,11 +95,8 @@ def densify(tagged: DataFrame) -> DataFrame:
     own = e.groupBy("record_id", "metric").agg(F.max_by("value", "pos").alias("_own"),
                                                F.lit(True).alias("_has"))
     filled = grid.join(own, ["record_id", "metric"], "left")
-    w = (Window.partitionBy(*SOURCE, "metric").orderBy("ts_ms", "record_id")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    return (filled.withColumn("value", F.last("_own", ignorenulls=True).over(w))
-            .select("record_id", "metric", "value",
-                    F.col("_has").isNull().alias("carried")))
+    filled = carry_last(filled, SOURCE + ["metric"], ["ts_ms", "record_id"], "_own", "value", "ts_ms")
+    return filled.select("record_id", "metric", "value", F.col("_has").isNull().alias("carried"))
 
 
 def drop_series(tagged: DataFrame, tags: Sequence[tuple[str, str | None]]) -> DataFrame:
