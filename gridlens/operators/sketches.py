@@ -84,15 +84,18 @@ def false_positive_bound(n: int, m: int, k: int) -> float:
 
 
 def counting_estimates(rows: DataFrame, keys: Sequence[str], m: int, k: int,
-                       cap: int | None = None) -> DataFrame:
+                       cap: int | None = None, delta_col: str | None = None) -> DataFrame:
     """Counting-filter estimate of each distinct key's row count (never below the truth).
 
-    Counters are a ``groupBy(position).count()`` over every row (a partial
-    aggregate); each key's estimate is the minimum of its ``k`` counters,
-    optionally saturated at ``cap``.
+    Counters are a ``groupBy(position)`` sum over every row (a partial
+    aggregate) of 1, or of ``delta_col`` when rows carry inserts (+n) and
+    deletes (-n); each key's estimate is the minimum of its ``k`` counters,
+    optionally saturated at ``cap``.  Keys whose net count is zero still get
+    a row (their estimate may then be above zero).
     """
-    counters = (rows.select(F.explode(positions(keys, m, k)).alias("_p"))
-                .groupBy("_p").agg(F.count(F.lit(1)).alias("_c")))
+    inc = F.col(delta_col) if delta_col else F.lit(1)
+    counters = (rows.select(F.explode(positions(keys, m, k)).alias("_p"), inc.alias("_d"))
+                .groupBy("_p").agg(F.sum("_d").cast("bigint").alias("_c")))
     if cap is not None:
         counters = counters.withColumn("_c", F.least(F.col("_c"), F.lit(cap)))
     distinct = rows.select(*keys).dropDuplicates(list(keys))

@@ -164,3 +164,11 @@ def test_flagship_fixture(spark):
                for r in cluster_slice_rollup(df, mean="halving").collect()}
     assert halving[0] == (8.75, 2, 5.0, 3.75, 4.375)
     assert not math.isnan(halving[15000][0])
+
+
+def test_counting_filter_deletes(spark):
+    """Inserts and deletes of made-up keys: estimates never fall below the net count."""
+    rows = [("a", 1)] * 5 + [("a", -2), ("b", 1), ("b", -1), ("c", 3)]
+    df = spark.createDataFrame(rows, "k string, d long")
+    est = {r.k: r.estimate for r in SK.counting_estimates(df, ["k"], 64, 4, delta_col="d").collect()}
+    assert est["a"] >= 3 and est["b"] >= 0 and est["c"] >= 3
