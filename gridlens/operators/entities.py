@@ -102,7 +102,8 @@ def resolve_valid_seqs(spark: SparkSession, meta: DataFrame, edges: DataFrame,
         newly = _cut(newly)
         if newly.isEmpty():
             break
-        valid = _cut(valid.unionByName(newly))
+        # A union of checkpointed pieces keeps lineage short without another write.
+        valid = valid.unionByName(newly)
         pending = _cut(pending.join(newly.select("seq"), "seq", "left_anti"))
     return valid
 

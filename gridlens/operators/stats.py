@@ -54,7 +54,7 @@ def interval_stats(points: DataFrame, keys: Sequence[str], width_ms: int,
 
 
 def interval_quantiles(points: DataFrame, keys: Sequence[str], bucket_col: str, width_ms: int,
-                       exact: bool = True, accuracy: int = 10000, exact_below: int = 2000) -> DataFrame:
+                       exact: bool = True, accuracy: int = 5000, exact_below: int = 2000) -> DataFrame:
     """p50, p75, p90, p95 and p99 per key and interval; empty intervals report zeros.
 
     Exact mode is the value at 1-based position ceil(q * n).
