@@ -30,27 +30,27 @@ def interval_stats(points: DataFrame, keys: Sequence[str], width_ms: int,
 
     Every interval between a key's first and last interval gets a row; an idle
     one has n = 0 and repeats the previous mean, stddev, min and max.
-    ``points`` must carry ``bucket_col``.  The per-interval aggregate is small
-    (one row per key and interval), so the running window over it is cheap.
+    ``points`` must carry ``bucket_col``.  One window over the per-interval
+    aggregate (a row per key and active interval) gives the running totals
+    and the next active interval; the idle intervals in between are exploded
+    from the row before them, so no grid has to be joined back.
     """
     v = F.col("value")
     per = (points.groupBy(*keys, bucket_col)
            .agg(F.count(v).alias("n"), F.avg(v).alias("mean"),
                 F.coalesce(F.stddev_samp(v), F.lit(0.0)).alias("stddev"),
                 F.min(v).alias("min"), F.max(v).alias("max")))
-    span = per.groupBy(*keys).agg(F.min(bucket_col).alias("_lo"), F.max(bucket_col).alias("_hi"))
-    grid = span.select(*keys, F.explode(F.sequence("_lo", "_hi", F.lit(width_ms).cast("bigint")))
-                       .alias(bucket_col))
-    full = (grid.unionByName(per, allowMissingColumns=True)
-            .groupBy(*keys, bucket_col)
-            .agg(*[F.max(c).alias(c) for c in ("n", "mean", "stddev", "min", "max")]))
-    w = Window.partitionBy(*keys).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, 0)
-    out = full.withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
-    for c in ("mean", "stddev", "min", "max"):
-        out = out.withColumn(c, F.last(c, ignorenulls=True).over(w))
-    return (out.withColumn("total_n", F.sum("n").over(w))
-            .withColumn("all_min", F.min("min").over(w))
-            .withColumn("all_max", F.max("max").over(w)))
+    w = Window.partitionBy(*keys).orderBy(bucket_col)
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    per = (per.withColumn("total_n", F.sum("n").over(running))
+           .withColumn("all_min", F.min("min").over(running))
+           .withColumn("all_max", F.max("max").over(running))
+           .withColumn("_next", F.lead(bucket_col).over(w)))
+    step = F.lit(width_ms).cast("bigint")
+    idle = (per.filter(F.col("_next") > F.col(bucket_col) + step)
+            .withColumn(bucket_col, F.explode(F.sequence(F.col(bucket_col) + step, F.col("_next") - step, step)))
+            .withColumn("n", F.lit(0).cast("bigint")))
+    return per.unionByName(idle).drop("_next")
 
 
 def interval_quantiles(points: DataFrame, keys: Sequence[str], bucket_col: str, width_ms: int,
@@ -85,11 +85,13 @@ def interval_quantiles(points: DataFrame, keys: Sequence[str], bucket_col: str,
             *[F.max(F.when(F.col("_r") == r, v)).alias("_x_" + name) for r, name in zip(near, QUANTILE_NAMES)])
         per = per.join(exact_small, group, "left").select(
             *group, "n", *[F.coalesce("_x_" + name, name).alias(name) for name in QUANTILE_NAMES])
-    span = per.groupBy(*keys).agg(F.min(bucket_col).alias("_lo"), F.max(bucket_col).alias("_hi"))
-    grid = span.select(*keys, F.explode(F.sequence("_lo", "_hi", F.lit(width_ms).cast("bigint")))
-                       .alias(bucket_col))
-    full = (grid.unionByName(per, allowMissingColumns=True)
-            .groupBy(*group)
-            .agg(*[F.max(c).alias(c) for c in ("n",) + QUANTILE_NAMES]))
-    return full.select(*group, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-                       *[F.coalesce(c, F.lit(0.0)).alias(c) for c in QUANTILE_NAMES])
+    # Empty intervals between a key's active ones report zeros.
+    step = F.lit(width_ms).cast("bigint")
+    nxt = F.lead(bucket_col).over(Window.partitionBy(*keys).orderBy(bucket_col))
+    per = per.withColumn("_next", nxt)
+    empty = (per.filter(F.col("_next") > F.col(bucket_col) + step)
+             .select(*keys, F.explode(F.sequence(F.col(bucket_col) + step, F.col("_next") - step, step))
+                     .alias(bucket_col),
+                     F.lit(0).cast("bigint").alias("n"), *[F.lit(0.0).alias(c) for c in QUANTILE_NAMES]))
+    return per.select(*group, F.col("n").cast("bigint").alias("n"),
+                      *[F.col(c).cast("double").alias(c) for c in QUANTILE_NAMES]).unionByName(empty)
