@@ -97,7 +97,7 @@ def test_tags(both):
 
 
 def test_fixture_puts(spark):
-    """The contract suite's put sequence (names and values are made up for the test)."""
+    """Placeholders, explicit and event starts and a rejected bare put (made-up names and values)."""
     rows = [
         (1, 1, "type_2", "id_2", None, [(789, "launch_event", []), (-123, "init_event", [])], [], [], []),
         (2, 2, "type_1", "id_1", 123, [(123, "start_event", [])], [("type_2", "id_2")], [("user", '"username"')], []),
