@@ -5,7 +5,8 @@
     python -m gridlens run host_metric_read --tables ... --out ... --param host=gw00 --param limit=100
 
 Results are written as Parquet (``--format text`` writes a single string
-column as lines).  ``--checkpoint-dir`` names the shared folder for jobs
+column as lines); an existing ``--out`` folder is an error unless
+``--overwrite`` is given.  ``--checkpoint-dir`` names the shared folder for jobs
 that cut lineage; it defaults to the session's ``spark.checkpoint.dir``.
 """
 
@@ -51,6 +52,7 @@ def main(argv=None) -> None:
     run.add_argument("--format", default="parquet", choices=["parquet", "text"])
     run.add_argument("--param", action="append", default=[], help="name=value (JSON values allowed)")
     run.add_argument("--checkpoint-dir")
+    run.add_argument("--overwrite", action="store_true", help="replace an existing --out folder")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.cmd == "list":
@@ -62,10 +64,11 @@ def main(argv=None) -> None:
     spark = build_session(checkpoint_dir=args.checkpoint_dir)
     params = dict(p.split("=", 1) for p in args.param)
     df = registry[args.job](spark, args.tables, **{k: _value(v) for k, v in params.items()})
+    mode = "overwrite" if args.overwrite else "errorifexists"
     if args.format == "text":
-        df.write.mode("overwrite").text(args.out)
+        df.write.mode(mode).text(args.out)
     else:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode(mode).parquet(args.out)
 
 
 if __name__ == "__main__":

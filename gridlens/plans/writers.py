@@ -2,8 +2,10 @@
 
 Each writer takes the folder of source tables and a destination folder.
 Upserts rewrite only the day partitions they touch, so rerunning a range
-replaces its rows instead of duplicating them.  Rewrites that drop rows
-(retention, expiry) write to a new folder and never delete their source.
+replaces its rows instead of duplicating them.  Full-table writes refuse an
+existing destination unless ``mode="overwrite"`` is passed on purpose.
+Rewrites that drop rows (retention, expiry) write to a new folder and never
+delete their source.
 """
 
 from __future__ import annotations
@@ -64,11 +66,11 @@ def backfill_slices(spark: SparkSession, tables_dir: str, store_dir: str,
     ST.overwrite_days(spark, slices, f"{store_dir}/slices", "slice_ms")
 
 
-def write_history(spark: SparkSession, tables_dir: str, store_dir: str) -> None:
+def write_history(spark: SparkSession, tables_dir: str, store_dir: str, mode: str = "errorifexists") -> None:
     """Write the paired apps, attempts and containers tables (missing times stay null)."""
-    HP.history_build(spark, tables_dir).write.mode("overwrite").parquet(f"{store_dir}/apps")
-    HP.attempt_history(spark, tables_dir).write.mode("overwrite").parquet(f"{store_dir}/attempts")
-    HP.container_history(spark, tables_dir).write.mode("overwrite").parquet(f"{store_dir}/containers")
+    HP.history_build(spark, tables_dir).write.mode(mode).parquet(f"{store_dir}/apps")
+    HP.attempt_history(spark, tables_dir).write.mode(mode).parquet(f"{store_dir}/attempts")
+    HP.container_history(spark, tables_dir).write.mode(mode).parquet(f"{store_dir}/containers")
 
 
 def retain_history(spark: SparkSession, store_dir: str, dst: str, n: int = 1000) -> None:
@@ -84,18 +86,21 @@ def retain_history(spark: SparkSession, store_dir: str, dst: str, n: int = 1000)
          .write.mode("errorifexists").parquet(f"{dst}/{table}"))
 
 
-def write_entity_store(spark: SparkSession, tables_dir: str, store_dir: str) -> None:
-    """Fold the put log and write entities, events, tags, relations and rejected puts."""
+def write_entity_store(spark: SparkSession, tables_dir: str, store_dir: str, mode: str = "errorifexists") -> None:
+    """Fold the put log and write entities, events, tags, relations and rejected puts.
+
+    Folding the same log again gives the same tables.
+    """
     st = E.build_store(spark, read_table(spark, tables_dir, "entity_puts"))
-    _write_store(st, store_dir)
+    _write_store(st, store_dir, mode)
 
 
-def _write_store(st: E.EntityStore, store_dir: str) -> None:
-    st.entities.write.mode("overwrite").parquet(f"{store_dir}/entities")
-    st.events.write.mode("overwrite").parquet(f"{store_dir}/entity_events")
-    st.tags.write.mode("overwrite").parquet(f"{store_dir}/entity_tags")
-    st.relations.write.mode("overwrite").parquet(f"{store_dir}/entity_relations")
-    st.rejects.write.mode("overwrite").parquet(f"{store_dir}/entity_rejects")
+def _write_store(st: E.EntityStore, store_dir: str, mode: str = "errorifexists") -> None:
+    st.entities.write.mode(mode).parquet(f"{store_dir}/entities")
+    st.events.write.mode(mode).parquet(f"{store_dir}/entity_events")
+    st.tags.write.mode(mode).parquet(f"{store_dir}/entity_tags")
+    st.relations.write.mode(mode).parquet(f"{store_dir}/entity_relations")
+    st.rejects.write.mode(mode).parquet(f"{store_dir}/entity_rejects")
 
 
 def expire_entity_store(spark: SparkSession, store_dir: str, dst: str, cutoff_ms: int) -> None:
@@ -110,10 +115,10 @@ def expire_entity_store(spark: SparkSession, store_dir: str, dst: str, cutoff_ms
     _write_store(E.expire(st, cutoff_ms), dst)
 
 
-def write_logs_table(spark: SparkSession, tables_dir: str, dst: str) -> DataFrame:
+def write_logs_table(spark: SparkSession, tables_dir: str, dst: str, mode: str = "errorifexists") -> DataFrame:
     """Write container logs partitioned by app_id; return the paths that are not container logs."""
     logs, others = LG.container_logs(read_table(spark, tables_dir, "log_files"))
-    logs.write.mode("overwrite").partitionBy("app_id").parquet(dst)
+    logs.write.mode(mode).partitionBy("app_id").parquet(dst)
     return others
 
 
@@ -127,19 +132,20 @@ def write_sorted_containers(spark: SparkSession, tables_dir: str, dst: str) -> N
      .write.mode("errorifexists").parquet(dst))
 
 
-def export_metric_json(spark: SparkSession, tables_dir: str, dst: str) -> None:
+def export_metric_json(spark: SparkSession, tables_dir: str, dst: str, mode: str = "errorifexists") -> None:
     """Write one metric envelope per series as text lines."""
-    ST.write_lines(IOP.metric_json_export(spark, tables_dir), dst)
+    ST.write_lines(IOP.metric_json_export(spark, tables_dir), dst, mode=mode)
 
 
-def export_point_series(spark: SparkSession, tables_dir: str, dst: str) -> None:
+def export_point_series(spark: SparkSession, tables_dir: str, dst: str, mode: str = "errorifexists") -> None:
     """Write per-metric point series documents as text lines (files only, no table)."""
-    ST.write_lines(IOP.point_series_export(spark, tables_dir).select(F.col("doc").alias("line")), dst)
+    ST.write_lines(IOP.point_series_export(spark, tables_dir).select(F.col("doc").alias("line")), dst,
+                   mode=mode)
 
 
-def export_metric_lines(spark: SparkSession, tables_dir: str, dst: str) -> None:
+def export_metric_lines(spark: SparkSession, tables_dir: str, dst: str, mode: str = "errorifexists") -> None:
     """Write daemon metrics records as plain metric text lines."""
-    ST.write_lines(TP.metric_lines_export(spark, tables_dir), dst)
+    ST.write_lines(TP.metric_lines_export(spark, tables_dir), dst, mode=mode)
 
 
 def expire_samples(spark: SparkSession, samples_dir: str, dst: str, now_ms: int,

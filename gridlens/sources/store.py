@@ -38,7 +38,7 @@ def upsert_by_day(spark: SparkSession, new_rows: DataFrame, path: str, keys: Seq
     ensure_checkpoint_dir(spark)
     new = with_day(new_rows, ts_col, day_col)
     if not _exists(spark, path):
-        new.write.mode("overwrite").partitionBy(day_col).parquet(path)
+        new.write.mode("errorifexists").partitionBy(day_col).parquet(path)
         return
     days = new.select(day_col).distinct()
     old = spark.read.parquet(path).join(days, day_col, "left_semi")
@@ -91,9 +91,9 @@ def expire_by_day(spark: SparkSession, path: str, ts_col: str, now_ms: int, ttl_
     retain(df, ts_col, now_ms, ttl_ms).write.mode("errorifexists").partitionBy(day_col).parquet(dst)
 
 
-def write_lines(lines: DataFrame, path: str, col: str = "line") -> None:
+def write_lines(lines: DataFrame, path: str, col: str = "line", mode: str = "errorifexists") -> None:
     """Write one text line per row."""
-    lines.select(col).write.mode("overwrite").text(path)
+    lines.select(col).write.mode(mode).text(path)
 
 
 SEQUENCE_CODEC = "org.apache.hadoop.io.compress.DefaultCodec"

@@ -59,6 +59,54 @@ def _stored_for(spark: SparkSession, path: str, days: DataFrame) -> DataFrame:
     return spark.read.parquet(path).join(days, "day", "left_semi").drop("batch")
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """Path of the newest committed snapshot ``base/v=<batch>[-<attempt>]``, or None."""
+    p, fs = _fs(spark, base)
+    if not fs.exists(p):
+        return None
+    best = None
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if not name.startswith("v=") or not fs.exists(st.getPath().suffix("/_SUCCESS")):
+            continue
+        batch, _, attempt = name[2:].partition("-")
+        key = (int(batch), int(attempt or 0))
+        if best is None or key > best[0]:
+            best = (key, f"{base}/{name}")
+    return None if best is None else best[1]
+
+
+def read_latest(spark: SparkSession, base: str) -> DataFrame | None:
+    """The newest committed snapshot of a versioned state table."""
+    path = latest_version(spark, base)
+    return None if path is None else spark.read.parquet(path)
+
+
+def write_version(spark: SparkSession, df: DataFrame, base: str, batch_id: int) -> None:
+    """Write a new snapshot for ``batch_id``; never touches existing snapshots.
+
+    A replayed batch whose snapshot already committed keeps it (the content
+    is the same); a snapshot left half-written by a failure is skipped and a
+    fresh attempt folder is used.
+    """
+    attempt = 0
+    while True:
+        name = f"{base}/v={batch_id:012d}" + (f"-{attempt}" if attempt else "")
+        p, fs = _fs(spark, name)
+        if not fs.exists(p):
+            df.write.mode("errorifexists").parquet(name)
+            return
+        if fs.exists(p.suffix("/_SUCCESS")):
+            return
+        attempt += 1
+
+
 # ----------------------------------------------------------------- metric ingest
 
 def ingest_posts_stream(spark: SparkSession, source_dir: str, samples_path: str, rejects_path: str,
@@ -198,7 +246,8 @@ def node_expiry_stream(spark: SparkSession, source_dir: str, store_dir: str, che
 
     Each micro-batch stores its reports, then recomputes the silences of the
     nodes it touched from all their stored reports and replaces those nodes'
-    alerts, so out-of-order reports still give the batch answer.
+    alerts in a new snapshot of ``store_dir/alerts`` (read it with
+    ``read_latest``), so out-of-order reports still give the batch answer.
     """
     ensure_checkpoint_dir(spark)
     reports_path, alerts_path = f"{store_dir}/reports", f"{store_dir}/alerts"
@@ -212,20 +261,18 @@ def node_expiry_stream(spark: SparkSession, source_dir: str, store_dir: str, che
         nodes = rows.select("node_id").distinct()
         stored = spark.read.parquet(reports_path).join(nodes, "node_id", "left_semi")
         alerts = silences(stored, None, expiry_ms)
-        replace_keys(spark, alerts, alerts_path, ["node_id"], nodes)
+        replace_keys(spark, alerts, alerts_path, ["node_id"], nodes, batch_id)
         rows.unpersist()
 
     return _start(file_stream(spark, source_dir, "node_heartbeats"), apply, checkpoint, "node_expiry")
 
 
-def replace_keys(spark: SparkSession, rows: DataFrame, path: str, keys, touched: DataFrame) -> None:
-    """Replace every stored row whose ``keys`` appear in ``touched`` with ``rows``."""
-    if ST._exists(spark, path):
-        old = spark.read.parquet(path).join(touched, list(keys), "left_anti")
-        merged = old.unionByName(rows).checkpoint(eager=True)
-    else:
-        merged = rows
-    merged.write.mode("overwrite").parquet(path)
+def replace_keys(spark: SparkSession, rows: DataFrame, path: str, keys, touched: DataFrame,
+                 batch_id: int) -> None:
+    """New snapshot: every row whose ``keys`` appear in ``touched`` replaced by ``rows``."""
+    old = read_latest(spark, path)
+    merged = rows if old is None else old.join(touched, list(keys), "left_anti").unionByName(rows)
+    write_version(spark, merged, path, batch_id)
 
 
 # ----------------------------------------------------------------- send buffer
@@ -307,8 +354,9 @@ def entity_store_stream(spark: SparkSession, source_dir: str, store_dir: str,
     Each micro-batch is folded against the stored entities (which exist
     before every put of the batch), so placeholder chains that cross batch
     boundaries resolve as in one fold over the whole log.  Tables under
-    ``store_dir``: ``puts`` (the log, by batch), ``entities``, ``events``,
-    ``tags``, ``relations`` and ``rejects``.
+    ``store_dir``: ``puts`` (the log, by batch), ``rejects`` (by batch), and
+    the versioned snapshots ``entities``, ``events``, ``tags`` and
+    ``relations`` (read them with ``read_latest``).
     """
     from gridlens.operators import entities as E
     from gridlens.functions import canonical_json
@@ -320,7 +368,7 @@ def entity_store_stream(spark: SparkSession, source_dir: str, store_dir: str,
             return
         (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{store_dir}/puts"))
-        existing = spark.read.parquet(ent_path).checkpoint(eager=True) if ST._exists(spark, ent_path) else None
+        existing = read_latest(spark, ent_path)
         st = E.build_store(spark, batch, existing)
         new_ents = st.entities.select(*E.ENTITY, "start_ms", "insert_ms", "owner", "source")
         if existing is not None:
@@ -330,14 +378,14 @@ def entity_store_stream(spark: SparkSession, source_dir: str, store_dir: str,
             ents = old.unionByName(new_ents)
         else:
             ents = new_ents
-        ents.checkpoint(eager=True).write.mode("overwrite").parquet(ent_path)
+        write_version(spark, ents, ent_path, batch_id)
         ev_keys = E.ENTITY + ["ts_ms", "event_type"]
-        replace_rows(spark, st.events, f"{store_dir}/events", ev_keys)
+        replace_rows(spark, st.events, f"{store_dir}/events", ev_keys, batch_id)
         tags_path = f"{store_dir}/tags"
         prim = st.tags.filter(F.col("kind") == "primary")
         other = st.tags.filter(F.col("kind") == "other")
-        if ST._exists(spark, tags_path):
-            old_tags = spark.read.parquet(tags_path)
+        old_tags = read_latest(spark, tags_path)
+        if old_tags is not None:
             old_prim = old_tags.filter(F.col("kind") == "primary").withColumn("_c", canonical_json("value_json"))
             prim = (prim.withColumn("_c", canonical_json("value_json"))
                     .join(old_prim.select(*E.ENTITY, "name", "_c"), E.ENTITY + ["name", "_c"], "left_anti")
@@ -346,23 +394,23 @@ def entity_store_stream(spark: SparkSession, source_dir: str, store_dir: str,
                 other.select(*E.ENTITY, "name"), E.ENTITY + ["name"], "left_anti")
             merged = (old_tags.filter(F.col("kind") == "primary").unionByName(prim)
                       .unionByName(kept_other).unionByName(other))
-            merged.checkpoint(eager=True).write.mode("overwrite").parquet(tags_path)
         else:
-            prim.unionByName(other).write.mode("overwrite").parquet(tags_path)
+            merged = prim.unionByName(other)
+        write_version(spark, merged, tags_path, batch_id)
         replace_rows(spark, st.relations, f"{store_dir}/relations",
-                     E.ENTITY + ["rel_type", "rel_id"])
+                     E.ENTITY + ["rel_type", "rel_id"], batch_id)
         (st.rejects.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{store_dir}/rejects"))
 
     return _start(file_stream(spark, source_dir, "entity_puts"), apply, checkpoint, "entity_store")
 
 
-def replace_rows(spark: SparkSession, rows: DataFrame, path: str, keys) -> None:
-    """Upsert ``rows`` into an unpartitioned table by ``keys`` (new rows win)."""
-    if ST._exists(spark, path):
-        old = spark.read.parquet(path)
-        cond = [old[k].eqNullSafe(rows[k]) for k in keys]
-        merged = old.join(rows.select(*keys), cond, "left_anti").unionByName(rows).checkpoint(eager=True)
-    else:
+def replace_rows(spark: SparkSession, rows: DataFrame, path: str, keys, batch_id: int) -> None:
+    """New snapshot of a versioned table with ``rows`` upserted by ``keys`` (new rows win)."""
+    old = read_latest(spark, path)
+    if old is None:
         merged = rows
-    merged.write.mode("overwrite").parquet(path)
+    else:
+        cond = [old[k].eqNullSafe(rows[k]) for k in keys]
+        merged = old.join(rows.select(*keys), cond, "left_anti").unionByName(rows)
+    write_version(spark, merged, path, batch_id)
