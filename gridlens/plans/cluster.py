@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions import app_number
+from gridlens.functions import app_number, bucket_start
 from gridlens.operators import cluster as C
 from gridlens.operators import history as H
 from gridlens.plans.history import APPS_CTE_SQL, CONTAINERS_CTE_SQL, apps, containers
@@ -146,6 +146,39 @@ def queue_resources(spark: SparkSession, tables_dir: str, now_ms: int = MID_SPAN
                    for c in ("allocated_containers", "allocated_mb", "allocated_vcores")])
 
 
+def queue_allocation_timeline(spark: SparkSession, tables_dir: str, width_ms: int = 3_600_000) -> DataFrame:
+    """Allocated containers, memory and cores per queue (and ancestors) at the end of every interval.
+
+    Each container adds its size when it starts and removes it when it
+    finishes; the signed deltas are summed per queue and interval (a partial
+    aggregate) and a running sum over the small per-queue interval table
+    gives the allocation.  Intervals run from each queue's first change to
+    its last; containers of unknown applications or queues are skipped.
+    """
+    a = apps(spark, tables_dir).filter(F.col("queue").isNotNull()).select("app_id", "queue")
+    c = containers(spark, tables_dir).filter(F.col("start_ms").isNotNull()).join(a, "app_id", "inner")
+    mem, cores = F.coalesce("memory_mb", F.lit(0)), F.coalesce("vcores", F.lit(0))
+    starts = c.select("queue", F.col("start_ms").alias("t"), F.lit(1).alias("dn"), mem.alias("dmb"),
+                      cores.alias("dvc"))
+    ends = c.filter(F.col("finish_ms").isNotNull()).select(
+        "queue", F.col("finish_ms").alias("t"), F.lit(-1).alias("dn"), (-mem).alias("dmb"), (-cores).alias("dvc"))
+    deltas = C.explode_queues(starts.unionByName(ends)).withColumn("interval_ms", bucket_start("t", width_ms))
+    per = deltas.groupBy(F.col("_queue").alias("queue"), "interval_ms").agg(
+        F.sum("dn").alias("dn"), F.sum("dmb").alias("dmb"), F.sum("dvc").alias("dvc"))
+    step = F.lit(width_ms).cast("bigint")
+    w = Window.partitionBy("queue").orderBy("interval_ms")
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    per = (per.withColumn("allocated_containers", F.sum("dn").over(run).cast("bigint"))
+           .withColumn("allocated_mb", F.sum("dmb").over(run).cast("bigint"))
+           .withColumn("allocated_vcores", F.sum("dvc").over(run).cast("bigint"))
+           .withColumn("_next", F.lead("interval_ms").over(w)))
+    cols = ["allocated_containers", "allocated_mb", "allocated_vcores"]
+    quiet = (per.filter(F.col("_next") > F.col("interval_ms") + step)
+             .select("queue", F.explode(F.sequence(F.col("interval_ms") + step, F.col("_next") - step, step))
+                     .alias("interval_ms"), *cols))
+    return per.select("queue", "interval_ms", *cols).unionByName(quiet)
+
+
 def running_age_histogram(spark: SparkSession, tables_dir: str, now_ms: int = MID_SPAN_MS,
                           cuts: Sequence[int] = AGE_CUTS) -> DataFrame:
     """Running applications per queue (and ancestors) bucketed by age in minutes, zeros kept."""
@@ -440,3 +473,20 @@ SELECT submitted AS apps_submitted, pending AS apps_pending, running AS apps_run
        containers, active_nodes, unhealthy_nodes, lost_nodes, decommissioned_nodes, rebooted_nodes
 FROM a, n
 """
+
+QUEUE_ALLOCATION_TIMELINE_SQL = APPS_CTE_SQL + "," + CONTAINERS_CTE_SQL + f""",
+c AS (SELECT c.*, a.queue FROM containers c JOIN apps a ON a.app_id = c.app_id
+      WHERE a.queue IS NOT NULL AND c.start_ms IS NOT NULL),
+d AS (SELECT queue, start_ms AS t, 1 AS dn, coalesce(memory_mb, 0) AS dmb, coalesce(vcores, 0) AS dvc FROM c
+      UNION ALL
+      SELECT queue, finish_ms, -1, -coalesce(memory_mb, 0), -coalesce(vcores, 0) FROM c WHERE finish_ms IS NOT NULL),
+x AS (SELECT unnest({_PREFIXES}) AS q, t - (((t % 3600000) + 3600000) % 3600000) AS i, dn, dmb, dvc FROM d),
+per AS (SELECT q, i, sum(dn) AS dn, sum(dmb) AS dmb, sum(dvc) AS dvc FROM x GROUP BY q, i),
+span AS (SELECT q, min(i) AS lo, max(i) AS hi FROM per GROUP BY q),
+grid AS (SELECT q, unnest(range(lo, hi + 1, 3600000)) AS i FROM span),
+g AS (SELECT grid.q, grid.i, coalesce(per.dn, 0) AS dn, coalesce(per.dmb, 0) AS dmb, coalesce(per.dvc, 0) AS dvc
+      FROM grid LEFT JOIN per ON per.q = grid.q AND per.i = grid.i)
+SELECT q AS queue, i AS interval_ms,
+       sum(dn) OVER w AS allocated_containers, sum(dmb) OVER w AS allocated_mb, sum(dvc) OVER w AS allocated_vcores
+FROM g WINDOW w AS (PARTITION BY q ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
