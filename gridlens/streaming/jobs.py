@@ -209,7 +209,11 @@ def hourly_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoi
 
 def interval_stats_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str,
                           width_ms: int = 60_000, delay_ms: int = R.DEFAULT_DELAY_MS) -> StreamingQuery:
-    """Per-metric statistics over tumbling intervals of on-time points (``store_dir/stats``)."""
+    """Per-metric statistics over tumbling intervals of on-time points.
+
+    ``store_dir/stats`` holds n, mean, stddev, min and max;
+    ``store_dir/quantiles`` the approximate p50..p99 of the same points.
+    """
     ensure_checkpoint_dir(spark)
     points_path = f"{store_dir}/points"
 
@@ -227,6 +231,9 @@ def interval_stats_stream(spark: SparkSession, source_dir: str, store_dir: str,
         clean = M.latest_points(stored, cluster_by=["interval_ms"], keep=("value",))
         stats = interval_moments(clean)
         ST.upsert_by_day(spark, stats, f"{store_dir}/stats", keys, "interval_ms")
+        quantiles = (S.interval_quantiles(clean, ["metric"], "interval_ms", width_ms, exact=False)
+                     .filter(F.col("n") > 0))
+        ST.upsert_by_day(spark, quantiles, f"{store_dir}/quantiles", keys, "interval_ms")
         pts.unpersist()
 
     return _start(file_stream(spark, source_dir, "metric_points"), apply, checkpoint, "interval_stats")
