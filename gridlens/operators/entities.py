@@ -18,8 +18,8 @@ equal a least fixed point that Spark computes in rounds: start from the puts
 that are valid on their own, find bare puts whose entity existed before
 them, add those, repeat.  The number of rounds is the length of the longest
 placeholder chain, and each round is a join of the still-pending bare puts
-against the earliest-existence table.  Lineage is cut each round with a
-reliable checkpoint.
+against the earliest-existence table.  Round results are cached, and
+every few rounds written as a reliable checkpoint to bound lineage.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,9 +70,26 @@ def _edges(puts: DataFrame) -> DataFrame:
             .filter(F.col("entity_type").isNotNull() & F.col("entity_id").isNotNull()))
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialize to the shared checkpoint folder so loop lineage stays short."""
-    return df.checkpoint(eager=True)
+class _Cutter:
+    """Materialize loop state: cached on most rounds, a reliable checkpoint every ``every``-th.
+
+    Placeholder chains are usually a few rounds deep, so writing every
+    intermediate result to the checkpoint folder would cost more than the
+    fold itself; caching keeps rounds cheap, and the periodic checkpoint
+    bounds lineage (and recomputation after a lost executor) for deep chains.
+    """
+
+    def __init__(self, every: int = 4):
+        self.every, self.n = every, 0
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        self.n += 1
+        if self.n % self.every == 0:
+            return df.checkpoint(eager=True)
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+_cut = _Cutter()
 
 
 def resolve_valid_seqs(spark: SparkSession, meta: DataFrame, edges: DataFrame,
