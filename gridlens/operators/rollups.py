@@ -145,46 +145,70 @@ def suppress_small_changes(points: DataFrame, thresholds: Mapping[str, float]) -
 BATCH_POINT_SCHEMA = T.StructType([
     T.StructField("metric", T.StringType()), T.StructField("host", T.StringType()),
     T.StructField("app_id", T.StringType()), T.StructField("instance_id", T.StringType()),
-    T.StructField("first_ts_ms", T.LongType()), T.StructField("last_ts_ms", T.LongType()),
-    T.StructField("n", T.LongType()), T.StructField("ts_ms", T.LongType()),
-    T.StructField("value", T.DoubleType()),
+    T.StructField("first_ts_ms", T.LongType()), T.StructField("ts_ms", T.LongType()),
+    T.StructField("value", T.DoubleType()), T.StructField("is_close", T.BooleanType()),
 ])
 
 
 def send_batches(points: DataFrame, span_ms: int = 59_000) -> DataFrame:
     """Group each series' points into send batches that close ``span_ms`` after opening.
 
-    Batch boundaries depend on the previous batch, so each series is walked
-    in time order inside ``applyInPandas`` (a vectorised search per batch);
-    Python only tags points with their batch, and Spark builds the point maps.
+    A batch opens at a point and closes, inclusive, at the first point at
+    least ``span_ms`` later; the next point opens the next batch.  Points
+    are hash-partitioned by series and sorted, then each partition is walked
+    once with ``mapInPandas``: the only state carried from point to point
+    (and across Arrow batches) is the series and the open batch's start, so
+    memory stays constant however long a series is, and there is one Python
+    call per Arrow batch rather than per series.  Every point leaves tagged
+    with its batch start; Spark then builds the batches and drops the ones
+    that never closed.
     """
     import numpy as np
     import pandas as pd
 
     cols = [f.name for f in BATCH_POINT_SCHEMA.fields]
-
-    def assign(pdf: pd.DataFrame) -> pd.DataFrame:
-        # A batch opens at point i and closes at the first point j with
-        # ts[j] >= ts[i] + span_ms (found by binary search); j + 1 opens the next.
-        pdf = pdf.sort_values("ts_ms", kind="stable")
-        ts = pdf["ts_ms"].to_numpy()
-        n = len(ts)
-        first = np.full(n, -1, dtype="int64")
-        last = np.zeros(n, dtype="int64")
-        size = np.zeros(n, dtype="int64")
-        i = 0
-        while i < n:
-            j = int(np.searchsorted(ts, ts[i] + span_ms, side="left"))
-            if j >= n:
-                break
-            first[i:j + 1] = ts[i]
-            last[i:j + 1] = ts[j]
-            size[i:j + 1] = j - i + 1
-            i = j + 1
-        pdf = pdf.assign(first_ts_ms=first, last_ts_ms=last, n=size)
-        return pdf[pdf["first_ts_ms"] >= 0][cols]
+    keys = list(SERIES)
+
+    def walk(batches):
+        cur_key, t0 = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            kf = pdf[keys].astype(object).where(pdf[keys].notna(), "\u0000")
+            change = (kf != kf.shift()).any(axis=1).to_numpy()
+            ts = pdf["ts_ms"].to_numpy(dtype="int64")
+            first = np.empty(len(ts), dtype="int64")
+            close = np.zeros(len(ts), dtype=bool)
+            starts = list(np.flatnonzero(change)) + [len(ts)]
+            if starts[0] != 0:
+                starts = [0] + starts
+            for a, b in zip(starts, starts[1:]):
+                key = tuple(kf.iloc[a])
+                if key != cur_key:
+                    cur_key, t0 = key, None
+                i = a
+                while i < b:
+                    if t0 is None:
+                        t0 = int(ts[i])
+                    j = a + int(np.searchsorted(ts[a:b], t0 + span_ms, side="left"))
+                    j = max(j, i)
+                    if j < b:
+                        first[i:j + 1] = t0
+                        close[j] = True
+                        t0 = None
+                        i = j + 1
+                    else:
+                        first[i:b] = t0
+                        i = b
+            out = pdf.assign(first_ts_ms=first, is_close=close)
+            yield out[cols]
 
     tagged = (points.select(*SERIES, "ts_ms", "value")
-              .groupBy(*SERIES).applyInPandas(assign, BATCH_POINT_SCHEMA))
-    return tagged.groupBy(*SERIES, "first_ts_ms", "last_ts_ms", "n").agg(
-        points_map().alias("points"))
+              .repartition(*SERIES)
+              .sortWithinPartitions(*SERIES, "ts_ms")
+              .mapInPandas(walk, BATCH_POINT_SCHEMA))
+    return (tagged.groupBy(*SERIES, "first_ts_ms")
+            .agg(F.max(F.when(F.col("is_close"), F.col("ts_ms"))).alias("last_ts_ms"),
+                 F.count(F.lit(1)).alias("n"), points_map().alias("points"))
+            .filter(F.col("last_ts_ms").isNotNull())
+            .select(*SERIES, "first_ts_ms", "last_ts_ms", "n", "points"))

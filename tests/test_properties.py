@@ -172,3 +172,18 @@ def test_counting_filter_deletes(spark):
     df = spark.createDataFrame(rows, "k string, d long")
     est = {r.k: r.estimate for r in SK.counting_estimates(df, ["k"], 64, 4, delta_col="d").collect()}
     assert est["a"] >= 3 and est["b"] >= 0 and est["c"] >= 3
+
+
+def test_send_batches_across_arrow_batches(spark, tables):
+    """Tiny Arrow batches split series across Python calls; the walk must carry its state."""
+    from gridlens.operators.rollups import send_batches
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        clean = M.clean_points(read_table(spark, tables, "metric_points"))
+        got = sorted(((r.metric, r.host, r.app_id, r.instance_id, r.first_ts_ms, r.last_ts_ms, r.n,
+                       tuple(sorted(r.points.items()))) for r in send_batches(clean).collect()), key=repr)
+    finally:
+        spark.conf.set(key, old)
+    assert got == _send_batches(clean.collect())
