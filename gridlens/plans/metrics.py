@@ -16,6 +16,7 @@ from gridlens.functions import bucket_start
 from gridlens.operators import metrics as M
 from gridlens.operators import rollups as R
 from gridlens.operators import stats as S
+from gridlens.operators.ordered import with_neighbour
 from gridlens.sources import read_table
 
 def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,6 +211,21 @@ def single_metric_read(spark: SparkSession, tables_dir: str, name: str = "cpu_us
                     F.col("_label.instance_id").alias("instance_id"), "start_ms", "points"))
 
 
+def series_gaps(spark: SparkSession, tables_dir: str, gap_ms: int = 300_000) -> DataFrame:
+    """Collection gaps: consecutive points of a series more than ``gap_ms`` apart.
+
+    One row per gap with the last point before it and the first after it.
+    The next-point lookup is bucketed by day, so a long series is not
+    sorted in one task.
+    """
+    pts = M.latest_points(M.normalize_points(_points(spark, tables_dir)), keep=("value",))
+    nxt = with_neighbour(pts.select(*M.SERIES, "ts_ms"), M.SERIES, ["ts_ms"], ["ts_ms"], "ts_ms",
+                         direction="next")
+    return (nxt.filter(F.col("next_ts_ms") - F.col("ts_ms") > F.lit(gap_ms))
+            .select(*M.SERIES, F.col("ts_ms").alias("gap_from_ms"), F.col("next_ts_ms").alias("gap_until_ms"),
+                    (F.col("next_ts_ms") - F.col("ts_ms")).alias("gap_ms")))
+
+
 # ----------------------------------------------------------------- filters
 
 def metric_name_filter(spark: SparkSession, tables_dir: str,
@@ -483,3 +499,10 @@ FROM pts p LEFT JOIN racks r ON r.host = p.host
 WHERE p.metric = 'cpu_user'
 GROUP BY ALL
 """
+
+SERIES_GAPS_SQL = _POINTS_SQL + """,
+n AS (SELECT metric, host, app_id, instance_id, ts_ms,
+             lead(ts_ms) OVER (PARTITION BY metric, host, app_id, instance_id ORDER BY ts_ms) AS nxt FROM pts)
+SELECT metric, host, app_id, instance_id, ts_ms AS gap_from_ms, nxt AS gap_until_ms, nxt - ts_ms AS gap_ms
+FROM n WHERE nxt - ts_ms > 300000
+"""
