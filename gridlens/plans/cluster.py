@@ -81,6 +81,25 @@ def node_usage(spark: SparkSession, tables_dir: str, now_ms: int = MID_SPAN_MS)
                     .alias("available_mb")))
 
 
+def rack_utilization(spark: SparkSession, tables_dir: str, now_ms: int = MID_SPAN_MS) -> DataFrame:
+    """Per rack at ``now_ms``: nodes, running nodes, memory and cores in use, and containers.
+
+    Built from each node's latest report at or before ``now_ms``; capacity
+    and use count only nodes whose latest state is RUNNING.
+    """
+    rep = C.latest_reports(_heartbeats(spark, tables_dir), now_ms)
+    running = F.col("state") == "RUNNING"
+
+    def run_sum(c):
+        return F.coalesce(F.sum(F.when(running, F.col(c))), F.lit(0)).cast("bigint")
+
+    return rep.groupBy("rack").agg(
+        F.count(F.lit(1)).alias("nodes"), F.count_if(running).alias("running_nodes"),
+        run_sum("mem_total_mb").alias("mem_total_mb"), run_sum("mem_used_mb").alias("mem_used_mb"),
+        run_sum("vcores_total").alias("vcores_total"), run_sum("vcores_used").alias("vcores_used"),
+        run_sum("num_containers").alias("containers"))
+
+
 # ----------------------------------------------------------------- queues
 
 def _app_queue_counts(a: DataFrame, now_ms: int) -> DataFrame:
@@ -490,3 +509,13 @@ SELECT q AS queue, i AS interval_ms,
        sum(dn) OVER w AS allocated_containers, sum(dmb) OVER w AS allocated_mb, sum(dvc) OVER w AS allocated_vcores
 FROM g WINDOW w AS (PARTITION BY q ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+RACK_UTILIZATION_SQL = "WITH " + _LATEST_SQL + """
+SELECT rack, count(*) AS nodes, count(*) FILTER (WHERE state = 'RUNNING') AS running_nodes,
+       coalesce(sum(mem_total_mb) FILTER (WHERE state = 'RUNNING'), 0) AS mem_total_mb,
+       coalesce(sum(mem_used_mb) FILTER (WHERE state = 'RUNNING'), 0) AS mem_used_mb,
+       coalesce(sum(vcores_total) FILTER (WHERE state = 'RUNNING'), 0) AS vcores_total,
+       coalesce(sum(vcores_used) FILTER (WHERE state = 'RUNNING'), 0) AS vcores_used,
+       coalesce(sum(num_containers) FILTER (WHERE state = 'RUNNING'), 0) AS containers
+FROM latest GROUP BY rack
+"""
