@@ -9,11 +9,13 @@ accounting and log summaries.
 
 Layout:
 
-* ``gridlens.sources``   readers and writers for the raw formats
+* ``gridlens.sources``   table schemas, raw-file readers, envelope parsing, table writers
 * ``gridlens.functions`` column expressions shared by operators
 * ``gridlens.operators`` ``DataFrame -> DataFrame`` building blocks
 * ``gridlens.streaming`` Structured Streaming jobs
-* ``gridlens.plans``     named jobs over a folder of Parquet tables
+* ``gridlens.plans``     named jobs over a folder of Parquet tables; ``plans.writers``
+  maintains stored tables
+* ``python -m gridlens`` lists and runs jobs from the command line
 """
 
 __version__ = "0.1.0"
