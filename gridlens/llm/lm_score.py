@@ -7,9 +7,9 @@ Trofimov's estimator), and the tree mixes the estimates of all depths by how
 well each would have coded the training texts.  A mark ends every text, so the
 probabilities of all texts add up to one.
 
-Contexts that hold under one in 2^17 of the training choices are left to their
-shorter parents.  That bounds the model whatever the size of the corpus, so it
-can be sent to every task.  A smoothed word model is scored beside it; its
+Contexts that come up less often than once in 2^19 training bytes are left to
+their shorter parents.  So each depth has at most 2^19 contexts whatever the
+size of the corpus, and the model can be sent to every task.  A smoothed word model is scored beside it; its
 counts cover the whole vocabulary and never leave the cluster.
 """
 
@@ -30,12 +30,12 @@ from pyspark.sql import functions as F
 from gridlens.llm.texts import ensure_checkpoint_dir, stored, table
 from gridlens.llm.toxicity import in_fold
 
-DEPTH = 4
-#: A context's node stays if it holds at least this share of all binary choices of its depth.
-MIN_SHARE = 2.0 ** -20
+DEPTH = 5
+#: Share of the training bytes that must follow a context for it to have a node.
+MIN_SHARE = 2.0 ** -19
 START, END = 0xFE, 0xFF  # bytes that UTF-8 never holds
 #: Bytes of text handled together in numpy.
-CHUNK = 1 << 22
+CHUNK = 1 << 23
 #: Words of one vocabulary part, and documents it may cover.
 PART_WORDS, PART_DOCS = 600_000, 32_000
 END_WORD = 0
@@ -64,11 +64,11 @@ def _chunks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_grams(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
         for a, b in _chunks(texts):
-            gram, n = np.unique(grams(texts[a:b]), return_counts=True)
+            gram, n = np.unique(grams(texts[a:b], depth), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], ["gram", "n"])
 
 
@@ -123,7 +123,7 @@ class ContextTree:
         """log10 probability of each text; grams seen lately are looked up instead of computed."""
         out = []
         for a, b in _chunks(texts):
-            gram = grams(texts[a:b])
+            gram = grams(texts[a:b], len(self.keys) - 1)
             slot = (gram * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(43)).astype(np.int64)
             new = np.unique(gram[self.known[slot] != gram])
             length = self.code_length(new)
@@ -140,41 +140,47 @@ class ContextTree:
 
 def learn_tree(texts: DataFrame, min_share: float = MIN_SHARE, depth: int = DEPTH) -> ContextTree:
     """Context tree of all rows of a column ``text``."""
-    level = stored(texts.select("text").mapInArrow(count_grams, "gram long, n long").groupBy("gram")
+    level = stored(texts.select("text").mapInArrow(lambda b: count_grams(b, depth), "gram long, n long").groupBy("gram")
                    .agg(F.sum("n").alias("n")), "grams")
-    least = max(1.0, (level.agg(F.sum("n")).first()[0] or 0) * 8 * min_share)
+    least = (level.agg(F.sum("n")).first()[0] or 0) * min_share
     estimate = F.arrow_udf(log_estimate, "double")
-    below, out = None, []
+    byte, context = F.col("gram").bitwiseAND(255), F.shiftrightunsigned("gram", 8)
+    shift = lambda by, a, b: F.call_function(by, a, b)
+    bits = F.transform(F.sequence(F.lit(0), F.lit(7)), lambda j: F.struct(
+        (shift("shiftleft", F.lit(1), j) + shift("shiftright", byte.cast("int"), 8 - j)).alias("before"),
+        shift("shiftright", byte.cast("int"), 7 - j).bitwiseAND(1).alias("bit")))
+    one = F.col("b.bit") * F.col("n")
+    longer, out = None, []
     for d in reversed(range(depth + 1)):
-        byte, context = F.col("gram").bitwiseAND(255), F.shiftrightunsigned("gram", 8)
-        bits = F.transform(F.sequence(F.lit(0), F.lit(7)), lambda j: F.struct(
-            (F.call_function("shiftleft", F.lit(1), j) + F.call_function("shiftright", byte.cast("int"), 8 - j)).alias("before"),
-            F.call_function("shiftright", byte.cast("int"), 7 - j).bitwiseAND(1).alias("bit")))
-        one = F.col("b.bit") * F.col("n")
-        nodes = (level.select(context.alias("context"), "n", F.explode(bits).alias("b"))
-                 .groupBy("context", F.col("b.before").alias("before"))
-                 .agg(F.sum(F.col("n") - one).alias("zeros"), F.sum(one).alias("ones"))
-                 .withColumn("own", estimate("zeros", "ones")))
-        if below is None:
-            nodes = nodes.withColumn("stop", F.lit(1.0)).withColumn("code", F.col("own"))
-        else:
-            longer = below.groupBy(F.col("context").bitwiseAND((1 << 8 * d) - 1).alias("context"), "before") \
-                .agg(F.sum("code").alias("longer"))
-            top = F.greatest("own", "longer")
-            both = top + F.log(F.exp(F.col("own") - top) + F.exp(F.col("longer") - top))
-            nodes = (nodes.join(longer, ["context", "before"]).withColumn("code", both - math.log(2))
-                     .withColumn("stop", F.exp(F.col("own") - both)))
-        below = stored(nodes, "context-nodes")
-        kept = below.filter(F.col("zeros") + F.col("ones") >= least)
-        rows = kept.select((F.shiftleft("context", 8) + F.col("before")).alias("key"),
-                           ((F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)).cast("float").alias("one"),
-                           F.col("stop").cast("float").alias("stop")).toArrow()
+        common = level.groupBy(context.alias("context")).agg(F.sum("n").alias("all")).filter(F.col("all") >= least)
+        nodes = (level.withColumn("context", context).join(common, "context")
+                 .select("context", "n", F.explode(bits).alias("b")).groupBy("context", F.col("b.before").alias("before"))
+                 .agg(F.sum(F.col("n") - one).alias("zeros"), F.sum(one).alias("ones")))
+        if longer is None:
+            nodes = nodes.withColumn("code", estimate("zeros", "ones")).withColumn("stop", F.lit(1.0))
+        else:  # choices in contexts without a node are coded together, as if in one more
+            rest = [F.col(c) - F.coalesce(F.col(f"below_{c}"), F.lit(0)) for c in ("zeros", "ones")]
+            nodes = (nodes.join(longer, ["context", "before"], "left")
+                     .withColumn("own", estimate("zeros", "ones"))
+                     .withColumn("split", F.coalesce("below_code", F.lit(0.0)) + estimate(*rest))
+                     .withColumn("top", F.greatest("own", "split"))
+                     .withColumn("both", F.col("top") + F.log(F.exp(F.col("own") - F.col("top"))
+                                                              + F.exp(F.col("split") - F.col("top"))))
+                     .select("context", "before", "zeros", "ones", (F.col("both") - math.log(2)).alias("code"),
+                             F.exp(F.col("own") - F.col("both")).alias("stop")))
+        nodes = stored(nodes, "context-nodes")
+        rows = nodes.select((F.shiftleft("context", 8) + F.col("before")).alias("key"),
+                            ((F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)).cast("float").alias("one"),
+                            F.col("stop").cast("float").alias("stop")).toArrow()
         key = rows.column("key").to_numpy().astype(np.uint64)
         order = np.argsort(key)
         out.append((key[order], rows.column("one").to_numpy()[order], rows.column("stop").to_numpy()[order]))
         if d:
-            shorter = F.shiftleft(context.bitwiseAND((1 << 8 * (d - 1)) - 1), 8) + byte
-            level = stored(level.groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n")), "grams")
+            parent = F.col("context").bitwiseAND((1 << 8 * (d - 1)) - 1)
+            longer = nodes.groupBy(parent.alias("context"), "before").agg(
+                *[F.sum(c).alias(f"below_{c}") for c in ("zeros", "ones", "code")])
+            level = stored(level.groupBy(F.col("gram").bitwiseAND((1 << 8 * d) - 1).alias("gram"))
+                           .agg(F.sum("n").alias("n")), "grams")
     return ContextTree(*map(list, zip(*reversed(out))))
 
 
