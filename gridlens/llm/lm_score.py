@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,11 @@ DEPTH = 5
 MIN_SHARE = 2.0 ** -19
 START, END = 0xFE, 0xFF  # bytes that UTF-8 never holds
 #: Bytes of text handled together in numpy.
-CHUNK = 1 << 23
+CHUNK = 1 << 22
+#: Distinct grams that a task adds up before it passes them on.
+MAX_GRAMS = 3_000_000
+#: Slots for the grams scored last.
+SLOT_BITS = 22
 #: Words of one vocabulary part, and documents it may cover.
 PART_WORDS, PART_DOCS = 600_000, 32_000
 END_WORD = 0
@@ -46,10 +50,11 @@ def grams(texts: list[bytes], depth: int = DEPTH) -> np.ndarray:
     """For every byte of the texts and their end marks: itself and the ``depth`` bytes before, as one number."""
     mark = bytes([START]) * depth
     raw = np.frombuffer(b"".join([mark + t + bytes([END]) for t in texts]), np.uint8)
-    codes = np.zeros(len(raw) - depth if len(raw) else 0, np.uint64)
+    codes = np.zeros(max(0, len(raw) - depth), np.uint64)
     for k in range(depth + 1):
-        codes = codes << np.uint64(8) | raw[k:len(raw) - depth + k]
-    return codes[codes & np.uint64(255) != START]
+        codes <<= np.uint64(8)
+        codes |= raw[k:len(raw) - depth + k]
+    return codes[raw[depth:] != START]
 
 
 def _chunks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
@@ -64,12 +69,30 @@ def _chunks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
+def _summed(gram: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams in order with the sums of their counts (1 each without counts)."""
+    if n is None:
+        gram.sort()
+        first = np.flatnonzero(np.diff(gram, prepend=~gram[:1]))
+        return gram[first], np.diff(first, append=len(gram))
+    order = np.argsort(gram)
+    gram = gram[order]
+    first = np.flatnonzero(np.diff(gram, prepend=~gram[:1]))
+    return gram[first], np.add.reduceat(n[order], first)
+
+
 def count_grams(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+    """Grams with their counts, summed over as many texts as fit a bounded table."""
+    gram, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for batch in batches:
         texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
         for a, b in _chunks(texts):
-            gram, n = np.unique(grams(texts[a:b], depth), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], ["gram", "n"])
+            more, m = _summed(grams(texts[a:b], depth))
+            gram, n = _summed(np.concatenate([gram, more]), np.concatenate([n, m]))
+            if len(gram) > MAX_GRAMS:
+                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], ["gram", "n"])
+                gram, n = gram[:0], n[:0]
+    yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], ["gram", "n"])
 
 
 def log_estimate(zeros: pa.Array, ones: pa.Array) -> pa.Array:
@@ -83,56 +106,83 @@ log_estimate.__annotations__ = {"zeros": pa.Array, "ones": pa.Array, "return": p
 
 
 @dataclass
-class ContextTree:
-    """Nodes of each depth: sorted keys (context and the choices before, in one number), estimate of a one,
-    and the weight of stopping here rather than at longer contexts."""
+class Level:
+    """Contexts of one length: the first choice of each, and for each choice the estimate of a one, the weight
+    of stopping here rather than at longer contexts, and where the next choice is (-1: never met)."""
+
+    contexts: np.ndarray
+    first: np.ndarray
+    one: np.ndarray
+    stop: np.ndarray
+    after: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> Level:
+        """From rows (key, one, stop); a key is a context and, in its last byte, 1 and the choices before."""
+        key = rows.column("key").to_numpy().astype(np.uint64)
+        order = np.argsort(key)
+        key, after = key[order], np.full((2, len(key)), -1, np.int32)
+        before, context = key & np.uint64(255), key & ~np.uint64(255)
+        for bit in (0, 1):
+            inner = np.flatnonzero(before < 128)
+            wanted = context[inner] | before[inner] * np.uint64(2) + np.uint64(bit)
+            at = np.minimum(np.searchsorted(key, wanted), max(0, len(key) - 1))
+            after[bit, inner] = np.where(key[at] == wanted, at, -1)
+        first = np.flatnonzero(before == 1).astype(np.int32)
+        return cls(key[first] >> np.uint64(8), first, rows.column("one").to_numpy()[order],
+                   rows.column("stop").to_numpy()[order], after)
 
-    keys: list[np.ndarray]
-    ones: list[np.ndarray]
-    stop: list[np.ndarray]
-    known: np.ndarray = field(default_factory=lambda: np.full(1 << 21, np.uint64(2**64 - 1)))
-    values: np.ndarray = field(default_factory=lambda: np.zeros(1 << 21))
 
-    def __getstate__(self) -> dict:
-        return {"keys": self.keys, "ones": self.ones, "stop": self.stop}
+class ContextTree:
+    """The levels of all context lengths from 0 on, and a table of the grams scored last."""
+
+    def __init__(self, levels: list[Level]):
+        self.levels = levels
+        self.known = np.full(1 << SLOT_BITS, ~np.uint64(0))
+        self.values = np.zeros(1 << SLOT_BITS, np.float32)
 
-    def __setstate__(self, state: dict) -> None:
-        self.__init__(**state)
+    def __reduce__(self) -> tuple:
+        return ContextTree, (self.levels,)
 
     def code_length(self, gram: np.ndarray) -> np.ndarray:
         """log10 probability of each gram's last byte after the others."""
-        byte, context = gram & np.uint64(255), gram >> np.uint64(8)
+        byte, context = (gram & np.uint64(255)).astype(np.uint8), gram >> np.uint64(8)
+        places = []
+        for length, level in enumerate(self.levels):
+            mine = context & np.uint64((1 << 8 * length) - 1)
+            at = np.minimum(np.searchsorted(level.contexts, mine), max(0, len(level.contexts) - 1))
+            places.append(np.where(level.contexts[at] == mine, level.first[at], -1) if len(level.contexts)
+                          else np.full(len(gram), -1))
         total = np.zeros(len(gram))
         for bit in range(8):
-            before = np.uint64(1 << bit) | byte >> np.uint64(8 - bit)
-            p = np.full(len(gram), np.nan)
-            for depth in reversed(range(len(self.keys))):
-                keys = self.keys[depth]
-                if not len(keys):
-                    continue
-                key = (context & np.uint64((1 << 8 * depth) - 1)) << np.uint64(8) | before
-                at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-                here, stop = self.ones[depth][at], self.stop[depth][at]
-                mixed = np.where(np.isnan(p), here, stop * here + (1 - stop) * p)
-                p = np.where(keys[at] == key, mixed, np.nan)
-            p = np.where(np.isnan(p), 0.5, p)
-            total += np.log10(np.where(byte >> np.uint64(7 - bit) & np.uint64(1), p, 1 - p))
+            choice = byte >> 7 - bit & 1
+            p = np.full(len(gram), 0.5, np.float32)
+            longer = np.zeros(len(gram), bool)
+            for length in reversed(range(len(self.levels))):
+                level, at = self.levels[length], places[length]
+                here = np.flatnonzero(at >= 0)
+                node = at[here]
+                stop = np.where(longer[here], level.stop[node], np.float32(1))
+                p[here] = stop * level.one[node] + (1 - stop) * p[here]
+                longer[here] = True
+                at[here] = level.after[choice[here], node]
+            total += np.log10(np.where(choice, p, 1 - p))
         return total
 
     def scores(self, texts: list[bytes]) -> list[float]:
         """log10 probability of each text; grams seen lately are looked up instead of computed."""
         out = []
         for a, b in _chunks(texts):
-            gram = grams(texts[a:b], len(self.keys) - 1)
-            slot = (gram * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(43)).astype(np.int64)
-            new = np.unique(gram[self.known[slot] != gram])
+            gram = grams(texts[a:b], len(self.levels) - 1)
+            slot = (gram * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+            new = _summed(gram[self.known[slot] != gram])[0]
             length = self.code_length(new)
-            at = (new * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(43)).astype(np.int64)
+            at = (new * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
             self.known[at], self.values[at] = new, length
             value = self.values[slot]
-            lost = np.flatnonzero(self.known[slot] != gram)  # two grams of one slot in the same chunk
-            value[lost] = length[np.searchsorted(new, gram[lost])] if len(lost) and np.isin(gram[lost], new).all() \
-                else self.code_length(gram[lost])
+            lost = np.flatnonzero(self.known[slot] != gram)  # displaced by another gram of the same chunk
+            again, back = np.unique(gram[lost], return_inverse=True)
+            value[lost] = self.code_length(again)[back]
             ends = np.cumsum([len(t) + 1 for t in texts[a:b]])
             out += np.add.reduceat(value, np.concatenate([[0], ends[:-1]])).tolist()
         return out
@@ -172,16 +222,14 @@ def learn_tree(texts: DataFrame, min_share: float = MIN_SHARE, depth: int = DEPT
         rows = nodes.select((F.shiftleft("context", 8) + F.col("before")).alias("key"),
                             ((F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)).cast("float").alias("one"),
                             F.col("stop").cast("float").alias("stop")).toArrow()
-        key = rows.column("key").to_numpy().astype(np.uint64)
-        order = np.argsort(key)
-        out.append((key[order], rows.column("one").to_numpy()[order], rows.column("stop").to_numpy()[order]))
+        out.append(Level.of(rows))
         if d:
             parent = F.col("context").bitwiseAND((1 << 8 * (d - 1)) - 1)
             longer = nodes.groupBy(parent.alias("context"), "before").agg(
                 *[F.sum(c).alias(f"below_{c}") for c in ("zeros", "ones", "code")])
             level = stored(level.groupBy(F.col("gram").bitwiseAND((1 << 8 * d) - 1).alias("gram"))
                            .agg(F.sum("n").alias("n")), "grams")
-    return ContextTree(*map(list, zip(*reversed(out))))
+    return ContextTree(out[::-1])
 
 
 class _Part:
