@@ -50,7 +50,11 @@ def canonical_json(value_json) -> Column:
     Text that is not valid JSON is compared as written.
     """
     v = _col(value_json)
-    return F.coalesce(F.to_json(F.try_parse_json(v)), F.concat(F.lit("\u0000raw:"), v))
+    parsed = F.try_parse_json(v)
+    number = F.when(v.rlike(r"^\s*-?\d[\d.eE+-]*\s*$"), F.try_variant_get(parsed, "$", "double"))
+    # Beyond 2^53 a double no longer tells whole numbers apart.
+    return F.coalesce(F.when(F.abs(number) < 2.0 ** 53, (number + 0.0).cast("string")), F.to_json(parsed),
+                      F.concat(F.lit("\u0000raw:"), v))
 
 
 def app_number(app_id) -> Column:
@@ -97,4 +101,4 @@ def glob_to_regex(pattern: str) -> str:
         else:
             out.append(re.escape(ch))
         i += 1
-    return "^(?:" + "".join(out) + ")$"
+    return r"(?s)\A(?:" + "".join(out) + r")\z"

@@ -93,7 +93,7 @@ _cut = _Cutter()
 
 
 def resolve_valid_seqs(spark: SparkSession, meta: DataFrame, edges: DataFrame,
-                       existing: DataFrame | None = None, max_rounds: int = 1000) -> DataFrame:
+                       existing: DataFrame | None = None) -> DataFrame:
     """Seqs of valid puts: the least fixed point of the store rules.
 
     ``existing`` holds keys of entities stored before every put in ``meta``.
@@ -108,7 +108,7 @@ def resolve_valid_seqs(spark: SparkSession, meta: DataFrame, edges: DataFrame,
         valid = _cut(valid.unionByName(pre))
         pending = pending.join(existing.select(*ENTITY), ENTITY, "left_anti")
     pending = _cut(pending)
-    for _ in range(max_rounds):
+    while True:  # every round but the last takes puts out of ``pending``
         named = edges.join(valid.select("seq"), "seq", "left_semi").select(*ENTITY, "seq")
         known = valid.unionByName(named)
         if before is not None:
@@ -126,8 +126,7 @@ def resolve_valid_seqs(spark: SparkSession, meta: DataFrame, edges: DataFrame,
     return valid
 
 
-def _resolve_starts(spark: SparkSession, creation: DataFrame, known: DataFrame | None = None,
-                    max_rounds: int = 1000) -> DataFrame:
+def _resolve_starts(spark: SparkSession, creation: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Give placeholders the start time of the entity whose put created them, along chains.
 
     ``known`` holds start times of entities stored earlier, which may name
@@ -137,9 +136,7 @@ def _resolve_starts(spark: SparkSession, creation: DataFrame, known: DataFrame |
                     .select(*ENTITY, "start_ms", "insert_ms", "source"))
     pending = _cut(creation.filter(F.col("source") == "relation")
                    .select(*ENTITY, "insert_ms", "source", "namer_type", "namer_id"))
-    for _ in range(max_rounds):
-        if pending.isEmpty():
-            break
+    while not pending.isEmpty():
         src = resolved.select(F.col("entity_type").alias("namer_type"),
                               F.col("entity_id").alias("namer_id"), "start_ms")
         if known is not None:
@@ -352,16 +349,12 @@ def matching_secondary(store: EntityStore, pairs: Sequence[tuple[str, str]]) ->
 
     A pair whose name the entity lacks is a mismatch.
     """
-    canon = [(n, _operand(v)) for n, v in pairs]
-    rows = [(i, n, v) for i, (n, v) in enumerate(canon)]
-    hit = None
-    for i, n, v in rows:
-        c = (F.col("name") == F.lit(n)) & (canonical_json(F.col("value_json")) == canonical_json(F.lit(v)))
-        hit = F.when(c, F.lit(i)) if hit is None else hit.when(c, F.lit(i))
-    matched = (store.tags.withColumn("_pair", hit).filter(F.col("_pair").isNotNull())
-               .groupBy(*ENTITY).agg(F.countDistinct("_pair").alias("_n"))
-               .filter(F.col("_n") == F.lit(len(rows))).select(*ENTITY))
-    return matched
+    value = canonical_json(F.col("value_json"))
+    hits = [F.coalesce((F.col("name") == n) & (value == canonical_json(F.lit(_operand(v)))), F.lit(False))
+            for n, v in pairs]
+    found = store.tags.filter(F.col("name").isin([n for n, _ in pairs])).groupBy(*ENTITY).agg(
+        F.array(*[F.bool_or(hit) for hit in hits]).alias("_hits"))
+    return found.filter(F.forall("_hits", lambda hit: hit)).select(*ENTITY)
 
 
 def _operand(value: str) -> str:

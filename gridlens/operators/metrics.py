@@ -23,7 +23,7 @@ CLUSTER_SERIES = ["metric", "app_id", "instance_id"]
 def normalize_points(samples: DataFrame) -> DataFrame:
     """Trim metric names, lower-case app ids and read ``''`` instances as null."""
     return (samples
-            .withColumn("metric", F.trim(F.col("metric")))
+            .withColumn("metric", F.btrim(F.col("metric"), F.lit(" \t\n\v\f\r")))
             .withColumn("app_id", F.lower(F.col("app_id")))
             .withColumn("instance_id",
                         F.when(F.col("instance_id") == "", F.lit(None).cast("string"))

@@ -117,24 +117,25 @@ def distinct_processes(procs: DataFrame) -> DataFrame:
     return procs.dropDuplicates(["host", "ts_ms", "pid"])
 
 
-def process_trees(spark: SparkSession, procs: DataFrame, max_depth: int = 64) -> DataFrame:
+def process_trees(spark: SparkSession, procs: DataFrame) -> DataFrame:
     """All descendants of each container launch process within each snapshot.
 
     A recursive walk down ``ppid`` links: level 0 holds the roots (processes
     with a container id); each level joins the previous one to its children
-    in the same snapshot.  Depth is bounded by ``max_depth``.
+    in the same snapshot, until no process is left.  A process has one parent,
+    so the only loop the walk can meet leads back to its root, where it ends.
     """
     ensure_checkpoint_dir(spark)
-    p = distinct_processes(procs).select("host", "ts_ms", "pid", "ppid", "container_id")
+    p = distinct_processes(procs).select("host", "ts_ms", "pid", "ppid", "container_id").checkpoint()
     level = p.filter(F.col("container_id").isNotNull()).select(
         "host", "ts_ms", F.col("pid").alias("root_pid"), "container_id", "pid",
         F.lit(0).alias("depth"))
     children = p.select("host", "ts_ms", F.col("pid").alias("_child"), F.col("ppid").alias("pid"))
     levels = [level]
-    for d in range(1, max_depth + 1):
-        nxt = (level.join(children, ["host", "ts_ms", "pid"], "inner")
+    while True:
+        nxt = (level.join(children, ["host", "ts_ms", "pid"], "inner").filter(F.col("_child") != F.col("root_pid"))
                .select("host", "ts_ms", "root_pid", "container_id", F.col("_child").alias("pid"),
-                       F.lit(d).alias("depth")))
+                       (F.col("depth") + 1).alias("depth")))
         nxt = nxt.checkpoint(eager=True)
         if nxt.isEmpty():
             break

@@ -144,8 +144,8 @@ def queue_app_counts(spark: SparkSession, tables_dir: str, now_ms: int = MID_SPA
     return out
 
 
-def _running_containers_by_queue(spark, tables_dir, now_ms) -> DataFrame:
-    a = apps(spark, tables_dir).filter(F.col("queue").isNotNull()).select("app_id", "queue", "user_name")
+def _running_containers(spark, tables_dir, now_ms) -> DataFrame:
+    a = apps(spark, tables_dir).select("app_id", "queue", "user_name")
     c = (containers(spark, tables_dir).filter(H.running_at(now_ms))
          .select("app_id", "memory_mb", "vcores"))
     return c.join(a, "app_id", "inner")
@@ -153,7 +153,7 @@ def _running_containers_by_queue(spark, tables_dir, now_ms) -> DataFrame:
 
 def queue_resources(spark: SparkSession, tables_dir: str, now_ms: int = MID_SPAN_MS) -> DataFrame:
     """Allocated containers, memory and cores per queue and its ancestors at ``now_ms``."""
-    run = C.explode_queues(_running_containers_by_queue(spark, tables_dir, now_ms))
+    run = C.explode_queues(_running_containers(spark, tables_dir, now_ms).filter(F.col("queue").isNotNull()))
     per = run.groupBy(F.col("_queue").alias("queue")).agg(
         F.count(F.lit(1)).alias("allocated_containers"),
         F.sum(F.coalesce("memory_mb", F.lit(0))).alias("allocated_mb"),
@@ -248,7 +248,7 @@ def queue_utilization(spark: SparkSession, tables_dir: str, now_ms: int = MID_SP
 
 def dominant_shares(spark: SparkSession, tables_dir: str, now_ms: int = MID_SPAN_MS) -> DataFrame:
     """Users ranked by dominant share (larger of memory and core share) of running containers."""
-    run = _running_containers_by_queue(spark, tables_dir, now_ms).filter(F.col("user_name").isNotNull())
+    run = _running_containers(spark, tables_dir, now_ms).filter(F.col("user_name").isNotNull())
     per = run.groupBy("user_name").agg(
         F.sum(F.coalesce("memory_mb", F.lit(0))).cast("bigint").alias("used_mb"),
         F.sum(F.coalesce("vcores", F.lit(0))).cast("bigint").alias("used_vcores"))
@@ -404,7 +404,7 @@ SELECT q, user_name, submitted, pending, running, completed, failed, killed FROM
 
 _RUNNING_CONTAINERS = """
 rc AS (SELECT c.memory_mb, c.vcores, a.queue, a.user_name FROM containers c JOIN apps a ON a.app_id = c.app_id
-       WHERE a.queue IS NOT NULL AND c.start_ms <= 1772496000000
+       WHERE c.start_ms <= 1772496000000
          AND (c.finish_ms IS NULL OR c.finish_ms > 1772496000000))
 """
 
