@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def pair_cells(rows: DataFrame, keys: list[str], row_id: str, limit: int) -> DataFrame:
+def pair_cells(rows: DataFrame, keys: list[str], row_id: str, limit: int | Column) -> DataFrame:
     """``rows`` with a column ``cell`` so that two rows of one key meet in some cell.
 
     Rows of different groups (column ``side``) meet in one cell only; those of
@@ -15,7 +15,7 @@ def pair_cells(rows: DataFrame, keys: list[str], row_id: str, limit: int) -> Dat
     ``rows`` is a stored table.  A key with up to ``limit`` rows is one cell.
     The rows of a more frequent key are dealt by hash into groups of about that
     size, and each two groups (or one alone) make a cell, so no task gets more than about
-    twice the limit.  Keys with a single row are left out.
+    twice the limit, which may depend on the key.  Keys with a single row are left out.
     """
     sizes = (rows.groupBy(*keys).count().filter("count > 1")
              .select(*keys, F.ceil(F.col("count") / limit).cast("int").alias("groups")))

@@ -28,8 +28,9 @@ from gridlens.llm.texts import ensure_checkpoint_dir, stored, table
 
 MIN_COSINE = 0.95
 BLOCKS = 4
-GROUP_ROWS = 4096
-TILE_ROWS = 512
+#: Components of all vectors in one group of a full slab; a task compares two groups at a time.
+GROUP_VALUES = 1 << 21
+TILE_ROWS = 256
 #: Pairs that are verified at a time.
 PAIRS = 100_000
 #: Room for rounding; candidates within it are decided by the exact comparison.
@@ -97,22 +98,26 @@ def compare(batches: Iterator[pa.RecordBatch], min_cosine: float, blocks: int) -
             cell = part.slice(start, end - start)
             rep, n, home, side = (cell.column(c).to_numpy() for c in ("rep", "n", "home", "side"))
             block, slab = cell.column("block")[0].as_py(), cell.column("slab")[0].as_py()
-            inner = len(np.unique(side)) == 1 and bool(cell.column("inner")[0].as_py())
+            # Rows are sorted by side: those of the first meet the others, or each other in an inner cell.
+            firsts = int(np.searchsorted(side, side[0], "right"))
+            inner = firsts == len(side) and bool(cell.column("inner")[0].as_py())
+            if len(side) == (1 if inner else firsts):
+                continue
             x = _unit(_matrix(cell.column("embedding")))
             edges, shares = _edges(x.shape[1], blocks), _shares(x.shape[1], blocks, min_cosine)
             turned = x @ rotation(x.shape[1])
             near = turned[:, edges[block]:edges[block + 1]].astype(np.float32)
             half = (near * near).sum(1) / 2
             links, labels = np.zeros(len(rep), np.int64), np.arange(len(rep))
-            for low in range(0, len(rep), TILE_ROWS):
-                high = min(low + TILE_ROWS, len(rep))
+            for low in range(0, firsts, TILE_ROWS):
+                high = min(low + TILE_ROWS, firsts)
+                others = low if inner else firsts
                 # |a - b|^2 <= share, written as a lower bound on the product a.b
-                products = near[low:high] @ near[low:].T
-                products -= half[low:]
+                products = near[low:high] @ near[others:].T
+                products -= half[others:]
                 left, right = np.nonzero(products >= (half[low:high] - np.float32(shares[block] / 2 + SLACK))[:, None])
-                left, right = left + low, right + low
+                left, right = left + low, right + others
                 keep = (left < right) & (np.minimum(home[left], home[right]) == slab)
-                keep &= inner | (side[left] != side[right])
                 left, right = left[keep], right[keep]
                 for k in range(0, len(left), PAIRS):
                     a, b = left[k:k + PAIRS], right[k:k + PAIRS]
@@ -130,7 +135,7 @@ def compare(batches: Iterator[pa.RecordBatch], min_cosine: float, blocks: int) -
 
 
 def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, blocks: int = BLOCKS,
-                 group_rows: int = GROUP_ROWS) -> DataFrame:
+                 group_values: int = GROUP_VALUES) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for rows (vec_id, embedding).
 
     Vectors that are null, empty, zero or hold null or non-finite values link
@@ -148,8 +153,8 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, blocks: int
     keyed = stored(reps.mapInArrow(lambda b: slabs(b, min_cosine, blocks),
                                    f"rep long, n long, embedding {kind}, size int, block int, slab int, home int"),
                    "vector-slabs")
-    cells = pair_cells(keyed, ["size", "block", "slab"], "rep", group_rows)
-    found = stored(cells.repartition("cell").sortWithinPartitions("cell")
+    cells = pair_cells(keyed, ["size", "block", "slab"], "rep", F.lit(group_values) / F.col("size"))
+    found = stored(cells.repartition("cell").sortWithinPartitions("cell", "side")
                    .mapInArrow(lambda b: compare(b, min_cosine, blocks), "a long, b long, links long"), "vector-links")
     groups = lowest_of_component(reps.select("rep", "n"), found.select("a", "b"), "rep", "rep")
     links = found.groupBy("a").agg(F.sum("links").alias("links"))
