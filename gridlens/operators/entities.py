@@ -81,33 +81,36 @@ class _Cutter:
 
     def __init__(self, every: int = 4):
         self.every, self.n = every, 0
+        self.cached: list[DataFrame] = []
 
     def __call__(self, df: DataFrame) -> DataFrame:
         self.n += 1
         if self.n % self.every == 0:
             return df.checkpoint(eager=True)
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.cached.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
 
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
+        self.cached.clear()
 
-_cut = _Cutter()
 
-
-def resolve_valid_seqs(spark: SparkSession, meta: DataFrame, edges: DataFrame,
+def resolve_valid_seqs(cut: _Cutter, meta: DataFrame, edges: DataFrame,
                        existing: DataFrame | None = None) -> DataFrame:
     """Seqs of valid puts: the least fixed point of the store rules.
 
     ``existing`` holds keys of entities stored before every put in ``meta``.
     """
-    ensure_checkpoint_dir(spark)
-    valid = _cut(meta.filter("self_ok").select("seq", *ENTITY))
+    valid = cut(meta.filter("self_ok").select("seq", *ENTITY))
     pending = meta.filter(~F.col("self_ok")).select("seq", *ENTITY)
     before = None
     if existing is not None:
         before = existing.select(*ENTITY, F.lit(-1).cast("bigint").alias("seq"))
         pre = pending.join(existing.select(*ENTITY), ENTITY, "left_semi")
-        valid = _cut(valid.unionByName(pre))
+        valid = cut(valid.unionByName(pre))
         pending = pending.join(existing.select(*ENTITY), ENTITY, "left_anti")
-    pending = _cut(pending)
+    pending = cut(pending)
     while True:  # every round but the last takes puts out of ``pending``
         named = edges.join(valid.select("seq"), "seq", "left_semi").select(*ENTITY, "seq")
         known = valid.unionByName(named)
@@ -117,24 +120,24 @@ def resolve_valid_seqs(spark: SparkSession, meta: DataFrame, edges: DataFrame,
                  .agg(F.min("seq").alias("first_seq")))
         newly = (pending.join(exist, ENTITY, "inner")
                  .filter(F.col("first_seq") < F.col("seq")).select("seq", *ENTITY))
-        newly = _cut(newly)
+        newly = cut(newly)
         if newly.isEmpty():
             break
         # A union of checkpointed pieces keeps lineage short without another write.
         valid = valid.unionByName(newly)
-        pending = _cut(pending.join(newly.select("seq"), "seq", "left_anti"))
+        pending = cut(pending.join(newly.select("seq"), "seq", "left_anti"))
     return valid
 
 
-def _resolve_starts(spark: SparkSession, creation: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def _resolve_starts(cut: _Cutter, creation: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Give placeholders the start time of the entity whose put created them, along chains.
 
     ``known`` holds start times of entities stored earlier, which may name
     new placeholders.
     """
-    resolved = _cut(creation.filter(F.col("source") != "relation")
+    resolved = cut(creation.filter(F.col("source") != "relation")
                     .select(*ENTITY, "start_ms", "insert_ms", "source"))
-    pending = _cut(creation.filter(F.col("source") == "relation")
+    pending = cut(creation.filter(F.col("source") == "relation")
                    .select(*ENTITY, "insert_ms", "source", "namer_type", "namer_id"))
     while not pending.isEmpty():
         src = resolved.select(F.col("entity_type").alias("namer_type"),
@@ -142,12 +145,12 @@ def _resolve_starts(spark: SparkSession, creation: DataFrame, known: DataFrame |
         if known is not None:
             src = src.unionByName(known.select(F.col("entity_type").alias("namer_type"),
                                                F.col("entity_id").alias("namer_id"), "start_ms"))
-        newly = _cut(pending.join(src, ["namer_type", "namer_id"], "inner")
+        newly = cut(pending.join(src, ["namer_type", "namer_id"], "inner")
                      .select(*ENTITY, "start_ms", "insert_ms", "source"))
         if newly.isEmpty():
             break
-        resolved = _cut(resolved.unionByName(newly))
-        pending = _cut(pending.join(newly.select(*ENTITY), ENTITY, "left_anti"))
+        resolved = cut(resolved.unionByName(newly))
+        pending = cut(pending.join(newly.select(*ENTITY), ENTITY, "left_anti"))
     return resolved
 
 
@@ -195,10 +198,11 @@ def build_store(spark: SparkSession, puts: DataFrame, existing: DataFrame | None
     all precede these), only the changes are returned: new entities, owners
     for earlier placeholders, and the events, tags and edges of these puts.
     """
-    meta = _cut(_put_meta(puts))
+    ensure_checkpoint_dir(spark)
+    cut = _Cutter()
+    meta = cut(_put_meta(puts))
     edges = _edges(puts)
-    valid = resolve_valid_seqs(spark, meta, edges, existing)
-    valid_seqs = valid.select("seq")
+    valid_seqs = resolve_valid_seqs(cut, meta, edges, existing).select("seq").checkpoint(eager=True)
     valid_meta = meta.join(valid_seqs, "seq", "left_semi")
     valid_edges = edges.join(valid_seqs, "seq", "left_semi")
 
@@ -225,11 +229,12 @@ def build_store(spark: SparkSession, puts: DataFrame, existing: DataFrame | None
         .alias("source"),
         F.when(~by_own, F.col("_n.namer_type")).alias("namer_type"),
         F.when(~by_own, F.col("_n.namer_id")).alias("namer_id"))
-    creation = _cut(creation)
-    starts = _resolve_starts(spark, creation,
+    creation = cut(creation)
+    starts = _resolve_starts(cut, creation,
                              None if existing is None else existing.select(*ENTITY, "start_ms"))
     entities = (starts.join(creation.select(*ENTITY, "owner"), ENTITY, "left")
-                .select(*ENTITY, "start_ms", "insert_ms", "owner", "source"))
+                .select(*ENTITY, "start_ms", "insert_ms", "owner", "source")).checkpoint(eager=True)
+    cut.release()
 
     valid_puts = puts.join(valid_seqs, "seq", "left_semi")
     relations = valid_edges.select(

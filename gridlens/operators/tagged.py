@@ -34,21 +34,19 @@ def _order():
 def running_values(tagged: DataFrame) -> DataFrame:
     """Running value per (source, metric): counters add, gauges set (and restart the sum).
 
-    With C the running sum of counter increments, the value after an entry
-    is ``g - C(g) + C(entry)`` for the latest gauge ``g`` at or before it
-    (0 before any gauge).  Both the running sum and the carried gauge offset
-    are bucketed scans, so a hot source is not sorted in one task.
+    Each gauge starts a new stretch of entries, and values are summed inside
+    their stretch only, so large totals of earlier stretches cost no digits.
+    Both the numbering of stretches and the sums are bucketed scans, so a hot
+    source is not sorted in one task.  A gauge without a value starts nothing.
     """
     e = entries(tagged)
     key = SOURCE + ["metric"]
     order = ["ts_ms", "record_id", "pos"]
     is_gauge = F.col("kind") == "gauge"
-    e = e.withColumn("_inc", F.when(is_gauge, F.lit(0.0)).otherwise(F.col("value")))
-    e = carry_sum(e, key, order, "_inc", "_c", "ts_ms")
-    e = e.withColumn("_offset", F.when(is_gauge, F.col("value") - F.col("_c")))
-    e = carry_last(e, key, order, "_offset", "_last_offset", "ts_ms")
-    running = F.when(is_gauge, F.col("value")).otherwise(
-        F.coalesce(F.col("_last_offset"), F.lit(0.0)) + F.col("_c"))
+    e = e.withColumn("_starts", F.when(is_gauge & F.col("value").isNotNull(), 1.0).otherwise(0.0))
+    e = carry_sum(e, key, order, "_starts", "_stretch", "ts_ms")
+    e = carry_sum(e, [*key, "_stretch"], order, "value", "_sum", "ts_ms")
+    running = F.when(is_gauge, F.col("value")).otherwise(F.col("_sum"))
     return e.select("record_id", "metric", "kind", running.alias("running_value"))
 
 

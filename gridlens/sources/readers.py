@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.operators.keyed import with_global_position
+from gridlens.session import ensure_checkpoint_dir
 from gridlens.sources.tables import SCHEMAS
 
 
@@ -25,16 +27,18 @@ def read_entity_batches(spark: SparkSession, path: str, put_user: str | None = N
     "events": [{"timestamp", "eventtype", "eventinfo": {...}}],
     "relatedentities": {type: [ids]}, "primaryfilters": {name: [values]},
     "otherinfo": {name: value}}]}``.  Values become JSON text.  ``seq``
-    follows read order (file, then line), ``insert_ms`` is the file's
-    modification time; materialize the result before folding it so the
-    order is fixed.
+    numbers the puts from 0 by file time, path, line and place in the batch;
+    ``insert_ms`` is the file's modification time.
     """
     lines = (spark.read.text(path)
              .select(F.col("value").alias("_line"), _mtime_ms().alias("insert_ms"),
-                     F.col("_metadata.file_path").alias("_file")))
+                     F.col("_metadata.file_path").alias("_file"),
+                     F.col("_metadata.file_block_start").alias("_block")))
     doc = F.try_parse_json(F.col("_line"))
-    ents = (lines.select("insert_ms", "_file", F.monotonically_increasing_id().alias("_line_no"),
+    ensure_checkpoint_dir(spark)
+    ents = (lines.select("insert_ms", "_file", "_block", F.monotonically_increasing_id().alias("_line_no"),
                          F.posexplode(F.try_variant_get(doc, "$.entities", "array<variant>")).alias("_i", "_e")))
+    ents = with_global_position(ents, [F.col(c) for c in ("insert_ms", "_file", "_block", "_line_no", "_i")], "seq")
 
     def get(path_, typ="string"):
         return F.try_variant_get(F.col("_e"), path_, typ)
@@ -63,8 +67,7 @@ def read_entity_batches(spark: SparkSession, path: str, put_user: str | None = N
     other = json_pairs(F.coalesce(get("$.otherinfo", "map<string,variant>"),
                                   F.create_map().cast("map<string,variant>")))
     out = ents.select(
-        (F.col("_line_no") * F.lit(1 << 20) + F.col("_i")).alias("seq"),
-        "insert_ms", get("$.entitytype").alias("entity_type"), get("$.entity").alias("entity_id"),
+        "seq", "insert_ms", get("$.entitytype").alias("entity_type"), get("$.entity").alias("entity_id"),
         get("$.starttime", "bigint").alias("start_ms"), events.alias("events"), related.alias("related"),
         primary.alias("primary_filters"), other.alias("other_info"),
         F.lit(put_user).cast("string").alias("put_user"))

@@ -65,8 +65,12 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def latest_version(spark: SparkSession, base: str) -> str | None:
-    """Path of the newest committed snapshot ``base/v=<batch>[-<attempt>]``, or None."""
+def latest_version(spark: SparkSession, base: str, before: int | None = None) -> str | None:
+    """Path of the newest committed snapshot ``base/v=<batch>[-<attempt>]``, or None.
+
+    With ``before``, only snapshots of earlier batches count: a replayed batch
+    must not see what it wrote before it failed.
+    """
     p, fs = _fs(spark, base)
     if not fs.exists(p):
         return None
@@ -77,14 +81,14 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
             continue
         batch, _, attempt = name[2:].partition("-")
         key = (int(batch), int(attempt or 0))
-        if best is None or key > best[0]:
+        if (before is None or key[0] < before) and (best is None or key > best[0]):
             best = (key, f"{base}/{name}")
     return None if best is None else best[1]
 
 
-def read_latest(spark: SparkSession, base: str) -> DataFrame | None:
-    """The newest committed snapshot of a versioned state table."""
-    path = latest_version(spark, base)
+def read_latest(spark: SparkSession, base: str, before: int | None = None) -> DataFrame | None:
+    """The newest committed snapshot of a versioned state table, of batches below ``before`` if given."""
+    path = latest_version(spark, base, before)
     return None if path is None else spark.read.parquet(path)
 
 
@@ -277,7 +281,7 @@ def node_expiry_stream(spark: SparkSession, source_dir: str, store_dir: str, che
 def replace_keys(spark: SparkSession, rows: DataFrame, path: str, keys, touched: DataFrame,
                  batch_id: int) -> None:
     """New snapshot: every row whose ``keys`` appear in ``touched`` replaced by ``rows``."""
-    old = read_latest(spark, path)
+    old = read_latest(spark, path, batch_id)
     merged = rows if old is None else old.join(touched, list(keys), "left_anti").unionByName(rows)
     write_version(spark, merged, path, batch_id)
 
@@ -375,7 +379,7 @@ def entity_store_stream(spark: SparkSession, source_dir: str, store_dir: str,
             return
         (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{store_dir}/puts"))
-        existing = read_latest(spark, ent_path)
+        existing = read_latest(spark, ent_path, batch_id)
         st = E.build_store(spark, batch, existing)
         new_ents = st.entities.select(*E.ENTITY, "start_ms", "insert_ms", "owner", "source")
         if existing is not None:
@@ -391,7 +395,7 @@ def entity_store_stream(spark: SparkSession, source_dir: str, store_dir: str,
         tags_path = f"{store_dir}/tags"
         prim = st.tags.filter(F.col("kind") == "primary")
         other = st.tags.filter(F.col("kind") == "other")
-        old_tags = read_latest(spark, tags_path)
+        old_tags = read_latest(spark, tags_path, batch_id)
         if old_tags is not None:
             old_prim = old_tags.filter(F.col("kind") == "primary").withColumn("_c", canonical_json("value_json"))
             prim = (prim.withColumn("_c", canonical_json("value_json"))
@@ -414,7 +418,7 @@ def entity_store_stream(spark: SparkSession, source_dir: str, store_dir: str,
 
 def replace_rows(spark: SparkSession, rows: DataFrame, path: str, keys, batch_id: int) -> None:
     """New snapshot of a versioned table with ``rows`` upserted by ``keys`` (new rows win)."""
-    old = read_latest(spark, path)
+    old = read_latest(spark, path, batch_id)
     if old is None:
         merged = rows
     else:

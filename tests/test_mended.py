@@ -1,9 +1,17 @@
 """Deep trees, repeated filters and odd text: expected values are written by hand."""
 
+import json
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from gridlens.functions import canonical_json, glob_to_regex
-from gridlens.operators import logs, resources
+from gridlens.operators import entities, logs, resources, tagged
+from gridlens.plans import io
+from gridlens.sources import SCHEMAS
+from gridlens.sources.readers import read_entity_batches
+from gridlens.streaming import jobs
 
 
 def test_process_chains_of_any_depth_and_loops(spark):
@@ -31,3 +39,72 @@ def test_invalid_log_lines_are_all_set_aside(spark):
                                   "path string, line_no long, line string")
     counts, bad = logs.parse_json_levels(lines, 10)
     assert counts.first()["info"] == 1 and sorted(r.line_no for r in bad.collect()) == [2, 3]
+
+
+def test_gauges_restart_running_values_without_losing_digits(spark):
+    entries = [("counter", 1e16), ("gauge", 0.5), ("counter", 1.0), ("gauge", None), ("counter", 2.0)]
+    day = 86_400_000
+    rows = [(i, i * day, "h", "c", "r", None, [("m", kind, value)]) for i, (kind, value) in enumerate(entries)]
+    records = spark.createDataFrame(rows, "record_id long, ts_ms long, hostname string, context string, record string, "
+                                          "tags string, metrics array<struct<name string, kind string, value double>>")
+    found = {r.record_id: r.running_value for r in tagged.running_values(records).collect()}
+    assert found == {0: 1e16, 1: 0.5, 2: 1.5, 3: None, 4: 3.5}
+
+
+def test_repeated_posts_add_no_rejects_again(spark, tmp_path):
+    body = json.dumps({"metrics": [{"metricname": "m", "hostname": "h", "appid": "a", "metrics": {"5": 1, "6": "x"}}]})
+    posts = lambda *rows: spark.createDataFrame(rows, "post_id long, received_ms long, body string")
+    stored = lambda: sorted(map(tuple, spark.read.parquet(rejects).select("post_id", "reason").collect()))
+    samples, rejects = str(tmp_path / "samples"), str(tmp_path / "rejects")
+    for _ in range(2):
+        io.ingest_posts(spark, posts((1, 10, body), (2, 11, "{")), samples, rejects)
+        assert stored() == [(1, "not_numeric"), (2, "malformed")]
+    io.ingest_posts(spark, posts((2, 12, "[")), samples, rejects)
+    assert stored() == [(1, "not_numeric"), (2, "malformed"), (2, "malformed")]
+    assert spark.read.parquet(samples).count() == 1
+
+
+def test_entity_batches_are_numbered_in_order_of_arrival(spark, tmp_path):
+    for name, at, ids in (("b", 1000, ["x", "y"]), ("a", 2000, ["z"])):
+        lines = [json.dumps({"entities": [{"entitytype": "t", "entity": i}, {"entitytype": "t", "entity": i + "2"}]}) for i in ids]
+        (tmp_path / name).write_text("\n".join(lines))
+        os.utime(tmp_path / name, (at, at))
+    puts = {r.seq: r.entity_id for r in read_entity_batches(spark, str(tmp_path)).collect()}
+    assert puts == dict(enumerate(["x", "x2", "y", "y2", "z", "z2"]))
+
+
+def _puts(spark, rows):
+    schema = SCHEMAS["entity_puts"]
+    empty = {"events": [], "related": [], "primary_filters": [], "other_info": []}
+    return spark.createDataFrame([tuple({**empty, **r}.get(f.name) for f in schema.fields) for r in rows], schema)
+
+
+def test_entity_folds_leave_nothing_cached(spark):
+    held = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    before = held()
+    store = entities.build_store(spark, _puts(spark, [
+        {"seq": 0, "insert_ms": 1, "entity_type": "t", "entity_id": "a", "start_ms": 5, "related": [("t", "b")]},
+        {"seq": 1, "insert_ms": 1, "entity_type": "t", "entity_id": "b"},
+        {"seq": 2, "insert_ms": 1, "entity_type": "t", "entity_id": "c"}]))
+    assert {(r.entity_id, r.start_ms) for r in store.entities.collect()} == {("a", 5), ("b", 5)}
+    assert [r.entity_id for r in store.rejects.collect()] == ["c"]
+    assert held() == before
+
+
+def test_a_replayed_entity_batch_does_not_see_its_own_writes(spark, tmp_path, monkeypatch):
+    # The first put names no start and comes before its entity exists, so it must stay rejected.
+    _puts(spark, [{"seq": 0, "insert_ms": 1, "entity_type": "t", "entity_id": "a"},
+                  {"seq": 1, "insert_ms": 1, "entity_type": "t", "entity_id": "a", "start_ms": 5}]
+          ).coalesce(1).write.parquet(str(tmp_path / "in"))
+    run = lambda: jobs.entity_store_stream(spark, *(str(tmp_path / d) for d in ("in", "store", "checkpoint"))).awaitTermination()
+
+    def lost(*args):
+        raise RuntimeError("lost after the entities were written")
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "replace_rows", lost)
+        with pytest.raises(Exception, match="lost after"):
+            run()
+    assert jobs.read_latest(spark, str(tmp_path / "store/entities")).count() == 1
+    run()
+    assert [r.seq for r in spark.read.parquet(str(tmp_path / "store/rejects")).collect()] == [0]
