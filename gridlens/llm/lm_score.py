@@ -7,10 +7,12 @@ Trofimov's estimator), and the tree mixes the estimates of all depths by how
 well each would have coded the training texts.  A mark ends every text, so the
 probabilities of all texts add up to one.
 
-Contexts that come up less often than once in 2^19 training bytes are left to
-their shorter parents.  So each depth has at most 2^19 contexts whatever the
-size of the corpus, and the model can be sent to every task.  A smoothed word model is scored beside it; its
-counts cover the whole vocabulary and never leave the cluster.
+Every context that occurs has its place in the tree, so the tree grows with the
+corpus and stays in stored tables.  Contexts that end in the same bytes are
+weighed together in one task; only the contexts of up to SHORT bytes, whose
+number the alphabet limits, are sent to all tasks.  Documents are scored in
+parts of bounded size, each joined by the values of its own distinct grams.  A
+smoothed word model is scored beside it in the same way.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,22 +29,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.llm.simhash import whole_cells
 from gridlens.llm.texts import ensure_checkpoint_dir, stored, table
 from gridlens.llm.toxicity import in_fold
 
-DEPTH = 5
-#: Share of the training bytes that must follow a context for it to have a node.
-MIN_SHARE = 2.0 ** -19
+DEPTH, SHORT = 5, 2
 START, END = 0xFE, 0xFF  # bytes that UTF-8 never holds
 #: Bytes of text handled together in numpy.
 CHUNK = 1 << 22
-#: Distinct grams that a task adds up before it passes them on.
-MAX_GRAMS = 3_000_000
-#: Slots for the grams scored last.
+#: Bytes of the documents of one part, and what a document counts besides its text.
+PART_BYTES, ROW_BYTES = 1 << 25, 256
+#: Slots for looking up the grams of a part.
 SLOT_BITS = 22
-#: Words of one vocabulary part, and documents it may cover.
-PART_WORDS, PART_DOCS = 600_000, 32_000
-END_WORD = 0
 SMOOTHING = 0.1
 
 
@@ -81,233 +79,199 @@ def _summed(gram: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray,
     return gram[first], np.add.reduceat(n[order], first)
 
 
-def count_grams(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """Grams with their counts, summed over as many texts as fit a bounded table."""
-    gram, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for batch in batches:
-        texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
-        for a, b in _chunks(texts):
-            more, m = _summed(grams(texts[a:b], depth))
-            gram, n = _summed(np.concatenate([gram, more]), np.concatenate([n, m]))
-            if len(gram) > MAX_GRAMS:
-                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], ["gram", "n"])
-                gram, n = gram[:0], n[:0]
-    yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], ["gram", "n"])
+@lru_cache(maxsize=2)
+def _log_gammas(more: float) -> np.ndarray:
+    return np.array([math.lgamma(k + more) for k in range(1 << 14)])
+
+
+def log_gamma(n: np.ndarray, more: float) -> np.ndarray:
+    """Logarithm of the gamma function at ``n + more`` for counts ``n``; small counts come from a table."""
+    small = _log_gammas(more)
+    out = small[np.minimum(n, len(small) - 1).astype(np.int64)]
+    large = np.flatnonzero(n >= len(small))
+    out[large] = [math.lgamma(k + more) for k in n[large]]
+    return out
 
 
-def log_estimate(zeros: pa.Array, ones: pa.Array) -> pa.Array:
+def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Natural logarithm of the Krichevsky-Trofimov probability of so many zeros and ones."""
-    lgamma = np.frompyfunc(math.lgamma, 1, 1)
-    a, b = zeros.to_numpy().astype(float), ones.to_numpy().astype(float)
-    return pa.array((lgamma(a + 0.5) + lgamma(b + 0.5) - lgamma(a + b + 1)).astype(float) - math.log(math.pi))
-
-
-log_estimate.__annotations__ = {"zeros": pa.Array, "ones": pa.Array, "return": pa.Array}
-
-
-@dataclass
-class Level:
-    """Contexts of one length: the first choice of each, and for each choice the estimate of a one, the weight
-    of stopping here rather than at longer contexts, and where the next choice is (-1: never met)."""
-
-    contexts: np.ndarray
-    first: np.ndarray
-    one: np.ndarray
-    stop: np.ndarray
-    after: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pa.Table) -> Level:
-        """From rows (key, one, stop); a key is a context and, in its last byte, 1 and the choices before."""
-        key = rows.column("key").to_numpy().astype(np.uint64)
-        order = np.argsort(key)
-        key, after = key[order], np.full((2, len(key)), -1, np.int32)
-        before, context = key & np.uint64(255), key & ~np.uint64(255)
-        for bit in (0, 1):
-            inner = np.flatnonzero(before < 128)
-            wanted = context[inner] | before[inner] * np.uint64(2) + np.uint64(bit)
-            at = np.minimum(np.searchsorted(key, wanted), max(0, len(key) - 1))
-            after[bit, inner] = np.where(key[at] == wanted, at, -1)
-        first = np.flatnonzero(before == 1).astype(np.int32)
-        return cls(key[first] >> np.uint64(8), first, rows.column("one").to_numpy()[order],
-                   rows.column("stop").to_numpy()[order], after)
+    return log_gamma(zeros, 0.5) + log_gamma(ones, 0.5) - log_gamma(zeros + ones, 1.0) - math.log(math.pi)
 
 
 class ContextTree:
-    """The levels of all context lengths from 0 on, and a table of the grams scored last."""
-
-    def __init__(self, levels: list[Level]):
-        self.levels = levels
-        self.known = np.full(1 << SLOT_BITS, ~np.uint64(0))
-        self.values = np.zeros(1 << SLOT_BITS, np.float32)
-
-    def __reduce__(self) -> tuple:
-        return ContextTree, (self.levels,)
-
-    def code_length(self, gram: np.ndarray) -> np.ndarray:
-        """log10 probability of each gram's last byte after the others."""
-        byte, context = (gram & np.uint64(255)).astype(np.uint8), gram >> np.uint64(8)
-        places = []
-        for length, level in enumerate(self.levels):
-            mine = context & np.uint64((1 << 8 * length) - 1)
-            at = np.minimum(np.searchsorted(level.contexts, mine), max(0, len(level.contexts) - 1))
-            places.append(np.where(level.contexts[at] == mine, level.first[at], -1) if len(level.contexts)
-                          else np.full(len(gram), -1))
-        total = np.zeros(len(gram))
-        for bit in range(8):
-            choice = byte >> 7 - bit & 1
-            p = np.full(len(gram), 0.5, np.float32)
-            longer = np.zeros(len(gram), bool)
-            for length in reversed(range(len(self.levels))):
-                level, at = self.levels[length], places[length]
-                here = np.flatnonzero(at >= 0)
-                node = at[here]
-                stop = np.where(longer[here], level.stop[node], np.float32(1))
-                p[here] = stop * level.one[node] + (1 - stop) * p[here]
-                longer[here] = True
-                at[here] = level.after[choice[here], node]
-            total += np.log10(np.where(choice, p, 1 - p))
-        return total
-
-    def scores(self, texts: list[bytes]) -> list[float]:
-        """log10 probability of each text; grams seen lately are looked up instead of computed."""
-        out = []
-        for a, b in _chunks(texts):
-            gram = grams(texts[a:b], len(self.levels) - 1)
-            slot = (gram * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-            new = _summed(gram[self.known[slot] != gram])[0]
-            length = self.code_length(new)
-            at = (new * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-            self.known[at], self.values[at] = new, length
-            value = self.values[slot]
-            lost = np.flatnonzero(self.known[slot] != gram)  # displaced by another gram of the same chunk
-            again, back = np.unique(gram[lost], return_inverse=True)
-            value[lost] = self.code_length(again)[back]
-            ends = np.cumsum([len(t) + 1 for t in texts[a:b]])
-            out += np.add.reduceat(value, np.concatenate([[0], ends[:-1]])).tolist()
-        return out
-
-
-def learn_tree(texts: DataFrame, min_share: float = MIN_SHARE, depth: int = DEPTH) -> ContextTree:
-    """Context tree of all rows of a column ``text``."""
-    level = stored(texts.select("text").mapInArrow(lambda b: count_grams(b, depth), "gram long, n long").groupBy("gram")
-                   .agg(F.sum("n").alias("n")), "grams")
-    least = (level.agg(F.sum("n")).first()[0] or 0) * min_share
-    estimate = F.arrow_udf(log_estimate, "double")
-    byte, context = F.col("gram").bitwiseAND(255), F.shiftrightunsigned("gram", 8)
-    shift = lambda by, a, b: F.call_function(by, a, b)
-    bits = F.transform(F.sequence(F.lit(0), F.lit(7)), lambda j: F.struct(
-        (shift("shiftleft", F.lit(1), j) + shift("shiftright", byte.cast("int"), 8 - j)).alias("before"),
-        shift("shiftright", byte.cast("int"), 7 - j).bitwiseAND(1).alias("bit")))
-    one = F.col("b.bit") * F.col("n")
-    longer, out = None, []
-    for d in reversed(range(depth + 1)):
-        common = level.groupBy(context.alias("context")).agg(F.sum("n").alias("all")).filter(F.col("all") >= least)
-        nodes = (level.withColumn("context", context).join(common, "context")
-                 .select("context", "n", F.explode(bits).alias("b")).groupBy("context", F.col("b.before").alias("before"))
-                 .agg(F.sum(F.col("n") - one).alias("zeros"), F.sum(one).alias("ones")))
-        if longer is None:
-            nodes = nodes.withColumn("code", estimate("zeros", "ones")).withColumn("stop", F.lit(1.0))
-        else:  # choices in contexts without a node are coded together, as if in one more
-            rest = [F.col(c) - F.coalesce(F.col(f"below_{c}"), F.lit(0)) for c in ("zeros", "ones")]
-            nodes = (nodes.join(longer, ["context", "before"], "left")
-                     .withColumn("own", estimate("zeros", "ones"))
-                     .withColumn("split", F.coalesce("below_code", F.lit(0.0)) + estimate(*rest))
-                     .withColumn("top", F.greatest("own", "split"))
-                     .withColumn("both", F.col("top") + F.log(F.exp(F.col("own") - F.col("top"))
-                                                              + F.exp(F.col("split") - F.col("top"))))
-                     .select("context", "before", "zeros", "ones", (F.col("both") - math.log(2)).alias("code"),
-                             F.exp(F.col("own") - F.col("both")).alias("stop")))
-        nodes = stored(nodes, "context-nodes")
-        rows = nodes.select((F.shiftleft("context", 8) + F.col("before")).alias("key"),
-                            ((F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)).cast("float").alias("one"),
-                            F.col("stop").cast("float").alias("stop")).toArrow()
-        out.append(Level.of(rows))
-        if d:
-            parent = F.col("context").bitwiseAND((1 << 8 * (d - 1)) - 1)
-            longer = nodes.groupBy(parent.alias("context"), "before").agg(
-                *[F.sum(c).alias(f"below_{c}") for c in ("zeros", "ones", "code")])
-            level = stored(level.groupBy(F.col("gram").bitwiseAND((1 << 8 * d) - 1).alias("gram"))
-                           .agg(F.sum("n").alias("n")), "grams")
-    return ContextTree(out[::-1])
-
-
-class _Part:
-    """Words of some documents: for each distinct word the documents that hold it, repeats included."""
-
-    def __init__(self, number: int):
-        self.number, self.docs, self.words, self.held = number, [], [], []
+    """The contexts of some lengths, longest first, of distinct grams with their training counts.
+
+    ``below`` has for each of the eight choices the code lengths of the next
+    longer contexts, summed by choice in order; None if there are none.
+    ``above`` has the same for the next shorter ones, with the choices' numbers.
+    """
+
+    def __init__(self, gram: np.ndarray, n: np.ndarray, lengths: range, below: list[np.ndarray] | None = None):
+        self.levels, self.above = [], []
+        for length in lengths:
+            keys, row = np.unique(gram & np.uint64((1 << 8 * length + 8) - 1), return_inverse=True)
+            count = np.bincount(row, n, len(keys))
+            one, stop, met = np.empty((8, len(keys))), np.ones((8, len(keys))), np.empty((8, len(keys)), bool)
+            self.above = []
+            for bit in range(8):
+                node = keys >> np.uint64(8 - bit)
+                first = np.flatnonzero(np.diff(node, prepend=~node[:1]))
+                size = np.diff(first, append=len(keys))
+                total = np.add.reduceat(count, first)
+                ones = np.add.reduceat(count * (keys >> np.uint64(7 - bit) & np.uint64(1)), first)
+                code = log_estimate(total - ones, ones)
+                if below is not None:
+                    both = np.logaddexp(code, below[bit])
+                    stop[bit] = np.repeat(np.exp(code - both), size)
+                    code = both - math.log(2)
+                one[bit], met[bit] = np.repeat((ones + 0.5) / (total + 1), size), np.repeat(total > 0, size)
+                if length:
+                    shorter, at = np.unique(node[first] & np.uint64((1 << 8 * length - 8 + bit) - 1), return_inverse=True)
+                    self.above.append((shorter, np.bincount(at, code, len(shorter))))
+            self.levels.append((row, one, stop, met))
+            below = [code for _, code in self.above]
+
+    def mix(self, at: np.ndarray, p: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Chances of a one in each choice of the grams ``at``, given those by longer contexts where there are any."""
+        for row, one, stop, met in self.levels:
+            r = row[at]
+            mixed = np.where(longer, stop[:, r] * one[:, r] + (1 - stop[:, r]) * p, one[:, r])
+            p, longer = np.where(met[:, r], mixed, p), longer | met[:, r]
+        return p, longer
+
+
+def _long_contexts(part: pa.Table) -> tuple[np.ndarray, ContextTree]:
+    gram = part.column("key").to_numpy().astype(np.uint64)
+    return gram, ContextTree(gram, part.column("n").to_numpy(), range(DEPTH, SHORT, -1))
+
+
+def code_lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the contexts of over SHORT bytes pass on to the choices of the longest short ones."""
+    for part in whole_cells(batches):
+        for bit, (node, code) in enumerate(_long_contexts(part)[1].above):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(node), bit, np.int32)), pa.array(node.view(np.int64)),
+                                              pa.array(code)], ["bit", "node", "code"])
+
+
+def gram_values(counts: DataFrame) -> DataFrame:
+    """(key, value): log10 probability of the last byte of each gram after the others.
+
+    ``counts`` is a stored table (key, n) of all grams to score, with how often
+    each occurs in the training texts (0 if never).
+    """
+    spark = counts.sparkSession
+    ending = F.shiftright("key", 8).bitwiseAND((1 << 8 * SHORT + 8) - 1)
+    cells = counts.select(ending.alias("cell"), "key", "n").repartition("cell").sortWithinPartitions("cell")
+    codes = (cells.mapInArrow(code_lengths, "bit int, node long, code double").groupBy("bit", "node")
+             .agg(F.sum("code").alias("code")).toArrow().sort_by([("bit", "ascending"), ("node", "ascending")]))
+    few = (counts.groupBy(F.col("key").bitwiseAND((1 << 8 * SHORT + 8) - 1).alias("key")).agg(F.sum("n").alias("n"))
+           .toArrow().sort_by("key"))
+    bit, code = codes.column("bit").to_numpy(), codes.column("code").to_numpy()
+    known = few.column("key").to_numpy().astype(np.uint64)
+    short = spark.sparkContext.broadcast((known, ContextTree(
+        known, few.column("n").to_numpy(), range(SHORT, -1, -1), [code[bit == b] for b in range(8)])))
+
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, top = short.value
+        for part in whole_cells(batches):
+            gram, tree = _long_contexts(part)
+            none = np.full((8, len(gram)), 0.5)
+            p, longer = tree.mix(np.arange(len(gram)), none, np.zeros(none.shape, bool))
+            p, _ = top.mix(np.searchsorted(known, gram & np.uint64((1 << 8 * SHORT + 8) - 1)), p, longer)
+            choice = gram >> np.arange(7, -1, -1, dtype=np.uint64)[:, None] & np.uint64(1)
+            value = np.log10(np.where(choice == 1, p, 1 - p)).sum(0)
+            yield pa.RecordBatch.from_arrays([part.column("key").combine_chunks(), pa.array(value)], ["key", "value"])
+
+    return cells.mapInArrow(values, "key long, value double")
+
+
+class _Words:
+    """Distinct words in order of appearance."""
+
+    def __init__(self):
         self.ids: defaultdict[bytes, int] = defaultdict()
         self.ids.default_factory = self.ids.__len__
 
-    def add(self, words: list[bytes], held: bool) -> None:
-        self.words.append(np.fromiter(map(self.ids.__getitem__, words), np.int32, len(words)))
-        self.held.append(held)
-
-    def rows(self) -> pa.RecordBatch:
-        sizes = [len(w) for w in self.words]
-        doc = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        word = np.concatenate([*self.words, np.zeros(0, np.int32)])
-        order = np.argsort(word, kind="stable")
-        word, doc = word[order], doc[order]
-        held = np.array(self.held, bool)
-        n = len(self.ids)
-        starts = np.searchsorted(word, np.arange(n + 1)).astype(np.int32)
-        trained = np.bincount(word, ~held[doc], minlength=n).astype(np.int64)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.ids), np.uint64, n).view(np.int64)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(n, self.number)), pa.array(hashes), pa.array(trained),
-             pa.ListArray.from_arrays(pa.array(starts), pa.array(doc))], ["part", "word", "trained", "docs"])
-
-
-WORD_ROWS = "part long, word long, trained long, docs array<int>"
-DOC_ROWS = "doc_id long, held_out boolean, doc int, n_tokens long, score double"
-
-
-def word_lists(batches: Iterator[pa.RecordBatch], tree) -> Iterator[pa.RecordBatch]:
-    """Rows of words with their documents, and a row for each document with its score."""
-    names = ["part", "word", "trained", "docs", "doc_id", "held_out", "doc", "n_tokens", "score"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int64(), pa.bool_(), pa.int32(),
-             pa.int64(), pa.float64()]
-    number = TaskContext.get().partitionId() << 24
-
-    def filled(n: int, values: dict) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([values.get(k, pa.nulls(n, t)) for k, t in zip(names, kinds)], names)
-
-    part = _Part(number)
+    def numbers(self, text: bytes) -> np.ndarray:
+        return np.fromiter(map(self.ids.__getitem__, text.lower().split()), np.int64)
+
+    def hashes(self) -> np.ndarray:
+        return np.fromiter(map(xxhash.xxh64_intdigest, self.ids), np.uint64, len(self.ids)).view(np.int64)
+
+
+PART_ROWS = "part long, doc_id long, held_out boolean, text binary, is_word boolean, key long, n long"
+
+
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents with the number of their part, and the distinct grams and words of each part with their
+    training counts."""
+    names = ["part", "doc_id", "held_out", "text", "is_word", "key", "n"]
+    kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.bool_(), pa.int64(), pa.int64()]
+
+    def filled(size: int, **values: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([values.get(k, pa.nulls(size, t)) for k, t in zip(names, kinds)], names)
+
+    def vocabulary() -> Iterator[pa.RecordBatch]:
+        hashes = words.hashes()
+        trained = np.zeros(len(hashes), np.int64)
+        trained[:len(times)] = times
+        for is_word, key, n in ((False, gram.view(np.int64), count), (True, hashes, trained)):
+            yield filled(len(key), part=pa.array(np.full(len(key), number)), is_word=pa.array(np.full(len(key), is_word)),
+                         key=pa.array(key), n=pa.array(n))
+
+    number, size = TaskContext.get().partitionId() << 24, 0
+    gram, count, words, times = np.zeros(0, np.uint64), np.zeros(0, np.int64), _Words(), np.zeros(0, np.int64)
     for batch in batches:
         texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
-        held = batch.column("held_out").to_pylist()
-        scores, docs, parts, sizes = tree.value.scores(texts), [], [], []
-        for t, h in zip(texts, held):
-            words = t.lower().split()
-            if len(part.ids) > PART_WORDS or len(part.words) >= PART_DOCS:
-                rows = part.rows()
-                yield filled(rows.num_rows, dict(zip(rows.schema.names, rows.columns)))
-                part = _Part(part.number + 1)
-            docs.append(len(part.words))
-            parts.append(part.number)
-            sizes.append(len(words) + 1)
-            part.add(words, h)
-        yield filled(len(texts), {"part": pa.array(parts, pa.int64()), "doc_id": batch.column("doc_id").cast(pa.int64()),
-                                  "held_out": batch.column("held_out"), "doc": pa.array(docs, pa.int32()),
-                                  "n_tokens": pa.array(sizes, pa.int64()), "score": pa.array(scores, pa.float64())})
-    rows = part.rows()
-    yield filled(rows.num_rows, dict(zip(rows.schema.names, rows.columns)))
-
-
-def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums over the words of each document, for the documents of a batch."""
-    for batch in batches:
-        lists = batch.column("docs")
-        size = lists.value_lengths().to_numpy()
-        c = batch.column("count").to_numpy()
-        doc = np.repeat(batch.column("part").to_numpy(), size) * PART_DOCS + lists.flatten().to_numpy()
-        key, at = np.unique(doc, return_inverse=True)
-        logs = np.bincount(at, np.repeat(np.log10(c + SMOOTHING), size), len(key))
-        known = np.bincount(at, np.repeat(c > 0, size), len(key)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(key // PART_DOCS), pa.array((key % PART_DOCS).astype(np.int32)),
-                                          pa.array(logs), pa.array(known)], ["part", "doc", "logs", "known"])
+        held = np.array(batch.column("held_out").to_pylist(), bool)
+        for a, b in _chunks(texts):
+            for out in (False, True):
+                mine = [t for t, h in zip(texts[a:b], held[a:b]) if h == out]
+                more, m = _summed(grams(mine))
+                gram, count = _summed(np.concatenate([gram, more]), np.concatenate([count, m * (not out)]))
+                seen = np.concatenate([np.zeros(0, np.int64), *map(words.numbers, mine)])
+                if not out:
+                    times = np.bincount(seen, minlength=len(words.ids)) + np.pad(times, (0, len(words.ids) - len(times)))
+            yield filled(b - a, part=pa.array(np.full(b - a, number)), doc_id=batch.column("doc_id").slice(a, b - a),
+                         held_out=batch.column("held_out").slice(a, b - a), text=pa.array(texts[a:b], pa.binary()))
+            size += sum(map(len, texts[a:b])) + ROW_BYTES * (b - a)
+            if size >= PART_BYTES:
+                yield from vocabulary()
+                number, size = number + 1, 0
+                gram, count, words, times = gram[:0], count[:0], _Words(), times[:0]
+    yield from vocabulary()
+
+
+def _slots(gram: np.ndarray) -> np.ndarray:
+    return (gram * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def part_scores(docs: pa.Table, vocabulary: pa.Table) -> pa.Table:
+    """Sums over the grams and the words of each document of a part."""
+    is_word = vocabulary.column("is_word").to_numpy()
+    key, value = vocabulary.column("key").to_numpy(), vocabulary.column("value").to_numpy()
+    order = np.argsort(key[~is_word])
+    gram, chance = key[~is_word][order].astype(np.uint64), value[~is_word][order]
+    place = np.zeros(1 << SLOT_BITS, np.int32)
+    place[_slots(gram)] = np.arange(len(gram))
+    texts, scores = docs.column("text").to_pylist(), []
+    for a, b in _chunks(texts):
+        mine = grams(texts[a:b])
+        at = place[_slots(mine)]
+        lost = np.flatnonzero(gram[at] != mine)  # another gram has the slot
+        at[lost] = np.searchsorted(gram, mine[lost])
+        ends = np.cumsum([len(t) + 1 for t in texts[a:b]])
+        scores.append(np.add.reduceat(chance[at], np.concatenate([[0], ends[:-1]])))
+    words = _Words()
+    numbers = [words.numbers(t) for t in texts]
+    order = np.argsort(key[is_word])
+    times = value[is_word][order][np.searchsorted(key[is_word][order], words.hashes())]
+    logs = np.log10(times + SMOOTHING)
+    return pa.table({"doc_id": docs.column("doc_id"), "held_out": docs.column("held_out"),
+                     "n_tokens": pa.array([len(w) + 1 for w in numbers], pa.int64()),
+                     "known": pa.array([int((times[w] > 0).sum()) for w in numbers], pa.int64()),
+                     "logs": pa.array([float(logs[w].sum()) for w in numbers], pa.float64()),
+                     "score": pa.array(np.concatenate(scores))})
 
 
 def language_scores(docs: DataFrame) -> DataFrame:
@@ -317,26 +281,25 @@ def language_scores(docs: DataFrame) -> DataFrame:
     model) and score (context tree), both as log10 probabilities.  Null texts
     count as empty.  Words are told apart by a 64-bit hash.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    tree = spark.sparkContext.broadcast(learn_tree(docs.filter(~F.col("held_out"))))
-    rows = stored(docs.select("doc_id", "text", "held_out")
-                  .mapInArrow(lambda b: word_lists(b, tree), f"{WORD_ROWS}, {DOC_ROWS}"), "words")
-    words, scored = rows.filter("word is not null"), rows.filter("word is null")
-    counts = stored(words.groupBy("word").agg(F.sum("trained").alias("count")), "word-counts")
-    ends = scored.filter(~F.col("held_out")).count()
-    total = counts.agg(F.sum("count").alias("n"), F.count_if(F.col("count") > 0).alias("v")).first()
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = stored(docs.select(F.col("doc_id").cast("long"), "text", "held_out").mapInArrow(parts, PART_ROWS), "parts")
+    texts = rows.filter("key is null").select("part", "doc_id", "held_out", "text")
+    keys = rows.filter("key is not null").select("part", "is_word", "key")
+    counts = stored(rows.filter("key is not null").groupBy("is_word", "key").agg(F.sum("n").alias("n")), "counts")
+    words = counts.filter("is_word")
+    ends = texts.filter(~F.col("held_out")).count()
+    total = words.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
     n, v = (total["n"] or 0) + ends, total["v"] + (ends > 0)
-    sums = (words.select("part", "word", "docs").join(counts, "word").select("part", "count", "docs")
-            .repartition("part").mapInArrow(add_up, "part long, doc int, logs double, known long")
-            .groupBy("part", "doc").agg(F.sum("logs").alias("logs"), F.sum("known").alias("known")))
+    values = stored(gram_values(counts.filter(~F.col("is_word")).select("key", "n")).select(F.lit(False).alias("is_word"), "key", "value")
+                    .union(words.select("is_word", "key", F.col("n").cast("double"))), "values")
+    vocabulary = keys.join(values, ["is_word", "key"]).select(F.col("part").alias("of"), "is_word", "key", "value")
+    sums = texts.groupBy("part").cogroup(vocabulary.groupBy("of")).applyInArrow(
+        part_scores, "doc_id long, held_out boolean, n_tokens long, known long, logs double, score double")
     none = math.log10(n + SMOOTHING * (v + 1))
     end = math.log10(ends + SMOOTHING)
-    return (scored.select("part", "doc", "doc_id", "held_out", "n_tokens", "score").join(sums, ["part", "doc"], "left")
-            .select("doc_id", "held_out", "n_tokens",
-                    (F.coalesce("known", F.lit(0)) + F.lit(int(ends > 0))).alias("n_known"),
-                    F.lit(n).cast("long").alias("train_tokens"),
-                    (F.coalesce("logs", F.lit(0.0)) + end - F.col("n_tokens") * none).alias("base_score"), "score"))
+    return sums.select("doc_id", "held_out", "n_tokens", (F.col("known") + F.lit(int(ends > 0))).alias("n_known"),
+                       F.lit(n).cast("long").alias("train_tokens"),
+                       (F.col("logs") + end - F.col("n_tokens") * none).alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
