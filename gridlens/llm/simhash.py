@@ -168,6 +168,13 @@ def close_prints(prints: DataFrame, radius: int = RADIUS, group_rows: int = GROU
             .mapInArrow(compare, "a long, b long").distinct())
 
 
+def _print_groups(rows: DataFrame, value: Column, radius: int) -> DataFrame:
+    """(f, component_id) of the distinct fingerprints of ``rows``, with the lowest ``value`` of each group."""
+    prints = stored(rows.groupBy("f").agg(F.min(value).alias("first")), "distinct-fingerprints")
+    return stored(lowest_of_component(prints, close_prints(prints, radius), "f", "first")
+                  .select("f", "component_id"), "fingerprint-groups")
+
+
 def near_copies(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """(doc_id, f, component_id) of every row; the component's id is its lowest document id.
@@ -178,9 +185,7 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS, i
     ensure_checkpoint_dir(docs.sparkSession)
     rows = stored(docs.select(F.col(id_col).alias("doc_id"), fingerprints(F.col(text_col), shingle).alias("f")),
                   "fingerprints")
-    prints = stored(rows.groupBy("f").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    groups = stored(lowest_of_component(prints, close_prints(prints, radius), "f", "first")
-                    .select("f", "component_id"), "fingerprint-groups")
+    groups = _print_groups(rows, F.col("doc_id"), radius)
     return rows.join(groups, "f").select("doc_id", "f", "component_id")
 
 
@@ -191,6 +196,15 @@ def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """One row of each group of near copies, that with the lowest id, with all its columns."""
-    groups = near_copies(docs, shingle, radius)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One row of each group of near copies, that with the lowest id, with all its columns.
+
+    Rows are told apart by a number of their own, so one stays of rows that
+    repeat an id, and rows without an id count like any others, after those with one.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-rows")
+    prints = stored(rows.select("row", F.col("doc.doc_id").alias("doc_id"),
+                                fingerprints(F.col("doc.text"), shingle).alias("f")), "fingerprints")
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    kept = _print_groups(prints, first, radius).select("component_id.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
