@@ -27,6 +27,8 @@ _HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.IGNORECASE)
 
 #: Elements whose content is never text of the page.
 UNSEEN = frozenset("script style noscript template title textarea select option button iframe object svg math canvas".split())
+#: Elements that hold plain characters up to their own end tag, whatever looks like markup in between.
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE) for tag in "script style title textarea iframe".split()}
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr img".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -73,6 +75,7 @@ def blocks(page: str) -> list[Block]:
     parts: list[str] = []
     linked = in_link = 0
     number, at, unseen = 0, 0, ""
+    in_option: list[str] = []  # elements open within an option
 
     def close() -> None:
         nonlocal linked
@@ -83,14 +86,28 @@ def blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for m in _MARKUP.finditer(page):
+    while m := _MARKUP.search(page, at):
         if not unseen and m.start() > at:
             piece = page[at:m.start()]
             parts.append(piece)
             linked += len(piece) * (in_link > 0)
         at, tag = m.end(), (m[2] or "").lower()
+        if tag in RAW_END and not m[1] and not m[3].endswith("/"):
+            end = RAW_END[tag].search(page, at)
+            at = end.end() if end else len(page)
+            parts.append(" ")
+            continue
+        if unseen == "option" and tag != "option":  # its end tag may be left out
+            if not m[1]:
+                in_option += [tag] * (tag != "" and tag not in VOID)
+            elif tag in in_option:
+                del in_option[in_option.index(tag):]
+            elif any(tag == name for name, _, _ in stack):
+                unseen = ""
+        elif unseen and m[1] and tag == unseen:
+            unseen = ""
+            continue
         if unseen:
-            unseen = "" if m[1] and tag == unseen else unseen
             continue
         if not tag:
             continue
@@ -99,6 +116,7 @@ def blocks(page: str) -> list[Block]:
             continue
         if tag in UNSEEN:
             unseen = "" if m[1] or m[3].endswith("/") else tag
+            in_option.clear()
             parts.append(" ")
             continue
         close()
@@ -116,7 +134,7 @@ def blocks(page: str) -> list[Block]:
             stack.append((tag, number, stack[-1][2] + _evidence(tag, m[3], stack[-1][2])))
     if not unseen:
         parts.append(page[at:])
-        close()
+    close()
     return out
 
 
