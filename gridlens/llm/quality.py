@@ -23,7 +23,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 LEVEL = 3
 CHUNK_BYTES = 2048
-#: Share of chunks that may lie outside the band of a chunk.
+#: Share of the bytes that may lie in chunks outside the band of a chunk.
 MAX_ODD_CHUNKS = 0.25
 #: (shortest size in bytes, lowest ratio, highest ratio); short texts carry the
 #: compressor's fixed cost, long ones find more to refer back to.
@@ -75,7 +75,7 @@ def assess(text: str) -> tuple:
     size = _compressor().compress
     ratio = len(size(raw)) / len(raw) if raw else 0.0
     chunks = [raw[i:i + CHUNK_BYTES] for i in range(0, len(raw), CHUNK_BYTES)]
-    odd = sum(not in_band(len(size(c)) / len(c), len(c)) for c in chunks) / max(1, len(chunks))
+    odd = sum(len(c) for c in chunks if not in_band(len(size(c)) / len(c), len(c))) / max(1, len(raw))
     return (len(words), len(text) - sum(map(text.count, " \t\n\v\f\r")), sum(map(text.count, SYMBOLS)),
             dup, repeats, failed, ratio, odd,
             not failed and in_band(ratio, len(raw)) and odd <= MAX_ODD_CHUNKS)
