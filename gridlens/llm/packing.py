@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_right
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,8 +28,10 @@ from gridlens.llm.texts import stored, table
 
 CAPACITY = 1024
 END_ID = 2
-#: Parts that pieces of one length are ranked in, so that a common length is no single task.
-RANK_PARTS = 256
+#: Pieces that are ranked together; a common length takes many such parts.
+RANKED_PIECES = 1 << 16
+#: A long run of white space; the last character before a word belongs to what follows.
+LONG_GAP = regex.compile(r"(\s{100000,}(?!\S))")
 
 PIECES = "array<struct<piece: int, start: long, length: long, ids_crc32: long>>"
 _PIECES = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
@@ -133,6 +137,20 @@ def _encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=known.special)
 
 
+def encoder(path: str) -> Callable[[str], np.ndarray]:
+    """A function that gives the ids of a text of any length."""
+    known = _encoder(path)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return known.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # its pattern runs out of stack on very long runs of white space, which are words of their own
+            parts = LONG_GAP.split(text)
+            return np.concatenate([np.frombuffer(vocabulary(path).encode(p), "<u4") if i % 2 else
+                                   known.encode_to_numpy(p, allowed_special="all") for i, p in enumerate(parts)])
+    return encode
+
+
 def cut(ids: np.ndarray, capacity: int) -> list[tuple[int, int, int, int]]:
     """(piece, start, length, CRC-32) of a document's pieces; only the first may be short."""
     edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
@@ -142,8 +160,8 @@ def cut(ids: np.ndarray, capacity: int) -> list[tuple[int, int, int, int]]:
 def pieces(text: Column, path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> Column:
     """Array of the pieces of each text; null and empty texts are the end id alone."""
     def run(texts: pa.Array) -> pa.Array:
-        encode = _encoder(path).encode_to_numpy
-        return pa.array([cut(np.append(encode(t or "", allowed_special="all"), end_id).astype("<u4"), capacity)
+        encode = encoder(path)
+        return pa.array([cut(np.append(encode(t or ""), end_id).astype("<u4"), capacity)
                          for t in texts.to_pylist()], _PIECES)
     run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(run, PIECES)(text)
@@ -157,7 +175,7 @@ def pack(docs: DataFrame, path: str, capacity: int = CAPACITY, id_col: str = "do
     """
     cut_up = docs.select(F.col(id_col).alias("doc_id"), F.explode(pieces(F.col(text_col), path, capacity)).alias("p"))
     items = stored(cut_up.select("doc_id", "p.*"), "pieces")
-    part = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(RANK_PARTS)).cast("int").alias("part")
+    part = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(1 + items.count() // RANKED_PIECES)).alias("part")
     sizes = stored(items.groupBy("length", part).count(), "piece-counts")
     places = plan({r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("count").alias("n")).collect()},
                   capacity)
