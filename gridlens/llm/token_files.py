@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -38,9 +38,11 @@ from gridlens.session import scratch_path
 MAGIC = b"WMTOKENS"
 HEAD = struct.Struct("<8s4Q")
 #: Ids after which a shard ends; the last document is never parted.
-SHARD_IDS = 1 << 23
+SHARD_IDS = 1 << 22
 #: Bytes of text that one task is to encode at most, and room for the numbers of its shards.
 TASK_BYTES, TASK_SHARDS = 1 << 25, 1 << 24
+#: Documents that are read at a time.
+READ_DOCUMENTS = 1000
 LEVEL = 3
 
 
@@ -117,7 +119,7 @@ class Shard:
 
     def tokens(self) -> np.ndarray:
         """All ids in order."""
-        ids = np.zeros(self.size, np.uint32)
+        ids = np.zeros(self.size, "<u4")
         for level, words in enumerate(reversed(self._words)):
             bit = np.unpackbits(words.view(np.uint8), count=self.size, bitorder="little").astype(bool)
             zeros, parted = self.size - int(np.count_nonzero(bit)), ids
@@ -205,47 +207,48 @@ def shard_files(spark: SparkSession, folder: str) -> DataFrame:
             .select("path", "content"))
 
 
-def read_documents(files: DataFrame) -> DataFrame:
-    """(shard, number, doc_id, start, ids) of all documents in shard files; ``start`` counts within the shard.
+def per_shard(files: DataFrame, rows: Callable[[Shard], Iterator[list]], columns: str) -> DataFrame:
+    """``columns`` that ``rows`` gives for each shard file, some documents at a time."""
+    names = [c.split()[0] for c in columns.split(", ")]
 
-    ``ids`` are unsigned 32-bit numbers, packed.
-    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
-                shard = Shard(content.as_buffer())
-                ids = shard.tokens().astype("<u4")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(shard.doc_ids), shard.place, np.int64)), pa.array(np.arange(len(shard.doc_ids))),
-                     shard.doc_ids, pa.array(shard.starts[:-1]),
-                     pa.array([ids[a:b].tobytes() for a, b in zip(shard.starts, shard.starts[1:])], pa.binary())],
-                    ["shard", "number", "doc_id", "start", "ids"])
+                for values in rows(Shard(content.as_buffer())):
+                    yield pa.RecordBatch.from_arrays(values, names)
+
+    return files.select("content").mapInArrow(run, columns)
+
+
+def read_documents(files: DataFrame) -> DataFrame:
+    """(doc_id, ids) of all documents in shard files; ``ids`` are unsigned 32-bit numbers, packed."""
+    def rows(shard: Shard) -> Iterator[list]:
+        ids = shard.tokens()
+        for k in range(0, len(shard.doc_ids), READ_DOCUMENTS):
+            edges = shard.starts[k:k + READ_DOCUMENTS + 1]
+            yield [shard.doc_ids[k:k + READ_DOCUMENTS], pa.array([ids[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())]
 
-    return files.select("content").mapInArrow(run, "shard long, number long, doc_id long, start long, ids binary")
+    return per_shard(files, rows, "doc_id long, ids binary")
 
 
 def find_token(files: DataFrame, token: int) -> DataFrame:
     """(doc_id, place) of every occurrence of a token in shard files; no other ids are unpacked."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column("content"):
-                shard = Shard(content.as_buffer())
-                at = shard.find(token)
-                document = np.searchsorted(shard.starts, at, "right") - 1
-                yield pa.RecordBatch.from_arrays([shard.doc_ids.take(pa.array(document)),
-                                                  pa.array(at - shard.starts[document])], ["doc_id", "place"])
+    def rows(shard: Shard) -> Iterator[list]:
+        at = shard.find(token)
+        document = np.searchsorted(shard.starts, at, "right") - 1
+        yield [shard.doc_ids.take(pa.array(document)), pa.array(at - shard.starts[document])]
 
-    return files.select("content").mapInArrow(run, "doc_id long, place long")
+    return per_shard(files, rows, "doc_id long, place long")
 
 
 def document_places(files: DataFrame) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of all documents in shard files; ``start`` counts over all shards."""
-    def run(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(x.as_buffer()) for x in ids], pa.int64())
-    run.__annotations__ = {"ids": pa.Array, "return": pa.Array}
-    n = F.octet_length("ids").cast("long") / 4
-    docs = stored(read_documents(files).select("shard", "doc_id", "start", n.cast("long").alias("n_tokens"),
-                                               F.arrow_udf(run, "long")("ids").alias("ids_crc32")), "token-documents")
+    def rows(shard: Shard) -> Iterator[list]:
+        ids, edges = shard.tokens(), shard.starts
+        yield [pa.array(np.full(len(shard.doc_ids), shard.place, np.int64)), shard.doc_ids, pa.array(edges[:-1]),
+               pa.array(np.diff(edges)), pa.array([zlib.crc32(ids[a:b]) for a, b in zip(edges, edges[1:])], pa.int64())]
+
+    docs = stored(per_shard(files, rows, "shard long, doc_id long, start long, n_tokens long, ids_crc32 long"), "token-documents")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shard = (docs.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
              .select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))

@@ -47,6 +47,8 @@ def test_documents_come_back_in_order(spark, monkeypatch):
     for r in found:
         assert r.start == start and (r.n_tokens, r.ids_crc32) in [(len(x), zlib.crc32(np.array(x, "<u4").tobytes())) for x in packed[r.doc_id]]
         start += r.n_tokens
+    read = {(r.doc_id, tuple(np.frombuffer(bytes(r.ids), "<u4").tolist())) for r in token_files.read_documents(files).collect()}
+    assert read == {(i, tuple(x)) for i, docs in packed.items() for x in docs}
     token = packed[ids[3]][0][0]
     assert sorted((r.doc_id, r.place) for r in token_files.find_token(files, token).collect() if r.doc_id not in (None, 7)) == sorted(
         (i, k) for i, docs in packed.items() if i not in (None, 7) for k, x in enumerate(docs[0]) if x == token)
