@@ -124,8 +124,14 @@ def host_metric_read(spark: SparkSession, tables_dir: str,
                      instance_id: str | None = None, start_ms: int | None = None,
                      end_ms: int | None = None, limit: int = 5760) -> DataFrame:
     """Raw metric read: filter, keep the first ``limit`` stored rows, merge per series."""
-    rows = M.select_metrics(M.normalize_points(_points(spark, tables_dir)), names, host, app_id,
-                            instance_id, start_ms, end_ms)
+    return host_series_read(M.normalize_points(_points(spark, tables_dir)), names, host, app_id, instance_id,
+                            start_ms, end_ms, limit)
+
+
+def host_series_read(samples: DataFrame, names: Sequence[str] | None, host: str | None, app_id: str | None,
+                     instance_id: str | None, start_ms: int | None, end_ms: int | None, limit: int) -> DataFrame:
+    """``host_metric_read`` over normalized samples."""
+    rows = M.select_metrics(samples, names, host, app_id, instance_id, start_ms, end_ms)
     order = [F.col("metric").asc_nulls_first(), F.col("ts_ms").asc_nulls_first(),
              F.col("host").asc_nulls_first(), F.col("app_id").asc_nulls_first(),
              F.col("instance_id").asc_nulls_first(), F.col("seq").asc_nulls_first()]
@@ -165,7 +171,13 @@ def cluster_metric_read(spark: SparkSession, tables_dir: str,
     if hi is not None:
         pts = pts.filter(F.col("ts_ms") < hi)
     pts = M.select_metrics(pts, names, None, app_id, instance_id, require_predicate=False)
-    slices = R.cluster_slice_rollup(pts, normalized=True)
+    return cluster_series_read(R.cluster_slice_rollup(pts, normalized=True), names, app_id, instance_id,
+                               start_ms, end_ms, limit)
+
+
+def cluster_series_read(slices: DataFrame, names: Sequence[str] | None, app_id: str | None, instance_id: str | None,
+                        start_ms: int | None, end_ms: int | None, limit: int) -> DataFrame:
+    """``cluster_metric_read`` over cluster slices."""
     slices = M.select_metrics(slices, names, None, app_id, instance_id, start_ms, end_ms,
                               time_col="slice_ms")
     order = [F.col("metric").asc_nulls_first(), F.col("slice_ms").asc_nulls_first(),

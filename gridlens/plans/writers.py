@@ -2,7 +2,7 @@
 
 Each writer takes the folder of source tables and a destination folder.
 Upserts rewrite only the day partitions they touch, so rerunning a range
-replaces its rows instead of duplicating them.  Full-table writes refuse an
+replaces its rows instead of duplicating them; read their tables with ``store.read_days``.  Full-table writes refuse an
 existing destination unless ``mode="overwrite"`` is passed on purpose.
 Rewrites that drop rows (retention, expiry) write to a new folder and never
 delete their source.
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.functions import app_number
+from gridlens.functions import app_number, bucket_start
 from gridlens.operators import entities as E
 from gridlens.operators import keyed as KV
 from gridlens.operators import logs as LG
@@ -56,14 +56,13 @@ def write_hourly(spark: SparkSession, tables_dir: str, store_dir: str,
 
 def backfill_slices(spark: SparkSession, tables_dir: str, store_dir: str,
                     delay_ms: int = R.DEFAULT_DELAY_MS) -> None:
-    """Recompute the slices touched by late points from all points; overwrite only their days."""
-    pts = R.sliced_points(read_table(spark, tables_dir, "metric_points"), keep=("value", "ingest_ms"))
-    late = pts.filter(F.col("ingest_ms") >= F.col("slice_ms") + F.lit(R.SLICE_MS + delay_ms))
-    days = ST.with_day(late.select("slice_ms"), "slice_ms").select("day").distinct()
-    in_days = ST.with_day(pts, "slice_ms").join(days, "day", "left_semi").drop("day")
-    slices = R.cluster_slices(R.host_slice_values(in_days)).select(
-        *M.CLUSTER_SERIES, "slice_ms", "sum", "hosts", "max", "min", "value")
-    ST.overwrite_days(spark, slices, f"{store_dir}/slices", "slice_ms")
+    """Recompute just the slices touched by late points, from all of their points, and replace them."""
+    pts = M.normalize_points(read_table(spark, tables_dir, "metric_points")).withColumn("slice_ms", bucket_start("ts_ms", R.SLICE_MS))
+    keys = [*M.CLUSTER_SERIES, "slice_ms"]
+    late = pts.filter(F.col("ingest_ms") >= F.col("slice_ms") + F.lit(R.SLICE_MS + delay_ms)).select(*keys).distinct()
+    touched = M.latest_points(R.restrict_to(pts, late, keys), cluster_by=["slice_ms"], keep=("value",))
+    slices = R.cluster_slices(R.host_slice_values(touched)).select(*keys, "sum", "hosts", "max", "min", "value")
+    ST.upsert_by_day(spark, slices, f"{store_dir}/slices", keys, "slice_ms")
 
 
 def write_history(spark: SparkSession, tables_dir: str, store_dir: str, mode: str = "errorifexists") -> None:
@@ -148,12 +147,14 @@ def export_metric_lines(spark: SparkSession, tables_dir: str, dst: str, mode: st
     ST.write_lines(TP.metric_lines_export(spark, tables_dir), dst, mode=mode)
 
 
-def expire_samples(spark: SparkSession, samples_dir: str, dst: str, now_ms: int,
-                   ttl_ms: int = 86_400_000) -> None:
-    """Rewrite a samples table into ``dst`` without rows past their time to live.
+def expire_samples(spark: SparkSession, samples_dir: str, now_ms: int, ttl_ms: int = 86_400_000) -> None:
+    """Drop samples past their time to live, judged by receive time, from a table partitioned by its day.
 
-    Samples are partitioned by sample day while retention follows receive
-    time, so partitions are not pruned by name; Parquet statistics on
-    ``ingest_ms`` still skip row groups that are wholly expired.
+    Days that have wholly expired are dropped unread.
     """
-    ST.expire_by_day(spark, samples_dir, "ingest_ms", now_ms, ttl_ms, dst, partition_from_ts=False)
+    ST.expire_days(spark, samples_dir, "ingest_ms", now_ms, ttl_ms)
+
+
+def write_samples_by_receipt(spark: SparkSession, tables_dir: str, samples_dir: str) -> None:
+    """Write stored metric points partitioned by the day they were received, as ``expire_samples`` needs them."""
+    ST.overwrite_days(spark, read_table(spark, tables_dir, "metric_points"), samples_dir, "ingest_ms")

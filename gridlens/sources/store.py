@@ -1,21 +1,14 @@
-"""Writers for the stored tables: day-partitioned upserts, compaction, retention, text and keyed files.
-
-Parquet has no upsert, so an upsert rewrites only the day partitions that
-the new rows touch: existing rows of those days whose key is not in the new
-rows are kept, the new rows replace the rest, and the result is materialized
-(reliable checkpoint) before the affected partitions are overwritten with
-dynamic partition overwrite.  Rerunning the same input leaves the table
-unchanged.
-"""
+"""Writers for the stored tables: day-partitioned upserts, compaction, retention, text and keyed files."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.session import ensure_checkpoint_dir
+from gridlens.sources.versions import PartitionedTable
 
 DAY_MS = 86_400_000
 
@@ -33,27 +26,38 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def upsert_by_day(spark: SparkSession, new_rows: DataFrame, path: str, keys: Sequence[str],
-                  ts_col: str, day_col: str = "day") -> None:
-    """Upsert rows keyed by ``keys`` into a Parquet table partitioned by the day of ``ts_col``."""
-    ensure_checkpoint_dir(spark)
-    new = with_day(new_rows, ts_col, day_col)
-    if not _exists(spark, path):
-        new.write.mode("errorifexists").partitionBy(day_col).parquet(path)
-        return
-    days = new.select(day_col).distinct()
-    old = spark.read.parquet(path).join(days, day_col, "left_semi")
-    cond = [old[k].eqNullSafe(new[k]) for k in keys] + [old[day_col] == new[day_col]]
-    kept = old.join(new.select(*keys, day_col), cond, "left_anti")
-    merged = kept.unionByName(new.select(*old.columns)).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day_col).parquet(path))
+                  ts_col: str, latest: Sequence[str] = (), day_col: str = "day") -> None:
+    """Upsert rows keyed by ``keys`` into a table partitioned by the day of ``ts_col``; read it with ``read_days``.
+
+    Only days that get new rows are rewritten, and rerunning the same input
+    leaves the table unchanged.  ``latest`` names the columns that decide
+    which of two rows with equal keys stays; without them it is the new one.
+    """
+    PartitionedTable(spark, path, day_col).upsert(with_day(new_rows, ts_col, day_col), keys, latest)
 
 
 def overwrite_days(spark: SparkSession, rows: DataFrame, path: str, ts_col: str,
                    day_col: str = "day") -> None:
     """Replace whole day partitions with ``rows`` (for recomputed partitions such as backfills)."""
-    (with_day(rows, ts_col, day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day_col).parquet(path))
+    PartitionedTable(spark, path, day_col).replace(with_day(rows, ts_col, day_col))
+
+
+def read_days(spark: SparkSession, path: str, day_col: str = "day") -> DataFrame:
+    """The rows of a table kept by ``upsert_by_day``, with their day."""
+    rows = PartitionedTable(spark, path, day_col).read()
+    if rows is None:
+        raise FileNotFoundError(f"no table at {path}")
+    return rows
+
+
+def expire_days(spark: SparkSession, path: str, ts_col: str, now_ms: int, ttl_ms: int, day_col: str = "day") -> None:
+    """Drop rows past their time to live from a table partitioned by the day of ``ts_col``.
+
+    Whole expired days are dropped unread.
+    """
+    cutoff = now_ms - ttl_ms
+    day = (datetime(1970, 1, 1) + timedelta(milliseconds=cutoff)).date().isoformat()
+    PartitionedTable(spark, path, day_col).expire(ts_col, cutoff, day)
 
 
 def compact(df: DataFrame, dst: str, n_files: int, order_by: Sequence[str] | None = None) -> None:

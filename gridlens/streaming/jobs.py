@@ -29,6 +29,7 @@ from gridlens.operators import metrics as M
 from gridlens.operators import rollups as R
 from gridlens.operators import stats as S
 from gridlens.operators.cluster import silences
+from gridlens.plans.io import ingest_posts
 from gridlens.sources import SCHEMAS
 from gridlens.sources import store as ST
 from gridlens.session import ensure_checkpoint_dir
@@ -116,25 +117,9 @@ def write_version(spark: SparkSession, df: DataFrame, base: str, batch_id: int)
 def ingest_posts_stream(spark: SparkSession, source_dir: str, samples_path: str, rejects_path: str,
                         checkpoint: str) -> StreamingQuery:
     """Continuous envelope ingest: upsert samples by the latest-post rule, quarantine rejects."""
-    from gridlens.sources import envelopes as ENV
-    ensure_checkpoint_dir(spark)
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        samples, rejects = ENV.ingest(batch)
-        keys = ["metric", "host", "app_id", "instance_id", "ts_ms"]
-        if ST._exists(spark, samples_path):
-            old = spark.read.parquet(samples_path).drop("day")
-            cond = [old[k].eqNullSafe(samples[k]) for k in keys]
-            touched = old.join(samples.select(*keys), cond, "left_semi")
-            samples = (touched.unionByName(samples).groupBy(*keys)
-                       .agg(F.max_by(F.struct("value", "ingest_ms", "post_id"),
-                                     F.struct("ingest_ms", "post_id")).alias("_w"))
-                       .select(*keys, "_w.*"))
-        if not samples.isEmpty():
-            ST.upsert_by_day(spark, samples, samples_path, keys, "ts_ms")
-        (rejects.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(rejects_path))
+        ingest_posts(spark, batch, samples_path, rejects_path)
         batch.unpersist()
 
     return _start(file_stream(spark, source_dir, "metric_posts"), apply, checkpoint, "ingest_posts")

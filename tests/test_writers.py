@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridlens.plans import history, io, metrics, writers
 from gridlens.sources import read_table
 from gridlens.sources.readers import read_envelope_files
+from gridlens.sources.store import read_days
 from tests.conftest import data_root
 
 
@@ -26,7 +27,7 @@ def test_slice_upsert_is_idempotent_and_rangewise(spark):
     writers.write_cluster_slices(spark, t, store, end_ms=1772496000000)
     writers.write_cluster_slices(spark, t, store, start_ms=1772490000000)
     writers.write_cluster_slices(spark, t, store, start_ms=1772490000000)
-    got = spark.read.parquet(f"{store}/slices").drop("day")
+    got = read_days(spark, f"{store}/slices").drop("day")
     assert _rows(got, cols) == _rows(metrics.cluster_slice_rollup(spark, t), cols)
 
 
@@ -35,12 +36,12 @@ def test_hourly_and_backfill(spark):
     t = _tables()
     writers.write_hourly(spark, t, store)
     cols = ["metric", "host", "app_id", "instance_id", "hour_ms", "n"]
-    assert _rows(spark.read.parquet(f"{store}/host_hourly"), cols) == \
+    assert _rows(read_days(spark, f"{store}/host_hourly"), cols) == \
         _rows(metrics.host_hourly_rollup(spark, t), cols)
     writers.write_cluster_slices(spark, t, store)
-    before = spark.read.parquet(f"{store}/slices").count()
+    before = read_days(spark, f"{store}/slices").count()
     writers.backfill_slices(spark, t, store)
-    assert spark.read.parquet(f"{store}/slices").count() == before
+    assert read_days(spark, f"{store}/slices").count() == before
 
 
 def test_history_retention_rewrite(spark):
@@ -86,7 +87,7 @@ def test_exports_and_ingest_job(spark):
     io.ingest_posts(spark, read_envelope_files(spark, f"{d}/json"), samples, rejects)
     io.ingest_posts(spark, read_envelope_files(spark, f"{d}/json"), samples, rejects)
     cols = ["metric", "host", "app_id", "instance_id", "ts_ms", "value"]
-    back = spark.read.parquet(samples)
+    back = read_days(spark, samples)
     want = io.metric_post_ingest(spark, t)
     assert back.count() == back.select(*cols[:5]).distinct().count()
     assert want.count() > 0
