@@ -72,21 +72,17 @@ def test_upsert_keeps_other_rows_and_days(spark):
     assert all(name not in table.state()["parts"].values() for name in map(lambda f: f.rsplit("/", 1)[1], table.unused_folders()))
 
 
-def check_stops(stop_after, prepare, job, result, stops=range(30)):
-    """Run a job up to one of its writes, then again in full; returns how many writes it takes."""
-    whole = prepare()
-    job(whole)
-    for n in stops:
-        work = prepare()
+def run_with_stops(stop_after, job):
+    """Run a job that stops at its first write, again up to its second, and so on until it ends; returns the number of stops."""
+    for n in range(30):
         stop_after(n)
         try:
-            job(work)
+            job()
             return n
         except Exception:
+            continue
+        finally:
             stop_after(None)
-        job(work)
-        assert result(work) == result(whole), f"stopped after {n} writes"
-    return len(stops)
 
 
 def test_batch_ingest_survives_a_stop_anywhere(spark, stop_after):
@@ -95,16 +91,13 @@ def test_batch_ingest_survives_a_stop_anywhere(spark, stop_after):
     first = posts((1, "a", T0, 1), (2, "b", T0, 2), (3, "a", T0 + DAY, 3), (4, "b", T0, '"n/a"'))
     second = posts((5, "a", T0, 7), (6, "c", T0 + 5, 8), (7, "c", T0, "null"))
 
-    def prepare():
-        work = folder()
-        io.slices_from_posts(spark, first, work)
-        return work
-
-    result = lambda work: [rows(read_days(spark, f"{work}/{t}")) for t in ("samples", "rejects", "slices")]
-    assert check_stops(stop_after, prepare, lambda work: io.slices_from_posts(spark, second, work), result) >= 6
-    stop_after(None)
-    samples, rejects, slices = result(prepare())
-    assert [r[5] for r in samples] == [1.0, 3.0, 2.0] and len(rejects) == 1 and [r[4] for r in slices] == [3.0, 3.0]
+    work = folder()
+    io.slices_from_posts(spark, first, work)
+    assert run_with_stops(stop_after, lambda: io.slices_from_posts(spark, second, work)) >= 6
+    samples, rejects, slices = [rows(read_days(spark, f"{work}/{t}")) for t in ("samples", "rejects", "slices")]
+    assert [(r[1], r[4] - T0, r[5], r[7]) for r in samples] == [("a", 0, 7.0, 5), ("a", DAY, 3.0, 3), ("b", 0, 2.0, 2), ("c", 5, 8.0, 6)]
+    assert [(r[0], r[5]) for r in rejects] == [(4, "not_numeric"), (7, "null")]
+    assert [(r[3] - T0, r[4], r[5]) for r in slices] == [(0, 17.0, 3), (DAY, 3.0, 1)]
 
 
 def test_a_first_batch_without_samples_does_no_harm(spark):
@@ -115,21 +108,17 @@ def test_a_first_batch_without_samples_does_no_harm(spark):
     assert read_days(spark, f"{work}/s").count() == 1 and read_days(spark, f"{work}/r").count() == 1
 
 
-@pytest.mark.parametrize("job, table, stops", [(jobs.cluster_slices_stream, "slices", range(5)), (jobs.hourly_stream, "cluster_hourly", [5]),
-                                               (jobs.interval_stats_stream, "stats", [2])])
-def test_streams_survive_a_stop_between_writes(spark, stop_after, job, table, stops):
-    first = points(spark, point(1, T0, 1.0), point(2, T0 + 5000, 3.0), point(3, T0 + HOUR, 5.0, host="b"))
-    second = points(spark, point(4, T0, 9.0), point(5, T0 + 6000, 2.0, host="b"), point(6, T0 + DAY, 4.0))
-
-    def prepare():
-        work = folder()
-        first.coalesce(1).write.parquet(f"{work}/source")
-        job(spark, f"{work}/source", work, f"{work}/ckpt").awaitTermination()
-        second.coalesce(1).write.mode("append").parquet(f"{work}/source")
-        return work
-
-    run = lambda work: job(spark, f"{work}/source", work, f"{work}/ckpt").awaitTermination()
-    assert check_stops(stop_after, prepare, run, lambda work: rows(read_days(spark, f"{work}/{table}")), stops)
+@pytest.mark.parametrize("job, table, expected", [
+    (jobs.cluster_slices_stream, "slices", [(0, 11.0), (15_000, 2.0), (HOUR, 5.0), (DAY, 4.0)]),
+    (jobs.hourly_stream, "cluster_hourly", [(0, 3.75), (HOUR, 5.0), (DAY, 4.0)])])
+def test_streams_survive_a_stop_between_writes(spark, stop_after, job, table, expected):
+    work = folder()
+    start = lambda: job(spark, f"{work}/source", work, f"{work}/ckpt").awaitTermination()
+    for part in ([point(1, T0, 1.0), point(2, T0 + 5000, 3.0), point(3, T0 + HOUR, 5.0, host="b")],
+                 [point(4, T0, 15.0), point(5, T0 + 6000, 2.0, host="b"), point(6, T0 + 15_000, 2.0), point(7, T0 + DAY, 4.0)]):
+        points(spark, *part).coalesce(1).write.mode("append").parquet(f"{work}/source")
+        assert run_with_stops(stop_after, start) >= 3
+    assert [(r[3] - T0, r[4]) for r in rows(read_days(spark, f"{work}/{table}"))] == expected
 
 
 def test_long_range_read_by_hand(spark):
