@@ -17,9 +17,9 @@ Validity only ever grows as more puts become valid, so the sequential rules
 equal a least fixed point that Spark computes in rounds: start from the puts
 that are valid on their own, find bare puts whose entity existed before
 them, add those, repeat.  The number of rounds is the length of the longest
-placeholder chain, and each round is a join of the still-pending bare puts
-against the earliest-existence table.  Round results are cached, and
-every few rounds written as a reliable checkpoint to bound lineage.
+chain of bare puts, and each round looks only at the puts found in the one
+before.  Round results are cached, and every few rounds written as a reliable
+checkpoint to bound lineage.
 """
 
 from __future__ import annotations
@@ -48,7 +48,6 @@ class EntityStore:
     tags: DataFrame          # entity_type, entity_id, kind, name, value_json
     relations: DataFrame     # entity_type, entity_id, rel_type, rel_id
     rejects: DataFrame       # seq, entity_type, entity_id, error
-    valid_puts: DataFrame    # the put log restricted to valid puts
     owner_updates: DataFrame | None = None  # entity_type, entity_id, owner for earlier placeholders
 
 
@@ -102,56 +101,48 @@ def resolve_valid_seqs(cut: _Cutter, meta: DataFrame, edges: DataFrame,
 
     ``existing`` holds keys of entities stored before every put in ``meta``.
     """
-    valid = cut(meta.filter("self_ok").select("seq", *ENTITY))
+    valid = new = cut(meta.filter("self_ok").select("seq", *ENTITY))
     pending = meta.filter(~F.col("self_ok")).select("seq", *ENTITY)
-    before = None
     if existing is not None:
-        before = existing.select(*ENTITY, F.lit(-1).cast("bigint").alias("seq"))
-        pre = pending.join(existing.select(*ENTITY), ENTITY, "left_semi")
-        valid = cut(valid.unionByName(pre))
+        new = valid = cut(valid.unionByName(pending.join(existing.select(*ENTITY), ENTITY, "left_semi")))
         pending = pending.join(existing.select(*ENTITY), ENTITY, "left_anti")
     pending = cut(pending)
-    while True:  # every round but the last takes puts out of ``pending``
-        named = edges.join(valid.select("seq"), "seq", "left_semi").select(*ENTITY, "seq")
-        known = valid.unionByName(named)
-        if before is not None:
-            known = known.unionByName(before)
-        exist = (known.groupBy(*ENTITY)
-                 .agg(F.min("seq").alias("first_seq")))
-        newly = (pending.join(exist, ENTITY, "inner")
-                 .filter(F.col("first_seq") < F.col("seq")).select("seq", *ENTITY))
-        newly = cut(newly)
-        if newly.isEmpty():
-            break
+    while True:
+        # An entity exists from the first valid put of its own or that names it; only new puts can bring new ones.
+        named = edges.join(new.select("seq"), "seq", "left_semi").select(*ENTITY, "seq")
+        exist = new.unionByName(named).groupBy(*ENTITY).agg(F.min("seq").alias("first_seq"))
+        new = cut(pending.join(exist, ENTITY, "inner").filter(F.col("first_seq") < F.col("seq")).select("seq", *ENTITY))
+        if new.isEmpty():
+            return valid
         # A union of checkpointed pieces keeps lineage short without another write.
-        valid = valid.unionByName(newly)
-        pending = cut(pending.join(newly.select("seq"), "seq", "left_anti"))
-    return valid
+        valid = valid.unionByName(new)
+        pending = cut(pending.join(new.select("seq"), "seq", "left_anti"))
 
 
-def _resolve_starts(cut: _Cutter, creation: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def _resolve_starts(creation: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Give placeholders the start time of the entity whose put created them, along chains.
 
-    ``known`` holds start times of entities stored earlier, which may name
-    new placeholders.
+    Each round a placeholder looks at what its namer looks at, so the steps
+    double: a chain of 1,500 takes 11 rounds.  ``known`` holds start times of
+    entities stored earlier, which may name new placeholders.
     """
-    resolved = cut(creation.filter(F.col("source") != "relation")
-                    .select(*ENTITY, "start_ms", "insert_ms", "source"))
-    pending = cut(creation.filter(F.col("source") == "relation")
-                   .select(*ENTITY, "insert_ms", "source", "namer_type", "namer_id"))
-    while not pending.isEmpty():
-        src = resolved.select(F.col("entity_type").alias("namer_type"),
-                              F.col("entity_id").alias("namer_id"), "start_ms")
-        if known is not None:
-            src = src.unionByName(known.select(F.col("entity_type").alias("namer_type"),
-                                               F.col("entity_id").alias("namer_id"), "start_ms"))
-        newly = cut(pending.join(src, ["namer_type", "namer_id"], "inner")
-                     .select(*ENTITY, "start_ms", "insert_ms", "source"))
-        if newly.isEmpty():
-            break
-        resolved = cut(resolved.unionByName(newly))
-        pending = cut(pending.join(newly.select(*ENTITY), ENTITY, "left_anti"))
-    return resolved
+    namer = ["namer_type", "namer_id"]
+    rows = creation.select(*ENTITY, "start_ms", "insert_ms", "source", *namer, (F.col("source") != "relation").alias("fixed"))
+    if known is not None:
+        old = known.select(F.col("entity_type").alias("namer_type"), F.col("entity_id").alias("namer_id"),
+                           F.col("start_ms").alias("old"), F.lit(True).alias("stored"))
+        rows = rows.join(old, namer, "left").select(
+            *ENTITY, F.when(F.col("stored"), F.col("old")).otherwise(F.col("start_ms")).alias("start_ms"), "insert_ms", "source",
+            *namer, (F.col("fixed") | F.col("stored").isNotNull()).alias("fixed"))
+    rows = rows.checkpoint(eager=True)
+    done, waiting = rows.filter("fixed"), rows.filter("not fixed")
+    while not waiting.isEmpty():
+        ahead = done.unionByName(waiting).select(
+            *[F.col(e).alias(n) for e, n in zip(ENTITY, namer)], F.col("start_ms").alias("s"), F.struct(*namer, "fixed").alias("next"))
+        moved = (waiting.drop("start_ms", "fixed").join(ahead, namer)
+                 .select(*ENTITY, F.col("s").alias("start_ms"), "insert_ms", "source", "next.*").checkpoint(eager=True))
+        done, waiting = done.unionByName(moved.filter("fixed")), moved.filter("not fixed")
+    return done.select(*ENTITY, "start_ms", "insert_ms", "source")
 
 
 def _last_entry_map(entries: Column) -> Column:
@@ -230,8 +221,7 @@ def build_store(spark: SparkSession, puts: DataFrame, existing: DataFrame | None
         F.when(~by_own, F.col("_n.namer_type")).alias("namer_type"),
         F.when(~by_own, F.col("_n.namer_id")).alias("namer_id"))
     creation = cut(creation)
-    starts = _resolve_starts(cut, creation,
-                             None if existing is None else existing.select(*ENTITY, "start_ms"))
+    starts = _resolve_starts(creation, None if existing is None else existing.select(*ENTITY, "start_ms"))
     entities = (starts.join(creation.select(*ENTITY, "owner"), ENTITY, "left")
                 .select(*ENTITY, "start_ms", "insert_ms", "owner", "source")).checkpoint(eager=True)
     cut.release()
@@ -242,8 +232,14 @@ def build_store(spark: SparkSession, puts: DataFrame, existing: DataFrame | None
     rejects = (meta.join(valid_seqs, "seq", "left_anti")
                .select("seq", *ENTITY, F.lit("NO_START_TIME").alias("error")))
     return EntityStore(entities=entities, events=merge_events(valid_puts), tags=merge_tags(valid_puts),
-                       relations=relations, rejects=rejects, valid_puts=valid_puts,
-                       owner_updates=owner_updates)
+                       relations=relations, rejects=rejects, owner_updates=owner_updates)
+
+
+def write_store(store: EntityStore, store_dir: str, mode: str = "errorifexists") -> None:
+    """Write the tables of a store below ``store_dir``."""
+    for name, rows in (("entities", store.entities), ("entity_events", store.events), ("entity_tags", store.tags),
+                       ("entity_relations", store.relations), ("entity_rejects", store.rejects)):
+        rows.write.mode(mode).parquet(f"{store_dir}/{name}")
 
 
 # ----------------------------------------------------------------- reads
@@ -381,4 +377,4 @@ def expire(store: EntityStore, cutoff_ms: int) -> EntityStore:
     rel = rel.join(gone_rel, ["rel_type", "rel_id"], "left_anti")
     return EntityStore(entities=keep, events=store.events.join(gone, ENTITY, "left_anti"),
                        tags=store.tags.join(gone, ENTITY, "left_anti"), relations=rel,
-                       rejects=store.rejects, valid_puts=store.valid_puts)
+                       rejects=store.rejects)

@@ -22,6 +22,7 @@ from gridlens.operators import rollups as R
 from gridlens.plans import history as HP
 from gridlens.plans import io as IOP
 from gridlens.plans import tagged as TP
+from gridlens.plans.entities import stored
 from gridlens.session import ensure_checkpoint_dir
 from gridlens.sources import read_table
 from gridlens.sources import store as ST
@@ -90,28 +91,12 @@ def write_entity_store(spark: SparkSession, tables_dir: str, store_dir: str, mod
 
     Folding the same log again gives the same tables.
     """
-    st = E.build_store(spark, read_table(spark, tables_dir, "entity_puts"))
-    _write_store(st, store_dir, mode)
-
-
-def _write_store(st: E.EntityStore, store_dir: str, mode: str = "errorifexists") -> None:
-    st.entities.write.mode(mode).parquet(f"{store_dir}/entities")
-    st.events.write.mode(mode).parquet(f"{store_dir}/entity_events")
-    st.tags.write.mode(mode).parquet(f"{store_dir}/entity_tags")
-    st.relations.write.mode(mode).parquet(f"{store_dir}/entity_relations")
-    st.rejects.write.mode(mode).parquet(f"{store_dir}/entity_rejects")
+    E.write_store(E.build_store(spark, read_table(spark, tables_dir, "entity_puts")), store_dir, mode)
 
 
 def expire_entity_store(spark: SparkSession, store_dir: str, dst: str, cutoff_ms: int) -> None:
     """Rewrite a written entity store into ``dst`` without entities started at or before the cutoff."""
-    st = E.EntityStore(
-        entities=spark.read.parquet(f"{store_dir}/entities"),
-        events=spark.read.parquet(f"{store_dir}/entity_events"),
-        tags=spark.read.parquet(f"{store_dir}/entity_tags"),
-        relations=spark.read.parquet(f"{store_dir}/entity_relations"),
-        rejects=spark.read.parquet(f"{store_dir}/entity_rejects"),
-        valid_puts=spark.read.parquet(f"{store_dir}/entity_rejects").limit(0))
-    _write_store(E.expire(st, cutoff_ms), dst)
+    E.write_store(E.expire(stored(spark, store_dir), cutoff_ms), dst)
 
 
 def write_logs_table(spark: SparkSession, tables_dir: str, dst: str, mode: str = "errorifexists") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -60,6 +61,33 @@ def expire_days(spark: SparkSession, path: str, ts_col: str, now_ms: int, ttl_ms
     PartitionedTable(spark, path, day_col).expire(ts_col, cutoff, day)
 
 
+def _path(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def files_digest(spark: SparkSession, path: str) -> str:
+    """A short name for a table's present files: it changes with their names, sizes and times."""
+    p, fs = _path(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:24]
+
+
+def has_result(spark: SparkSession, path: str) -> bool:
+    """Whether a job has finished writing the folder ``path``."""
+    p, fs = _path(spark, path)
+    return fs.exists(p.suffix("/_SUCCESS"))
+
+
+def settle(spark: SparkSession, draft: str, path: str) -> str:
+    """Give a finished folder its final name and return that; if another job was first, the draft stays and counts."""
+    (p, fs), (to, _) = _path(spark, draft), _path(spark, path)
+    return path if not fs.exists(to) and fs.rename(p, to) else draft
+
+
 def compact(df: DataFrame, dst: str, n_files: int, order_by: Sequence[str] | None = None) -> None:
     """Rewrite ``df`` into a new folder as at most ``n_files`` files.
 
