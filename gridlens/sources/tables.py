@@ -37,6 +37,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("app_id", _S), ("record", _S), ("written_ms", _L), ("name", _S), ("app_type", _S),
         ("queue", _S), ("user_name", _S), ("submit_ms", _L), ("start_ms", _L), ("finish_ms", _L),
         ("diagnostics", _S), ("final_status", _S), ("state", _S), ("tags", T.ArrayType(_S))),
+    "entity_posts": _struct(
+        ("post_id", _L), ("received_ms", _L), ("remote_user", _S), ("body", _S)),
     "attempt_records": _struct(
         ("app_attempt_id", _S), ("app_id", _S), ("attempt_no", _I), ("record", _S),
         ("written_ms", _L), ("host", _S), ("rpc_port", _I), ("master_container_id", _S),
