@@ -22,7 +22,7 @@ from gridlens.sources.versions import PartitionedTable
 from gridlens.streaming.jobs import file_stream
 
 #: Parts that the tables are kept in; a micro-batch reads and writes only those of its entities.
-BUCKETS = 64
+BUCKETS = 16
 ORDER = ["insert_ms", "post_id", "place"]
 
 
