@@ -38,7 +38,8 @@ START, END = 0xFE, 0xFF  # bytes that UTF-8 never holds
 #: Bytes of text handled together in numpy.
 CHUNK = 1 << 22
 #: Bytes of the documents of one part, and what a document counts besides its text.
-PART_BYTES, ROW_BYTES = 1 << 25, 256
+#: Larger parts repeat fewer of each other's grams.
+PART_BYTES, ROW_BYTES = 3 << 24, 256
 #: Slots for looking up the grams of a part.
 SLOT_BITS = 22
 SMOOTHING = 0.1
@@ -282,7 +283,10 @@ def language_scores(docs: DataFrame) -> DataFrame:
     count as empty.  Words are told apart by a 64-bit hash.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = stored(docs.select(F.col("doc_id").cast("long"), "text", "held_out").mapInArrow(parts, PART_ROWS), "parts")
+    size = docs.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
+    # A task reads enough small inputs to fill a part, unless that left cores idle.
+    tasks = max(1 + size // PART_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
+    rows = stored(docs.select(F.col("doc_id").cast("long"), "text", "held_out").coalesce(tasks).mapInArrow(parts, PART_ROWS), "parts")
     texts = rows.filter("key is null").select("part", "doc_id", "held_out", "text")
     keys = rows.filter("key is not null").select("part", "is_word", "key")
     counts = stored(rows.filter("key is not null").groupBy("is_word", "key").agg(F.sum("n").alias("n")), "counts")
