@@ -118,3 +118,23 @@ def key_range(df: DataFrame, key: str, lo: str, hi: str) -> DataFrame:
     if lo >= hi:
         return df.limit(0)
     return df.filter((F.col(key) >= F.lit(lo)) & (F.col(key) < F.lit(hi)))
+
+
+def with_ranges(df: DataFrame, key: str, parts: int) -> DataFrame:
+    """Rows with ``pos``, the position of their key among all distinct keys, and ``range_no``.
+
+    Range i of ``parts`` holds the positions from floor(i * n / parts) up to,
+    but not including, floor((i + 1) * n / parts), for n distinct keys.
+    """
+    if parts < 1:
+        raise ValueError("parts must be at least 1")
+    keys = with_global_position(df.select(key).distinct(), [F.col(key)])
+    range_no = F.expr(f"((pos + 1) * {parts} - 1) div {max(1, keys.count())}").cast("int")
+    return df.join(keys.select(key, "pos", range_no.alias("range_no")), key)
+
+
+def range_table(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each range of ``with_ranges`` that isn't empty."""
+    keys = rows.groupBy("range_no", "pos").agg(F.min(key).alias("k"))
+    return keys.groupBy("range_no").agg(F.min("pos").alias("first_position"), F.min("k").alias("first_key"),
+                                        F.max("k").alias("last_key"), F.count("*").alias("keys"))

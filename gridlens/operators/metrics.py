@@ -10,6 +10,7 @@ meaning the same, replayed and rewritten points.  ``normalize_points`` and
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -134,27 +135,31 @@ def unpack_series(records: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame
     return records.select(*keys, F.explode("points").alias("ts_ms", "value"))
 
 
-def name_filter(col: Column | str, include: Sequence[str] = (), exclude: Sequence[str] = ()) -> Column:
+def whole_match(pattern: str, syntax: str = "glob") -> str:
+    """A pattern as a Java regular expression for the whole text; ``syntax`` is glob or regex."""
+    if syntax not in ("glob", "regex"):
+        raise ValueError(f"unknown pattern syntax {syntax!r}")
+    return glob_to_regex(pattern) if syntax == "glob" else rf"\A(?:{pattern})\z"
+
+
+def name_filter(col: Column | str, include: Sequence[str] = (), exclude: Sequence[str] = (), syntax: str = "glob") -> Column:
     """Predicate with the pattern filter precedence on a name column.
 
     Accept on an include match; else reject on an exclude match; else reject
     only when includes are given and excludes are not; else accept.
     """
     c = F.col(col) if isinstance(col, str) else col
-    inc = _any_glob(c, include)
-    exc = _any_glob(c, exclude)
-    fallback = F.lit(not (len(include) > 0 and len(exclude) == 0))
-    return F.when(inc, True).when(exc, False).otherwise(fallback)
+    return _verdict(_any_match(c, include, syntax), _any_match(c, exclude, syntax), include, exclude)
+
 
+def _verdict(included: Column, excluded: Column, include: Sequence[str], exclude: Sequence[str]) -> Column:
+    return F.when(included, True).when(excluded, False).otherwise(F.lit(not include or bool(exclude)))
 
-def _any_glob(c: Column, patterns: Sequence[str]) -> Column:
+
+def _any_match(c: Column, patterns: Sequence[str], syntax: str) -> Column:
     if not patterns:
         return F.lit(False)
-    cond = None
-    for p in patterns:
-        m = c.rlike(glob_to_regex(p))
-        cond = m if cond is None else (cond | m)
-    return F.coalesce(cond, F.lit(False))
+    return F.coalesce(reduce(Column.__or__, [c.rlike(whole_match(p, syntax)) for p in patterns]), F.lit(False))
 
 
 def filter_names(df: DataFrame, col: str, include: Sequence[str] = (),
@@ -163,28 +168,33 @@ def filter_names(df: DataFrame, col: str, include: Sequence[str] = (),
     return df.filter(name_filter(col, include, exclude))
 
 
-def _tag_rules(tags: str, rules: Sequence[str]) -> Column:
-    if not rules:
-        return F.lit(False)
-    def rule_match(name, rx):
-        return F.exists(F.col(tags), lambda t: (t["name"] == F.lit(name))
-                        & t["value"].isNotNull() & t["value"].rlike(rx))
+def tag_rule(rule: str) -> tuple[str, str]:
+    """Tag name and value pattern of a ``name:pattern`` rule."""
+    name, colon, pattern = rule.partition(":")
+    if not colon or not name:
+        raise ValueError(f"a tag rule must be name:pattern, not {rule!r}")
+    return name, pattern
+
+
+def tag_filter(tags: Column | str, include: Sequence[str] = (), exclude: Sequence[str] = (), syntax: str = "glob") -> Column:
+    """Predicate on an array of tags by ``name:pattern`` rules, with name-filter precedence.
+
+    A rule matches if any tag of exactly that name has a matching value.
+    """
+    def matches(rule: str) -> Column:
+        name, pattern = tag_rule(rule)
+        return F.exists(tags, lambda t: (t["name"] == name) & t["value"].isNotNull() & t["value"].rlike(whole_match(pattern, syntax)))
+
+    def any_rule(rules: Sequence[str]) -> Column:
+        return F.coalesce(reduce(Column.__or__, map(matches, rules)), F.lit(False)) if rules else F.lit(False)
 
-    cond = None
-    for rule in rules:
-        name, _, pattern = rule.partition(":")
-        m = rule_match(name, glob_to_regex(pattern))
-        cond = m if cond is None else (cond | m)
-    return F.coalesce(cond, F.lit(False))
+    return _verdict(any_rule(include), any_rule(exclude), include, exclude)
 
 
 def filter_tags(df: DataFrame, include: Sequence[str] = (), exclude: Sequence[str] = (),
                 tags: str = "tags") -> DataFrame:
-    """Keep records whose ``name:pattern`` tag rules pass, with name-filter precedence."""
-    inc = _tag_rules(tags, include)
-    exc = _tag_rules(tags, exclude)
-    fallback = F.lit(not (len(include) > 0 and len(exclude) == 0))
-    return df.filter(F.when(inc, True).when(exc, False).otherwise(fallback))
+    """Keep records whose tags pass ``tag_filter``."""
+    return df.filter(tag_filter(tags, include, exclude))
 
 
 def flatten_tagged(tagged: DataFrame, tags_for_context: dict[str, Sequence[str]]) -> DataFrame:

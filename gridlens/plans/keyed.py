@@ -62,6 +62,32 @@ def key_range_scan(spark: SparkSession, tables_dir: str, lo: str = "container_17
     return KV.key_range(read_table(spark, tables_dir, "container_records"), "container_id", lo, hi)
 
 
+def key_split_ranges(spark: SparkSession, tables_dir: str, parts: int = 64) -> DataFrame:
+    """Ranges of equally many container ids, for exports that run side by side."""
+    ensure_checkpoint_dir(spark)
+    ids = read_table(spark, tables_dir, "container_records").select("container_id").distinct()
+    return KV.range_table(KV.with_ranges(ids, "container_id", parts), "container_id")
+
+
+def write_ranges(rows: DataFrame, key: str, path: str, parts: int = 64) -> None:
+    """Write rows split by ranges of their keys: ``rows`` with a folder for each range, and the table ``ranges``."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    (KV.with_ranges(rows, key, parts).repartition("range_no").sortWithinPartitions("range_no", "pos")
+     .write.partitionBy("range_no").parquet(f"{path}/rows"))
+    KV.range_table(rows.sparkSession.read.parquet(f"{path}/rows"), key).coalesce(1).write.parquet(f"{path}/ranges")
+
+
+def entries_at(spark: SparkSession, path: str, position: int) -> DataFrame:
+    """The rows of the key at a position of what ``write_ranges`` wrote; none outside 0 to n - 1.
+
+    The table of ranges tells the one folder to read.
+    """
+    ranges = spark.read.parquet(f"{path}/ranges")
+    at = ranges.filter((F.col("first_position") <= position) & (F.col("first_position") + F.col("keys") > position)).first()
+    rows = spark.read.parquet(f"{path}/rows").filter(F.col("range_no") == (at["range_no"] if at else -1))
+    return rows.filter(F.col("pos") == position).drop("pos", "range_no")
+
+
 def bloom_prefilter(spark: SparkSession, tables_dir: str, bits_per_key: int = 10, k: int = 7) -> DataFrame:
     """Container entity ids passed by a Bloom filter of the container history ids."""
     members = read_table(spark, tables_dir, "container_records").select("container_id").distinct()
@@ -141,3 +167,10 @@ KEY_RANGE_SCAN_SQL = """
 SELECT * FROM container_records
 WHERE container_id >= 'container_1772380812345_0010' AND container_id < 'container_1772380812345_0020'
 """
+
+KEY_SPLIT_RANGES_SQL = """
+WITH k AS (SELECT container_id, row_number() OVER (ORDER BY container_id) - 1 AS pos, count(*) OVER () AS n
+           FROM (SELECT DISTINCT container_id FROM container_records))
+SELECT i AS range_no, min(pos) AS first_position, min(container_id) AS first_key, max(container_id) AS last_key, count(*) AS keys
+FROM k, range(64) r(i) WHERE pos >= (i * n) // 64 AND pos < ((i + 1) * n) // 64 GROUP BY i
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import metrics as M
 from gridlens.operators import tagged as TG
+from gridlens.operators.sinks import Filter, Sink, check_sinks, route
 from gridlens.sources import read_table
 
 DEFAULT_FLATTEN = {"cluster": ["Queue"], "rpc": ["*"]}
@@ -69,6 +70,24 @@ def tag_filter(spark: SparkSession, tables_dir: str,
         "record_id", "ts_ms", "context", "record")
 
 
+SINKS = (
+    Sink("jvm", 10, "jvm", metrics=Filter(include=["Mem.*|Gc(Count|TimeMillis)"])),
+    Sink("queues", 60, "cluster", "glob", records=Filter(include=["Queue*"]), tags=Filter(exclude=["User:svc_*"])),
+    Sink("slow", 60, metrics=Filter(exclude=[".*(NumOps|AvgTime)"])),
+)
+
+
+def metrics_sink_routing(spark: SparkSession, tables_dir: str, sinks: Sequence[Sink] = SINKS) -> DataFrame:
+    """What each configured sink gets of the daemon metrics records."""
+    check_sinks(spark, sinks)
+    return route(_tagged(spark, tables_dir), sinks)
+
+
+def deliver(spark: SparkSession, tables_dir: str, out_dir: str, sinks: Sequence[Sink] = SINKS) -> None:
+    """Write each sink's records into a folder of its own, ``sink=<name>``, in one pass over the records."""
+    metrics_sink_routing(spark, tables_dir, sinks).write.partitionBy("sink").parquet(out_dir)
+
+
 def metric_lines_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records rendered as plain text metric lines."""
     return TG.metric_line(_tagged(spark, tables_dir))
@@ -178,3 +197,18 @@ SELECT record_id, CAST(ts_ms AS VARCHAR) || ' ' || context || '.' || record
        || CASE WHEN len(it) = 0 THEN '' ELSE ': ' || array_to_string(it, ', ') END AS line
 FROM items
 """
+
+METRICS_SINK_ROUTING_SQL = """
+WITH r AS (SELECT *, list_bool_or(list_transform(tags, lambda t: t.name = 'User' AND coalesce(starts_with(t.value, 'svc_'), false))) AS svc
+           FROM tagged_records)
+SELECT 'jvm' AS sink, record_id, ts_ms, list_transform(list_filter(metrics, lambda m: regexp_full_match(m.name, 'Mem.*|Gc(Count|TimeMillis)')),
+       lambda m: {'name': m.name, 'value': m.value}) AS metrics
+FROM r WHERE ts_ms % 10000 = 0 AND context = 'jvm'
+UNION ALL
+SELECT 'queues', record_id, ts_ms, list_transform(metrics, lambda m: {'name': m.name, 'value': m.value})
+FROM r WHERE ts_ms % 60000 = 0 AND context = 'cluster' AND starts_with(record, 'Queue') AND NOT coalesce(svc, false)
+UNION ALL
+SELECT 'slow', record_id, ts_ms, list_transform(list_filter(metrics, lambda m: NOT regexp_full_match(m.name, '.*(NumOps|AvgTime)')),
+       lambda m: {'name': m.name, 'value': m.value})
+FROM r WHERE ts_ms % 60000 = 0
+"""
