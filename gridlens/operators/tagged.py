@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions import bucket_start
@@ -112,15 +112,22 @@ def drop_series(tagged: DataFrame, tags: Sequence[tuple[str, str | None]]) -> Da
     return tagged.filter(~F.coalesce(cond, F.lit(False)))
 
 
+def _number_text(v: Column) -> Column:
+    # Spark writes doubles from 1e7 up with an exponent.
+    large = (v == F.rint(v)) & F.abs(v).between(1e7, 9e18)
+    return F.when(large, F.concat(v.try_cast("bigint").cast("string"), F.lit(".0"))).otherwise(v.cast("string"))
+
+
 def metric_line(tagged: DataFrame) -> DataFrame:
     """Render each record as ``ts context.record: tag=v, metric=v`` (record_id, line).
 
-    Metric values use Spark's shortest round-trip double text (``5.0``).
+    Whole metric values end in ``.0`` at any size that a long holds; others use
+    Spark's shortest round-trip text.
     """
     tag_items = F.transform(F.col("tags"), lambda t: F.concat(
         t["name"], F.lit("="), F.coalesce(t["value"], F.lit("null"))))
     metric_items = F.transform(F.col("metrics"), lambda m: F.concat(
-        m["name"], F.lit("="), m["value"].cast("string")))
+        m["name"], F.lit("="), _number_text(m["value"])))
     items = F.concat(F.coalesce(tag_items, F.array().cast("array<string>")),
                      F.coalesce(metric_items, F.array().cast("array<string>")))
     head = F.concat(F.col("ts_ms").cast("string"), F.lit(" "), F.col("context"), F.lit("."),

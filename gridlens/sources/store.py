@@ -107,22 +107,6 @@ def retain(df: DataFrame, ts_col: str, now_ms: int, ttl_ms: int) -> DataFrame:
     return df.filter(F.col(ts_col) >= F.lit(now_ms - ttl_ms))
 
 
-def expire_by_day(spark: SparkSession, path: str, ts_col: str, now_ms: int, ttl_ms: int,
-                  dst: str, day_col: str = "day", partition_from_ts: bool = True) -> None:
-    """Rewrite a day-partitioned table without expired rows into ``dst``.
-
-    When the partition day is the day of ``ts_col``, day partitions that are
-    entirely expired are skipped by a partition filter (never read) and only
-    the boundary day is filtered row by row.  Otherwise every row is
-    filtered, with Parquet statistics skipping expired row groups.
-    """
-    cutoff = now_ms - ttl_ms
-    df = spark.read.parquet(path)
-    if partition_from_ts:
-        df = df.filter(F.col(day_col) >= F.to_date(F.timestamp_millis(F.lit(cutoff))))
-    retain(df, ts_col, now_ms, ttl_ms).write.mode("errorifexists").partitionBy(day_col).parquet(dst)
-
-
 def write_lines(lines: DataFrame, path: str, col: str = "line", mode: str = "errorifexists") -> None:
     """Write one text line per row."""
     lines.select(col).write.mode(mode).text(path)

@@ -2,6 +2,7 @@
 
 import json
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from gridlens.functions import canonical_json, glob_to_regex
 from gridlens.operators import entities, logs, resources, tagged
 from gridlens.plans import io
+from gridlens.plans import logs as log_jobs
 from gridlens.sources import SCHEMAS
 from gridlens.sources.readers import read_entity_batches
+from gridlens.sources.store import read_days
 from gridlens.streaming import jobs
 
 
@@ -54,7 +57,7 @@ def test_gauges_restart_running_values_without_losing_digits(spark):
 def test_repeated_posts_add_no_rejects_again(spark, tmp_path):
     body = json.dumps({"metrics": [{"metricname": "m", "hostname": "h", "appid": "a", "metrics": {"5": 1, "6": "x"}}]})
     posts = lambda *rows: spark.createDataFrame(rows, "post_id long, received_ms long, body string")
-    stored = lambda: sorted(map(tuple, spark.read.parquet(rejects).select("post_id", "reason").collect()))
+    stored = lambda: sorted(map(tuple, read_days(spark, rejects).select("post_id", "reason").collect()))
     samples, rejects = str(tmp_path / "samples"), str(tmp_path / "rejects")
     for _ in range(2):
         io.ingest_posts(spark, posts((1, 10, body), (2, 11, "{")), samples, rejects)
@@ -108,3 +111,21 @@ def test_a_replayed_entity_batch_does_not_see_its_own_writes(spark, tmp_path, mo
     assert jobs.read_latest(spark, str(tmp_path / "store/entities")).count() == 1
     run()
     assert [r.seq for r in spark.read.parquet(str(tmp_path / "store/rejects")).collect()] == [0]
+
+
+def test_large_whole_metric_values_keep_their_digits(spark):
+    values = [5.0, 12345678.0, -3e9, 0.5, 1e17, 123456789.5, 1e300, None]
+    record = [(1, 7, "h", "c", "r", [], [("m", "gauge", v) for v in values])]
+    line = tagged.metric_line(spark.createDataFrame(record, SCHEMAS["tagged_records"])).first().line
+    assert line.startswith("7 c.r: m=5.0, m=12345678.0, m=-3000000000.0, m=0.5, m=100000000000000000.0, ")
+
+
+def test_invalid_json_log_lines_are_set_aside(spark):
+    content = b'{"time": 5, "level": "info"}\n{"time": "x"}\n{"time": 6, "level": "WARN"}\n{"ti'
+    work = tempfile.mkdtemp(prefix="gridlens-logs-")
+    spark.createDataFrame([("/a", "o", None, "n", None, "rm-json", len(content), 1, bytearray(content))],
+                          SCHEMAS["log_files"]).write.parquet(f"{work}/log_files.parquet")
+    log_jobs.write_log_level_counts(spark, work, f"{work}/out")
+    assert [tuple(r) for r in spark.read.parquet(f"{work}/out/counts").select("info", "warn").collect()] == [(1, 1)]
+    bad = spark.read.parquet(f"{work}/out/quarantine").orderBy("line_no").collect()
+    assert [(r.path, r.line) for r in bad] == [("/a", '{"time": "x"}'), ("/a", '{"ti')] and bad[1].line_no - bad[0].line_no == 2
