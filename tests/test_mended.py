@@ -64,7 +64,7 @@ def test_repeated_posts_add_no_rejects_again(spark, tmp_path):
         assert stored() == [(1, "not_numeric"), (2, "malformed")]
     io.ingest_posts(spark, posts((2, 12, "[")), samples, rejects)
     assert stored() == [(1, "not_numeric"), (2, "malformed"), (2, "malformed")]
-    assert spark.read.parquet(samples).count() == 1
+    assert read_days(spark, samples).count() == 1
 
 
 def test_entity_batches_are_numbered_in_order_of_arrival(spark, tmp_path):
