@@ -5,7 +5,6 @@ import tempfile
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
-from gridlens.operators import rollups as R
 from gridlens.plans import io, metrics, tiers, writers
 from gridlens.sources import SCHEMAS
 from gridlens.sources.store import read_days
