@@ -11,7 +11,9 @@ Every context that occurs has its place in the tree, so the tree grows with the
 corpus and stays in stored tables.  Contexts that end in the same bytes are
 weighed together in one task; only the contexts of up to SHORT bytes, whose
 number the alphabet limits, are sent to all tasks.  Documents are scored in
-parts of bounded size, each joined by the values of its own distinct grams.  A
+parts of bounded size, each joined by the values of its own distinct grams.
+Grams travel as compressed arrays, one for each part and bucket of context
+endings, so Spark moves thousands of rows where there are millions of grams.  A
 smoothed word model is scored beside it in the same way.
 """
 
@@ -24,12 +26,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm.simhash import whole_cells
 from gridlens.llm.texts import ensure_checkpoint_dir, stored, table
 from gridlens.llm.toxicity import in_fold
 
@@ -41,9 +44,37 @@ CHUNK = 1 << 22
 PART_BYTES, ROW_BYTES = 1 << 25, 256
 #: Slots for looking up the grams of a part.
 SLOT_BITS = 22
+#: Buckets of grams by the end of their context; as many again hold the words, by their hash.
+BUCKETS = 256
+#: Grams whose contexts are weighed at a time, and parts whose grams are handled together.
+PIECE, PARTS_TOGETHER = 1 << 19, 256
 SMOOTHING = 0.1
 
 
+def packed(values: np.ndarray) -> bytes:
+    """An array of 8-byte numbers, compressed with the bytes of equal weight side by side."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys, stored as the steps between them."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+
+
+def _ending_hash(gram: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of the SHORT + 1 bytes before the last of each gram."""
+    ending = gram >> np.uint64(8) & np.uint64((1 << 8 * SHORT + 8) - 1)
+    return ending * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+
+
 def grams(texts: list[bytes], depth: int = DEPTH) -> np.ndarray:
     """For every byte of the texts and their end marks: itself and the ``depth`` bytes before, as one number."""
     mark = bytes([START]) * depth
@@ -140,49 +171,66 @@ class ContextTree:
         return p, longer
 
 
-def _long_contexts(part: pa.Table) -> tuple[np.ndarray, ContextTree]:
-    gram = part.column("key").to_numpy().astype(np.uint64)
-    return gram, ContextTree(gram, part.column("n").to_numpy(), range(DEPTH, SHORT, -1))
+def _long_contexts(gram: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, ContextTree]]:
+    """Places and tree of the grams of a bucket, some at a time but all of one ending together."""
+    piece = _ending_hash(gram) // np.uint64(BUCKETS) % np.uint64(1 + len(gram) // PIECE)
+    for i in range(1 + len(gram) // PIECE):
+        at = np.flatnonzero(piece == i)
+        if len(at):
+            yield at, ContextTree(gram[at], n[at], range(DEPTH, SHORT, -1))
+
+
+def summed_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for all rows of a bucket: its distinct keys with the sums of their counts."""
+    bucket, key, n, more, waiting = None, np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
+    for batch in batches:
+        for bucket, keys, counts in zip(*(batch.column(c).to_pylist() for c in ("bucket", "keys", "n"))):
+            more.append((unpacked_keys(keys), unpacked(counts, np.int64)))
+            waiting += len(more[-1][0])
+            if waiting > max(CHUNK, len(key)):
+                key, n = _summed(*map(np.concatenate, zip((key, n), *more)))
+                more, waiting = [], 0
+    key, n = _summed(*map(np.concatenate, zip((key, n), *more)))
+    yield pa.RecordBatch.from_pydict({"bucket": [bucket], "keys": [packed_keys(key)], "n": [packed(n)],
+                                      "total": [int(n.sum())], "known": [int((n > 0).sum())]})
+
+
+def short_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each bucket adds to the short contexts: the code lengths that longer ones pass on to each of the eight
+    choices, and, as choice 8, the counts of the short grams."""
+    for batch in batches:
+        for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("n").to_pylist()):
+            gram, n = unpacked_keys(keys), unpacked(counts, np.int64)
+            nodes = [(bit, *above) for _, tree in _long_contexts(gram, n) for bit, above in enumerate(tree.above)]
+            nodes.append((8, *_summed(gram & np.uint64((1 << 8 * SHORT + 8) - 1), n)))
+            for bit, node, value in nodes:
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(node), bit, np.int32)), pa.array(node.view(np.int64)),
+                                                  pa.array(value.astype(float))], ["bit", "node", "value"])
 
 
-def code_lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What the contexts of over SHORT bytes pass on to the choices of the longest short ones."""
-    for part in whole_cells(batches):
-        for bit, (node, code) in enumerate(_long_contexts(part)[1].above):
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(node), bit, np.int32)), pa.array(node.view(np.int64)),
-                                              pa.array(code)], ["bit", "node", "code"])
+def short_tree(counts: DataFrame) -> tuple[np.ndarray, ContextTree]:
+    """The grams of up to SHORT bytes of context, in order, and their tree."""
+    nodes = (counts.filter(F.col("bucket") < BUCKETS).mapInArrow(short_nodes, "bit int, node long, value double")
+             .groupBy("bit", "node").agg(F.sum("value").alias("value")).toArrow()
+             .sort_by([("bit", "ascending"), ("node", "ascending")]))
+    bit, node, value = (nodes.column(c).to_numpy() for c in ("bit", "node", "value"))
+    known = node[bit == 8].astype(np.uint64)
+    return known, ContextTree(known, value[bit == 8], range(SHORT, -1, -1), [value[bit == b] for b in range(8)])
 
 
-def gram_values(counts: DataFrame) -> DataFrame:
-    """(key, value): log10 probability of the last byte of each gram after the others.
+def gram_values(gram: np.ndarray, n: np.ndarray, known: np.ndarray, top: ContextTree) -> np.ndarray:
+    """log10 probability of the last byte of each gram of a bucket after the others.
 
-    ``counts`` is a stored table (key, n) of all grams to score, with how often
-    each occurs in the training texts (0 if never).
+    ``n`` tells how often each occurs in the training texts (0 if never).
     """
-    spark = counts.sparkSession
-    ending = F.shiftright("key", 8).bitwiseAND((1 << 8 * SHORT + 8) - 1)
-    cells = counts.select(ending.alias("cell"), "key", "n").repartition("cell").sortWithinPartitions("cell")
-    codes = (cells.mapInArrow(code_lengths, "bit int, node long, code double").groupBy("bit", "node")
-             .agg(F.sum("code").alias("code")).toArrow().sort_by([("bit", "ascending"), ("node", "ascending")]))
-    few = (counts.groupBy(F.col("key").bitwiseAND((1 << 8 * SHORT + 8) - 1).alias("key")).agg(F.sum("n").alias("n"))
-           .toArrow().sort_by("key"))
-    bit, code = codes.column("bit").to_numpy(), codes.column("code").to_numpy()
-    known = few.column("key").to_numpy().astype(np.uint64)
-    short = spark.sparkContext.broadcast((known, ContextTree(
-        known, few.column("n").to_numpy(), range(SHORT, -1, -1), [code[bit == b] for b in range(8)])))
-
-    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, top = short.value
-        for part in whole_cells(batches):
-            gram, tree = _long_contexts(part)
-            none = np.full((8, len(gram)), 0.5)
-            p, longer = tree.mix(np.arange(len(gram)), none, np.zeros(none.shape, bool))
-            p, _ = top.mix(np.searchsorted(known, gram & np.uint64((1 << 8 * SHORT + 8) - 1)), p, longer)
-            choice = gram >> np.arange(7, -1, -1, dtype=np.uint64)[:, None] & np.uint64(1)
-            value = np.log10(np.where(choice == 1, p, 1 - p)).sum(0)
-            yield pa.RecordBatch.from_arrays([part.column("key").combine_chunks(), pa.array(value)], ["key", "value"])
-
-    return cells.mapInArrow(values, "key long, value double")
+    values = np.empty(len(gram))
+    for at, tree in _long_contexts(gram, n):
+        none = np.full((8, len(at)), 0.5)
+        p, longer = tree.mix(np.arange(len(at)), none, np.zeros(none.shape, bool))
+        p, _ = top.mix(np.searchsorted(known, gram[at] & np.uint64((1 << 8 * SHORT + 8) - 1)), p, longer)
+        choice = gram[at] >> np.arange(7, -1, -1, dtype=np.uint64)[:, None] & np.uint64(1)
+        values[at] = np.log10(np.where(choice == 1, p, 1 - p)).sum(0)
+    return values
 
 
 class _Words:
@@ -196,17 +244,17 @@ class _Words:
         return np.fromiter(map(self.ids.__getitem__, text.lower().split()), np.int64)
 
     def hashes(self) -> np.ndarray:
-        return np.fromiter(map(xxhash.xxh64_intdigest, self.ids), np.uint64, len(self.ids)).view(np.int64)
+        return np.fromiter(map(xxhash.xxh64_intdigest, self.ids), np.uint64, len(self.ids))
 
 
-PART_ROWS = "part long, doc_id long, held_out boolean, text binary, is_word boolean, key long, n long"
+PART_ROWS = "part long, doc_id long, held_out boolean, text binary, bucket long, keys binary, n binary"
 
 
 def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The documents with the number of their part, and the distinct grams and words of each part with their
     training counts."""
-    names = ["part", "doc_id", "held_out", "text", "is_word", "key", "n"]
-    kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.bool_(), pa.int64(), pa.int64()]
+    names = ["part", "doc_id", "held_out", "text", "bucket", "keys", "n"]
+    kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.int64(), pa.binary(), pa.binary()]
 
     def filled(size: int, **values: pa.Array) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([values.get(k, pa.nulls(size, t)) for k, t in zip(names, kinds)], names)
@@ -215,9 +263,16 @@ def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = words.hashes()
         trained = np.zeros(len(hashes), np.int64)
         trained[:len(times)] = times
-        for is_word, key, n in ((False, gram.view(np.int64), count), (True, hashes, trained)):
-            yield filled(len(key), part=pa.array(np.full(len(key), number)), is_word=pa.array(np.full(len(key), is_word)),
-                         key=pa.array(key), n=pa.array(n))
+        for key, n, bucket in ((gram, count, _ending_hash(gram) % np.uint64(BUCKETS)),
+                               (*_summed(hashes, trained), None)):
+            bucket = key % np.uint64(BUCKETS) + np.uint64(BUCKETS) if bucket is None else bucket
+            order = np.argsort(bucket, kind="stable")
+            first = np.flatnonzero(np.diff(bucket[order], prepend=~bucket[order][:1]))
+            rows = np.split(order, first[1:]) if len(first) else []
+            yield filled(len(rows), part=pa.array(np.full(len(rows), number)),
+                         bucket=pa.array(bucket[order][first].astype(np.int64)),
+                         keys=pa.array([packed_keys(key[r]) for r in rows], pa.binary()),
+                         n=pa.array([packed(n[r]) for r in rows], pa.binary()))
 
     number, size = TaskContext.get().partitionId() << 24, 0
     gram, count, words, times = np.zeros(0, np.uint64), np.zeros(0, np.int64), _Words(), np.zeros(0, np.int64)
@@ -246,12 +301,18 @@ def _slots(gram: np.ndarray) -> np.ndarray:
     return (gram * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
+def _entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All keys of the rows in order, with their values."""
+    key = np.concatenate([np.zeros(0, np.uint64), *map(unpacked_keys, rows.column("keys").to_pylist())])
+    value = np.concatenate([np.zeros(0), *(unpacked(v, float) for v in rows.column("value").to_pylist())])
+    order = np.argsort(key)
+    return key[order], value[order]
+
+
 def part_scores(docs: pa.Table, vocabulary: pa.Table) -> pa.Table:
     """Sums over the grams and the words of each document of a part."""
-    is_word = vocabulary.column("is_word").to_numpy()
-    key, value = vocabulary.column("key").to_numpy(), vocabulary.column("value").to_numpy()
-    order = np.argsort(key[~is_word])
-    gram, chance = key[~is_word][order].astype(np.uint64), value[~is_word][order]
+    gram, chance = _entries(vocabulary.filter(pc.less(vocabulary.column("bucket"), BUCKETS)))
+    word, trained = _entries(vocabulary.filter(pc.greater_equal(vocabulary.column("bucket"), BUCKETS)))
     place = np.zeros(1 << SLOT_BITS, np.int32)
     place[_slots(gram)] = np.arange(len(gram))
     texts, scores = docs.column("text").to_pylist(), []
@@ -264,8 +325,7 @@ def part_scores(docs: pa.Table, vocabulary: pa.Table) -> pa.Table:
         scores.append(np.add.reduceat(chance[at], np.concatenate([[0], ends[:-1]])))
     words = _Words()
     numbers = [words.numbers(t) for t in texts]
-    order = np.argsort(key[is_word])
-    times = value[is_word][order][np.searchsorted(key[is_word][order], words.hashes())]
+    times = trained[np.searchsorted(word, words.hashes())]
     logs = np.log10(times + SMOOTHING)
     return pa.table({"doc_id": docs.column("doc_id"), "held_out": docs.column("held_out"),
                      "n_tokens": pa.array([len(w) + 1 for w in numbers], pa.int64()),
@@ -281,18 +341,34 @@ def language_scores(docs: DataFrame) -> DataFrame:
     model) and score (context tree), both as log10 probabilities.  Null texts
     count as empty.  Words are told apart by a 64-bit hash.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     rows = stored(docs.select(F.col("doc_id").cast("long"), "text", "held_out").mapInArrow(parts, PART_ROWS), "parts")
-    texts = rows.filter("key is null").select("part", "doc_id", "held_out", "text")
-    keys = rows.filter("key is not null").select("part", "is_word", "key")
-    counts = stored(rows.filter("key is not null").groupBy("is_word", "key").agg(F.sum("n").alias("n")), "counts")
-    words = counts.filter("is_word")
-    ends = texts.filter(~F.col("held_out")).count()
-    total = words.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
-    n, v = (total["n"] or 0) + ends, total["v"] + (ends > 0)
-    values = stored(gram_values(counts.filter(~F.col("is_word")).select("key", "n")).select(F.lit(False).alias("is_word"), "key", "value")
-                    .union(words.select("is_word", "key", F.col("n").cast("double"))), "values")
-    vocabulary = keys.join(values, ["is_word", "key"]).select(F.col("part").alias("of"), "is_word", "key", "value")
+    texts = rows.filter("bucket is null").select("part", "doc_id", "held_out", "text")
+    size = texts.agg(F.count_if(~F.col("held_out")).alias("ends"), F.count_distinct("part").alias("parts")).first()
+    ends, groups = size["ends"], 1 + size["parts"] // PARTS_TOGETHER
+    grams_of = (rows.filter("bucket is not null")
+                .select("part", "bucket", "keys", "n", F.pmod(F.xxhash64("part"), F.lit(groups)).alias("together")))
+    sums = "bucket long, keys binary, n binary, total long, known long"
+    counts = stored(grams_of.groupBy("bucket", "together").applyInArrow(summed_buckets, sums)
+                    .groupBy("bucket").applyInArrow(summed_buckets, sums), "counts")
+    total = counts.filter(F.col("bucket") >= BUCKETS).agg(F.sum("total").alias("n"), F.sum("known").alias("v")).first()
+    n, v = (total["n"] or 0) + ends, (total["v"] or 0) + (ends > 0)
+    short = spark.sparkContext.broadcast(short_tree(counts))
+
+    def part_values(mine: pa.Table, counted: pa.Table) -> pa.Table:
+        out = []
+        if mine.num_rows:
+            bucket, keys, times = (counted.column(c)[0].as_py() for c in ("bucket", "keys", "n"))
+            key, value = unpacked_keys(keys), unpacked(times, np.int64)
+            value = gram_values(key, value, *short.value) if bucket < BUCKETS else value.astype(float)
+            out = [packed(value[np.searchsorted(key, unpacked_keys(k))]) for k in mine.column("keys").to_pylist()]
+        return pa.table({"of": mine.column("part"), "bucket": mine.column("bucket"), "keys": mine.column("keys"),
+                         "value": pa.array(out, pa.binary())})
+
+    everywhere = counts.select("bucket", "keys", "n", F.explode(F.expr(f"sequence(0L, {groups - 1}L)")).alias("together"))
+    vocabulary = (grams_of.drop("n").groupBy("bucket", "together").cogroup(everywhere.groupBy("bucket", "together"))
+                  .applyInArrow(part_values, "of long, bucket long, keys binary, value binary"))
     sums = texts.groupBy("part").cogroup(vocabulary.groupBy("of")).applyInArrow(
         part_scores, "doc_id long, held_out boolean, n_tokens long, known long, logs double, score double")
     none = math.log10(n + SMOOTHING * (v + 1))
