@@ -1,6 +1,8 @@
 """Licence notices in texts, found with DataFrame functions alone.
 
-Every line, every paragraph and the whole text is a candidate.  Its normalised
+Every line, every paragraph and the whole text is a candidate, and so is every
+stretch that opens as a template does and has its length: that finds a notice
+within a sentence and a licence of several paragraphs above code.  Its normalised
 words are compared with licence templates by the Dice coefficient over their
 sets of word pairs.  A candidate can only reach the threshold if its set is
 about as large as the template's, so most templates are ruled out by size
@@ -79,9 +81,13 @@ TEMPLATES = (
 )
 
 
+def template_words(text: str) -> list[str]:
+    return re.sub(r"[^\w]|_", " ", text.lower()).split()
+
+
 def template_pairs(text: str) -> list[str]:
     """Distinct pairs of neighbouring words, normalised as ``word_pairs`` does."""
-    words = re.sub(r"[^\w]|_", " ", text.lower()).split()
+    words = template_words(text)
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
@@ -118,33 +124,55 @@ def _templates(min_dice: float) -> Column:
                               F.lit(len(p) * (2 - min_dice) / min_dice).alias("high")) for name, p in rows])
 
 
+def opened_stretches(flat: Column) -> Column:
+    """Stretches of a text that open with the first three words of a template and have as many words as it has.
+
+    Each comes with the hash of the words from its opening on, which those of one place share.
+    """
+    sizes = sorted({(" ".join(words[:3]), len(words)) for _, text in TEMPLATES for words in [template_words(text)]})
+    opening = "|".join(sorted({o for o, _ in sizes}))
+    rest = f"(?<![^ ])(?=((?:{opening})(?: [^ ]+){{0,{max(n for _, n in sizes) - 3}}}))"
+    known = F.array(*[F.struct(F.lit(o).alias("opening"), F.lit(n).alias("words")) for o, n in sizes])
+    return F.flatten(F.transform(F.regexp_extract_all(flat, F.lit(rest), F.lit(1)), lambda start: F.transform(
+        F.filter(known, lambda t: start.startswith(t["opening"])),
+        lambda t: F.struct(F.xxhash64(start).alias("place"),
+                           F.call_function("substring_index", start, F.lit(" "), t["words"]).alias("passage")))))
+
+
 def license_notices(docs: DataFrame, min_dice: float = MIN_DICE, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """A row (doc_id, license, dice, words) for each passage that is a licence notice.
+    """A row (doc_id, license, dice, words) for each licence that a document names or holds.
 
-    Of several templates the most similar counts, the alphabetically first
-    among equals.  A passage that repeats in a text is listed once.  Null and
-    empty texts have none.
+    Of several templates the most similar to a passage counts, the
+    alphabetically first among equals, and of several passages with one licence
+    the most similar, the longest among equals.  Null and empty texts have
+    none; repeated rows and null ids are scanned each for itself.
     """
     plain = F.regexp_replace("low", r"[^\p{L}\p{N}\n]+", " ")
-    passages = F.array_distinct(F.concat(F.split("plain", "\n"), F.split("plain", r"\n ?\n"), F.array("plain")))
-    words = F.split(F.trim(F.translate("passage", "\n", " ")), " +")
+    whole = F.array_distinct(F.concat(F.split("plain", "\n"), F.split("plain", r"\n ?\n"), F.array("plain")))
+    passages = F.concat(F.transform(whole, lambda p: F.struct(F.xxhash64(p).alias("place"), p.alias("passage"))),
+                        opened_stretches(F.regexp_replace("plain", "[ \n]+", " ")))
+    words = F.split(F.trim(F.translate("p.passage", "\n", " ")), " +")
     needed = needed_words([template_pairs(text) for _, text in TEMPLATES], min_dice)
     some = lambda text: reduce(Column.__or__, [text.contains(w) for w in needed])
+    row = ["row", "doc_id"]
     # Each explode also keeps the optimizer from repeating the expression before it in all its uses.
-    split_up = (docs.select(F.col(id_col).alias("doc_id"), F.explode(F.array(F.lower(F.col(text_col)))).alias("low"))
-                .filter(some(F.col("low"))).select("doc_id", F.explode(F.array(plain)).alias("plain"))
-                .select("doc_id", F.explode(passages).alias("passage")).filter(some(F.col("passage")))
-                .select("doc_id", F.explode(F.array(words)).alias("w")).filter(F.size("w") > 1)
-                .select("doc_id", F.size("w").alias("words"), F.explode(F.array(word_pairs(F.col("w")))).alias("pairs")))
+    split_up = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
+                            F.explode(F.array(F.lower(F.col(text_col)))).alias("low"))
+                .filter(some(F.col("low"))).select(*row, F.explode(F.array(plain)).alias("plain"))
+                .select(*row, F.explode(passages).alias("p")).filter(some(F.col("p.passage")))
+                .select(*row, "p.place", F.explode(F.array(words)).alias("w")).filter(F.size("w") > 1)
+                .select(*row, "place", F.size("w").alias("words"), F.explode(F.array(word_pairs(F.col("w")))).alias("pairs")))
     size = F.size("pairs")
     fitting = F.filter(_templates(min_dice), lambda t: size.between(t["low"], t["high"]))
     scored = F.transform(fitting, lambda t: F.struct(
         (-2 * F.size(F.array_intersect("pairs", t["pairs"])) / (size + F.size(t["pairs"]))).alias("order"),
         t["name"].alias("license")))
     best = F.slice(F.array_sort(F.filter(scored, lambda s: s["order"] <= -min_dice)), 1, 1)
-    return (split_up.select("doc_id", "words", F.explode(best).alias("best"))
-            .select("doc_id", "best.license", (-F.col("best.order")).alias("dice"), "words"))
+    return (split_up.select(*row, "place", "words", F.explode(best).alias("best"))
+            .groupBy(*row, "place").agg(F.min(F.struct("best.order", "best.license", (-F.col("words")).alias("size"))).alias("best"))
+            .groupBy(*row, "best.license").agg(F.min(F.struct("best.order", "best.size")).alias("best"))
+            .select("doc_id", "license", (-F.col("best.order")).alias("dice"), (-F.col("best.size")).alias("words")))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
