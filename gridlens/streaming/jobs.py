@@ -6,8 +6,10 @@ Most jobs share one pattern, built for exactly-once results under restarts:
 2. In ``foreachBatch``, store the micro-batch's useful rows under a
    ``batch=<id>`` partition (overwritten on replay, so a retried batch never
    doubles).
-3. Recompute only the keys the micro-batch touched, from all stored rows
-   of the affected days, and upsert them into the output tables.
+3. Recompute only what the micro-batch touched, from all stored rows of the
+   affected days, and replace it in the output tables.  Rollups count points
+   that come on time only, so a micro-batch touches few of their time buckets,
+   and these are recomputed whole.
 4. The checkpoint records the batch as done only after the writes return,
    so a crash replays the batch and a pause of any length is caught up.
 
@@ -19,6 +21,8 @@ exception: it is a genuinely stateful per-series operator and runs as
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,10 +60,6 @@ def _store_batch(rows: DataFrame, path: str, batch_id: int, ts_col: str) -> None
      .partitionBy("day", "batch").parquet(path))
 
 
-def _stored_for(spark: SparkSession, path: str, days: DataFrame) -> DataFrame:
-    return spark.read.parquet(path).join(days, "day", "left_semi").drop("batch")
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -131,33 +131,40 @@ def _on_time(df: DataFrame, bucket: str, width_ms: int, delay_ms: int) -> DataFr
     return df.filter(F.col("ingest_ms") < F.col(bucket) + F.lit(width_ms + delay_ms))
 
 
+def _rollup(spark: SparkSession, points: DataFrame, store_dir: str, batch_id: int, bucket: str,
+            rollups: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+    """Store a micro-batch's points, then recompute the ``bucket`` times it touched in each table of ``rollups``.
+
+    Each of these names a table below ``store_dir`` and how to make its rows from points.
+    """
+    path = f"{store_dir}/points"
+    _store_batch(points, path, batch_id, bucket)
+    schema = ST.with_day(points, bucket).withColumn("batch", F.lit(batch_id)).schema
+    stored = spark.read.schema(schema).parquet(path)
+    touched = stored.filter(F.col("batch") == batch_id).select("day", bucket).distinct().persist()
+    if touched.count():
+        days = [r.day for r in touched.select("day").distinct().collect()]
+        rows = (stored.filter(F.col("day").isin(days)).join(touched, ["day", bucket], "left_semi")
+                .select(*points.columns))
+        for table, make in rollups.items():
+            ST.replace_times(spark, make(rows), f"{store_dir}/{table}", bucket, touched, days)
+    touched.unpersist()
+
+
 def cluster_slices_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str,
                           width_ms: int = R.SLICE_MS, origin_ms: int = 0,
                           delay_ms: int = R.DEFAULT_DELAY_MS) -> StreamingQuery:
-    """Continuous cluster slices: on-time points only, touched slices recomputed and upserted.
+    """Continuous cluster slices: on-time points only, touched slices recomputed and replaced.
 
     Tables under ``store_dir``: ``points`` (on-time points by day and batch)
     and ``slices`` (keyed by metric, app_id, instance_id, slice_ms; by day).
     """
     ensure_checkpoint_dir(spark)
-    points_path, slices_path = f"{store_dir}/points", f"{store_dir}/slices"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         pts = M.normalize_points(batch).withColumn("slice_ms", bucket_start("ts_ms", width_ms, origin_ms))
-        pts = _on_time(pts, "slice_ms", width_ms, delay_ms).persist()
-        if pts.isEmpty():
-            pts.unpersist()
-            return
-        _store_batch(pts, points_path, batch_id, "slice_ms")
-        keys = M.CLUSTER_SERIES + ["slice_ms"]
-        touched = pts.select(*keys).distinct()
-        days = ST.with_day(touched, "slice_ms").select("day").distinct()
-        stored = R.restrict_to(_stored_for(spark, points_path, days), touched, keys).drop("day")
-        clean = M.latest_points(stored, cluster_by=["slice_ms"], keep=("value",))
-        slices = R.cluster_slices(R.host_slice_values(clean)).select(
-            *M.CLUSTER_SERIES, "slice_ms", "sum", "hosts", "max", "min", "value")
-        ST.upsert_by_day(spark, slices, slices_path, keys, "slice_ms")
-        pts.unpersist()
+        _rollup(spark, _on_time(pts, "slice_ms", width_ms, delay_ms), store_dir, batch_id, "slice_ms",
+                {"slices": lambda rows: R.cluster_slice_rollup(rows, width_ms, origin_ms, normalized=True)})
 
     return _start(file_stream(spark, source_dir, "metric_points"), apply, checkpoint, "cluster_slices")
 
@@ -170,28 +177,12 @@ def hourly_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoi
     and hour) and ``cluster_hourly`` (keyed by cluster series and hour).
     """
     ensure_checkpoint_dir(spark)
-    points_path = f"{store_dir}/points"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         pts = M.normalize_points(batch).withColumn("hour_ms", bucket_start("ts_ms", R.HOUR_MS))
-        pts = _on_time(pts, "hour_ms", R.HOUR_MS, delay_ms).persist()
-        if pts.isEmpty():
-            pts.unpersist()
-            return
-        _store_batch(pts, points_path, batch_id, "hour_ms")
-        days = ST.with_day(pts.select("hour_ms").distinct(), "hour_ms").select("day").distinct()
-        stored = _stored_for(spark, points_path, days).drop("day")
-        host_keys = M.SERIES + ["hour_ms"]
-        touched_series = pts.select(*host_keys).distinct()
-        host_rows = R.restrict_to(stored, touched_series, host_keys).drop("hour_ms")
-        hourly = R.host_hourly(host_rows, normalized=True)
-        ST.upsert_by_day(spark, hourly, f"{store_dir}/host_hourly", host_keys, "hour_ms")
-        cl_keys = M.CLUSTER_SERIES + ["hour_ms"]
-        touched_cl = pts.select(*cl_keys).distinct()
-        cl_rows = R.restrict_to(stored, touched_cl, cl_keys).drop("hour_ms")
-        slices = R.cluster_slice_rollup(cl_rows, normalized=True)
-        ST.upsert_by_day(spark, R.cluster_hourly(slices), f"{store_dir}/cluster_hourly", cl_keys, "hour_ms")
-        pts.unpersist()
+        _rollup(spark, _on_time(pts, "hour_ms", R.HOUR_MS, delay_ms), store_dir, batch_id, "hour_ms", {
+            "host_hourly": lambda rows: R.host_hourly(rows, normalized=True),
+            "cluster_hourly": lambda rows: R.cluster_hourly(R.cluster_slice_rollup(rows, normalized=True))})
 
     return _start(file_stream(spark, source_dir, "metric_points"), apply, checkpoint, "hourly")
 
@@ -204,26 +195,18 @@ def interval_stats_stream(spark: SparkSession, source_dir: str, store_dir: str,
     ``store_dir/quantiles`` the approximate p50..p99 of the same points.
     """
     ensure_checkpoint_dir(spark)
-    points_path = f"{store_dir}/points"
+
+    def clean(rows: DataFrame) -> DataFrame:
+        return M.latest_points(rows, cluster_by=["interval_ms"], keep=("value",))
+
+    def quantiles(rows: DataFrame) -> DataFrame:
+        found = S.interval_quantiles(clean(rows), ["metric"], "interval_ms", width_ms, exact=False)
+        return found.filter(F.col("n") > 0)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         pts = M.normalize_points(batch).withColumn("interval_ms", bucket_start("ts_ms", width_ms))
-        pts = _on_time(pts, "interval_ms", width_ms, delay_ms).persist()
-        if pts.isEmpty():
-            pts.unpersist()
-            return
-        _store_batch(pts, points_path, batch_id, "interval_ms")
-        keys = ["metric", "interval_ms"]
-        touched = pts.select(*keys).distinct()
-        days = ST.with_day(touched, "interval_ms").select("day").distinct()
-        stored = _stored_for(spark, points_path, days).join(touched, keys, "left_semi").drop("day")
-        clean = M.latest_points(stored, cluster_by=["interval_ms"], keep=("value",))
-        stats = interval_moments(clean)
-        ST.upsert_by_day(spark, stats, f"{store_dir}/stats", keys, "interval_ms")
-        quantiles = (S.interval_quantiles(clean, ["metric"], "interval_ms", width_ms, exact=False)
-                     .filter(F.col("n") > 0))
-        ST.upsert_by_day(spark, quantiles, f"{store_dir}/quantiles", keys, "interval_ms")
-        pts.unpersist()
+        _rollup(spark, _on_time(pts, "interval_ms", width_ms, delay_ms), store_dir, batch_id, "interval_ms",
+                {"stats": lambda rows: interval_moments(clean(rows)), "quantiles": quantiles})
 
     return _start(file_stream(spark, source_dir, "metric_points"), apply, checkpoint, "interval_stats")
 
