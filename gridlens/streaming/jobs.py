@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -264,11 +264,7 @@ SEND_OUT = T.StructType([
     T.StructField("entries", T.ArrayType(T.StructType([T.StructField("ts_ms", T.LongType()),
                                                        T.StructField("value", T.DoubleType())]))),
 ])
-SEND_STATE = T.StructType([
-    T.StructField("t0", T.LongType()),
-    T.StructField("ts", T.ArrayType(T.LongType())),
-    T.StructField("vals", T.ArrayType(T.DoubleType())),
-])
+SEND_TABLE = T.StructType([*SEND_OUT.fields, T.StructField("batch", T.LongType()), T.StructField("open", T.BooleanType())])
 
 
 def send_buffer_stream(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
@@ -276,50 +272,91 @@ def send_buffer_stream(spark: SparkSession, source_dir: str, out_path: str, chec
     """Per-series send buffer: hold points until one arrives ``span_ms`` after the first.
 
     Points are taken in arrival (``seq``) order; a repeated timestamp replaces
-    the buffered value.  Closed batches are appended to ``out_path`` with
-    their points as ``entries``; open buffers live in the checkpointed state
-    and are never evicted.
+    the buffered value.  Each micro-batch writes the buffers it closed and all
+    that stay open, with their points as ``entries``, to ``batch=/open=``
+    partitions of ``out_path``, replacing them on replay.  The next one goes on
+    from the open ones; none is ever evicted.
     """
-    import pandas as pd
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    out_cols = [f.name for f in SEND_OUT.fields]
-
-    def step(key, pdfs, state):
-        if state.exists:
-            t0, ts, vals = state.get
-            buf = dict(zip(ts, vals))
-        else:
-            t0, buf = None, {}
-        rows = []
-        batch = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
-        for t, v in zip(batch["ts_ms"].tolist(), batch["value"].tolist()):
-            t, v = int(t), float(v)
-            if t0 is None:
-                t0 = t
-            buf[t] = v
-            if t >= t0 + span_ms:
-                items = sorted(buf.items())
-                rows.append((*key, t0, t, len(items), [{"ts_ms": a, "value": b} for a, b in items]))
-                t0, buf = None, {}
-        if t0 is None:
-            state.remove()
-        else:
-            items = sorted(buf.items())
-            state.update((t0, [a for a, _ in items], [b for _, b in items]))
-        yield pd.DataFrame(rows, columns=out_cols)
-
-    pts = M.normalize_points(file_stream(spark, source_dir, "metric_points"))
-    out = (pts.groupBy(*M.SERIES)
-           .applyInPandasWithState(step, SEND_OUT, SEND_STATE, "append", GroupStateTimeout.NoTimeout))
-    return (out.writeStream.format("parquet").option("path", out_path)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).queryName("send_buffer").start())
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        points = M.normalize_points(batch).select(
+            *M.SERIES, F.lit(None).cast("bigint").alias("first_ts_ms"), "seq", "ts_ms", "value")
+        if batch_id:
+            held = (spark.read.schema(SEND_TABLE).parquet(out_path)
+                    .filter((F.col("batch") == batch_id - 1) & F.col("open"))
+                    .select(*M.SERIES, "first_ts_ms", F.lit(None).cast("bigint").alias("seq"), F.inline("entries")))
+            points = held.unionByName(points)
+        (send_buffers(points, span_ms)
+         .withColumns({"batch": F.lit(batch_id), "open": F.col("last_ts_ms").isNull()})
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch", "open").parquet(out_path))
+
+    return _start(file_stream(spark, source_dir, "metric_points"), apply, checkpoint, "send_buffer")
+
+
+def send_buffers(points: DataFrame, span_ms: int) -> DataFrame:
+    """Each series' buffers in arrival order; one without ``last_ts_ms`` is still open.
+
+    Points held from before come without ``seq`` and with the ``first_ts_ms``
+    of their buffer.  Sorted parts are walked once, and only the last buffer
+    is carried from one Arrow batch to the next.
+    """
+    series, columns = list(M.SERIES), SEND_OUT.names
+
+    def walk(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        def buffers(rows, ends):
+            """Rows of whole buffers, which end before the positions ``ends``, as one row per buffer."""
+            rows, ends = rows.slice(0, int(ends[-1])), np.asarray(ends)
+            starts = np.concatenate([[0], ends[:-1]])
+            number = np.repeat(np.arange(len(ends)), ends - starts)
+            ts = rows["ts_ms"].to_numpy()
+            order = np.lexsort((np.arange(len(ts)), ts, number))
+            # Of points with the same time in a buffer the last to arrive stays.
+            last = np.append((np.diff(number[order]) != 0) | (np.diff(ts[order]) != 0), True)
+            kept = order[last]
+            n = np.bincount(number[kept], minlength=len(ends))
+            entries = pa.StructArray.from_arrays([pa.array(ts[kept]), rows["value"].combine_chunks().take(pa.array(kept))],
+                                                 ["ts_ms", "value"])
+            first = rows.take(pa.array(starts))
+            t0 = np.where(first["first_ts_ms"].is_null(), ts[starts], first["first_ts_ms"].fill_null(0))
+            closing = ts[ends - 1]
+            return pa.RecordBatch.from_arrays(
+                [*[first[c].combine_chunks() for c in series], pa.array(t0), pa.array(closing, mask=closing < t0 + span_ms),
+                 pa.array(n), pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)), pa.int32()), entries)],
+                columns)
+
+        rest, t0 = None, None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            held = 0 if rest is None else len(rest)
+            ends = []
+            for i, (new, first, ts) in enumerate(zip(*(batch[c].to_pylist() for c in ("new", "first_ts_ms", "ts_ms"))), held):
+                if new and t0 is not None:
+                    ends.append(i)
+                    t0 = None
+                if t0 is None:
+                    t0 = ts if first is None else first
+                if ts >= t0 + span_ms:
+                    ends.append(i + 1)
+                    t0 = None
+            rows = rows if rest is None else pa.concat_tables([rest, rows])
+            if ends:
+                yield buffers(rows, ends)
+            rest = rows.slice(ends[-1] if ends else 0)
+        if rest is not None and len(rest):
+            yield buffers(rest, [len(rest)])
+
+    order = [*M.SERIES, "seq"]
+    first = F.row_number().over(Window.partitionBy(*M.SERIES).orderBy("seq")) == 1
+    return (M.spread(points, *M.SERIES).sortWithinPartitions(*order).withColumn("new", first)
+            .mapInArrow(walk, SEND_OUT))
 
 
 def send_batches_table(spark: SparkSession, out_path: str) -> DataFrame:
     """Read the closed send batches written by ``send_buffer_stream``."""
-    df = spark.read.schema(SEND_OUT).parquet(out_path)
+    df = spark.read.schema(SEND_TABLE).parquet(out_path).filter(~F.col("open"))
     return df.select(*M.SERIES, "first_ts_ms", "last_ts_ms", "n",
                      F.map_from_entries("entries").alias("points"))
 
