@@ -5,11 +5,12 @@ import os
 import pytest
 
 from gridlens.operators import metrics as M
-from gridlens.plans import metrics
+from gridlens.plans import metrics, reports
 
 
 @pytest.mark.parametrize("query", [
     metrics.cluster_hourly_rollup,
+    reports.host_metric_outliers,
 ])
 def test_parts_follow_the_stored_size(spark, sf0001, monkeypatch, query):
     size = os.path.getsize(f"{sf0001}/metric_points.parquet")
