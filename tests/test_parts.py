@@ -12,6 +12,7 @@ from gridlens.plans import metrics, reports
     metrics.cluster_hourly_rollup,
     reports.host_metric_outliers,
     metrics.cluster_slice_rollup,
+    metrics.slice_backfill,
 ])
 def test_parts_follow_the_stored_size(spark, sf0001, monkeypatch, query):
     size = os.path.getsize(f"{sf0001}/metric_points.parquet")
