@@ -13,6 +13,7 @@ from gridlens.plans import metrics, reports
     reports.host_metric_outliers,
     metrics.cluster_slice_rollup,
     metrics.slice_backfill,
+    metrics.host_hourly_rollup,
 ])
 def test_parts_follow_the_stored_size(spark, sf0001, monkeypatch, query):
     size = os.path.getsize(f"{sf0001}/metric_points.parquet")
