@@ -14,6 +14,7 @@ from gridlens.plans import metrics, reports
     metrics.cluster_slice_rollup,
     metrics.slice_backfill,
     metrics.host_hourly_rollup,
+    metrics.minute_stats,
 ])
 def test_parts_follow_the_stored_size(spark, sf0001, monkeypatch, query):
     size = os.path.getsize(f"{sf0001}/metric_points.parquet")
