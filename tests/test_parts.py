@@ -15,6 +15,7 @@ from gridlens.plans import metrics, reports
     metrics.slice_backfill,
     metrics.host_hourly_rollup,
     metrics.minute_stats,
+    metrics.host_slice_values,
 ])
 def test_parts_follow_the_stored_size(spark, sf0001, monkeypatch, query):
     size = os.path.getsize(f"{sf0001}/metric_points.parquet")
