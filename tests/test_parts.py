@@ -16,6 +16,7 @@ from gridlens.plans import metrics, reports
     metrics.host_hourly_rollup,
     metrics.minute_stats,
     metrics.host_slice_values,
+    metrics.interval_stats,
 ])
 def test_parts_follow_the_stored_size(spark, sf0001, monkeypatch, query):
     size = os.path.getsize(f"{sf0001}/metric_points.parquet")
