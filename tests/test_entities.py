@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 
 import pytest
 
@@ -118,3 +119,18 @@ def test_fixture_puts(spark):
     rel = {(r.entity_type, r.entity_id, r.rel_type, r.rel_id) for r in store.relations.collect()}
     assert rel == {("type_2", "id_2", "type_1", "id_1"), ("type_2", "id_2", "type_1", "id_2"),
                    ("type_5", "id_5", "type_4", "id_4")}
+
+
+def test_valid_puts_are_not_sent_to_every_task(spark, sf0001):
+    plans = []
+
+    class Cutter(E._Cutter):
+        def __call__(self, df):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return super().__call__(df)
+
+    puts, cut = read_table(spark, sf0001, "entity_puts"), Cutter()
+    E.resolve_valid_seqs(cut, E._put_meta(puts), E._edges(puts))
+    cut.release()
+    joins = re.findall(r"(\w+) \[seq#\w+\], \[seq#\w+\], LeftSemi", "\n".join(plans))
+    assert set(joins) == {"SortMergeJoin"}
